@@ -1,9 +1,10 @@
-"""Running sums per key that stay parallel when one key holds most of the rows.
+"""Running aggregates per key that stay parallel when one key holds most of the rows.
 
 A window ``partitionBy(key).orderBy(x)`` puts every row of a key into one task. Here each
-key's rows are cut into value ranges at approximate quantiles of ``x``: running sums are
-taken inside each (key, range) slice, and the totals of the lower ranges are added back.
-The result is exact; the quantiles only decide how evenly the work is spread.
+key's rows are cut into value ranges at approximate quantiles of a numeric slicing column:
+running aggregates are taken inside each (key, range) slice, and the totals of the lower
+ranges are combined back in. The result is exact; the quantiles only decide how evenly the
+work spreads.
 """
 
 from __future__ import annotations
@@ -28,45 +29,67 @@ def _with_slice(df: DataFrame, x: Column, bounds: Column, slices: int,
     return df
 
 
-def range_slices(df: DataFrame, keys: list[str], order_col: str,
+def range_slices(df: DataFrame, keys: list[str], by: str,
                  slices: int = DEFAULT_SLICES, accuracy: int = 10000,
                  slice_col: str = "_slice") -> DataFrame:
-    """Tag each row with its value range within its key (0 .. slices-1).
+    """Tag each row with its value range of numeric column ``by`` within its key.
 
     The quantile sketch is a partial+final aggregate, so a hot key does not gather in one
-    task; the per-key boundary table has at most ``slices`` doubles per key.
+    task; the boundary table holds at most ``slices`` doubles per key, and equal values
+    always share a range.
     """
     if slices & (slices - 1):
         raise ValueError("slices must be a power of two")
     pcts = [i / slices for i in range(1, slices)]
     bounds = df.groupBy(*keys).agg(
-        F.array_distinct(F.percentile_approx(order_col, pcts, accuracy)).alias("_bounds"))
+        F.array_distinct(F.percentile_approx(F.col(by).cast("double"), pcts, accuracy))
+        .alias("_bounds"))
     tagged = df.join(bounds, on=keys, how="left")
-    return _with_slice(tagged, F.col(order_col), F.col("_bounds"), slices, slice_col) \
-        .drop("_bounds")
+    return _with_slice(tagged, F.col(by).cast("double"), F.col("_bounds"), slices,
+                       slice_col).drop("_bounds")
 
 
-def running_sums(df: DataFrame, keys: list[str], order_col: str, values: dict[str, str],
-                 inclusive: bool = False, slices: int = DEFAULT_SLICES) -> DataFrame:
-    """Add, for each ``out: value`` pair, the sum of ``value`` over rows of the same key
-    ordered before this row by ``order_col`` (also this row when ``inclusive``).
+_COMBINE = {
+    "sum": (F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))),
+    "max": (F.max, lambda a, b: F.greatest(a, b)),
+}
+
+
+def running_aggregates(df: DataFrame, keys: list[str], order: list[str],
+                       aggs: dict[str, tuple[str, str]], inclusive: bool = False,
+                       slice_by: str | None = None,
+                       slices: int = DEFAULT_SLICES) -> DataFrame:
+    """Add, for each ``out: (fn, col)``, ``fn`` ('sum' or 'max') of ``col`` over the rows of
+    the same key ordered before this one by ``order`` (this row too when ``inclusive``).
 
-    ``order_col`` must be unique within a key (aggregate ties first); NULLs order first.
+    ``order`` must be unique within a key. Ranges are cut on ``slice_by`` (default: the first
+    order column), which must be numeric and must not decrease along ``order``. NULLs of the
+    order columns sort first. A running sum before the first row is 0; a running max is NULL.
     """
-    tagged = range_slices(df, keys, order_col, slices)
+    slice_by = slice_by or order[0]
+    tagged = range_slices(df, keys, slice_by, slices)
     upto = 0 if inclusive else -1
-    inner = Window.partitionBy(*keys, "_slice").orderBy(F.col(order_col).asc_nulls_first()) \
+    inner = Window.partitionBy(*keys, "_slice") \
+        .orderBy(*[F.col(c).asc_nulls_first() for c in order]) \
         .rowsBetween(Window.unboundedPreceding, upto)
     within = tagged.withColumns(
-        {f"_in_{out}": F.coalesce(F.sum(v).over(inner), F.lit(0)) for out, v in values.items()})
+        {f"_in_{out}": _COMBINE[fn][0](c).over(inner) for out, (fn, c) in aggs.items()})
     totals = tagged.groupBy(*keys, "_slice").agg(
-        *[F.sum(v).alias(f"_tot_{out}") for out, v in values.items()])
+        *[_COMBINE[fn][0](c).alias(f"_tot_{out}") for out, (fn, c) in aggs.items()])
     before = Window.partitionBy(*keys).orderBy("_slice") \
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_slice", *[
-        F.coalesce(F.sum(f"_tot_{out}").over(before), F.lit(0)).alias(f"_off_{out}")
-        for out in values])
+        _COMBINE[fn][0](f"_tot_{out}").over(before).alias(f"_off_{out}")
+        for out, (fn, _c) in aggs.items()])
     joined = within.join(offsets, on=[*keys, "_slice"], how="inner")
     return joined.withColumns(
-        {out: F.col(f"_off_{out}") + F.col(f"_in_{out}") for out in values}
-    ).drop("_slice", *[f"_in_{o}" for o in values], *[f"_off_{o}" for o in values])
+        {out: _COMBINE[fn][1](F.col(f"_off_{out}"), F.col(f"_in_{out}"))
+         for out, (fn, _c) in aggs.items()}
+    ).drop("_slice", *[f"_in_{o}" for o in aggs], *[f"_off_{o}" for o in aggs])
+
+
+def running_sums(df: DataFrame, keys: list[str], order_col: str, values: dict[str, str],
+                 inclusive: bool = False, slices: int = DEFAULT_SLICES) -> DataFrame:
+    """Running sums of ``values`` (``out: col``) per key along unique ``order_col``."""
+    return running_aggregates(df, keys, [order_col], {o: ("sum", c) for o, c in values.items()},
+                              inclusive=inclusive, slices=slices)
