@@ -99,7 +99,7 @@ def roc_auc_binned(df: DataFrame, label: str | Column = "label",
     ranked = running_sums(counts.withColumn("one", F.lit(1)), list(by), "score",
                           {"lower": "one"})
     sizes = counts.groupBy(*by).agg(F.count(F.lit(1)).alias("_d"))
-    ranked = ranked.join(sizes, on=list(by), how="inner")
+    ranked = ranked.join(sizes, on=list(by), how="inner") if by else ranked.crossJoin(sizes)
     grouping = F.floor(F.col("_d") / num_bins)
     desc_idx = F.col("_d") - 1 - F.col("lower")
     point = F.when(grouping < 2, desc_idx).otherwise(F.floor(desc_idx / grouping))
@@ -116,5 +116,6 @@ def roc_auc_binned(df: DataFrame, label: str | Column = "label",
     # every group keeps a row with exact counts, even without usable scores
     totals = score_counts(df, label, score, by).groupBy(*by).agg(
         F.sum("p").alias("positives"), F.sum("n").alias("negatives"))
-    return totals.join(binned, on=list(by), how="left") \
+    joined = totals.join(binned, on=list(by), how="left") if by else totals.crossJoin(binned)
+    return joined \
         .select(*by, "positives", "negatives", "auc")

@@ -44,7 +44,8 @@ def range_slices(df: DataFrame, keys: list[str], by: str,
     bounds = df.groupBy(*keys).agg(
         F.array_distinct(F.percentile_approx(F.col(by).cast("double"), pcts, accuracy))
         .alias("_bounds"))
-    tagged = df.join(bounds, on=keys, how="left")
+    # without keys the boundary table is a single row
+    tagged = df.join(bounds, on=keys, how="left") if keys else df.crossJoin(bounds)
     return _with_slice(tagged, F.col(by).cast("double"), F.col("_bounds"), slices,
                        slice_col).drop("_bounds")
 
