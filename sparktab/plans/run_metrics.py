@@ -125,6 +125,27 @@ def logged_vs_measured_auc(spark: SparkSession, data_dir: str) -> DataFrame:
                           (F.col("auc") - F.col("logged_auc")).alias("difference")))
 
 
+def calibration(preds: DataFrame, bins: int = 10, by: tuple[str, ...] = RUN) -> DataFrame:
+    """Reliability table: per group and equal-width bin of the class-1 probability, the
+    rows, the mean predicted probability and the observed share of positives.
+
+    Rows count when their label is 0/1 and the probability is a number; a probability of
+    exactly 1 falls in the top bin. One partial+final aggregate.
+    """
+    p1 = F.element_at("probability", 2)
+    usable = preds.filter(F.col("label").isin(0, 1) & p1.isNotNull() & ~F.isnan(p1))
+    b = F.least(F.greatest(F.floor(p1 * bins), F.lit(0)), F.lit(bins - 1)).cast("int")
+    out = usable.groupBy(*by, b.alias("bin")).agg(
+        F.count(F.lit(1)).alias("rows"), F.avg(p1).alias("mean_probability"),
+        F.avg(F.col("label").cast("double")).alias("positive_rate"))
+    return out
+
+
+def run_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and tenth of the class-1 probability: rows, mean prediction, positive rate."""
+    return calibration(table(spark, data_dir, "val_predictions"))
+
+
 MERGED_COLUMNS = ("run_id", "model_name", "run_name", "status", "val_auc", "val_f1",
                   "test_auc", "test_f1", "n_predictions")
 
@@ -228,6 +249,15 @@ SELECT run_id, logged_auc, m.auc AS measured_auc, m.auc - logged_auc AS differen
 FROM logged JOIN m USING (run_id)
 """
 
+RUN_CALIBRATION_SQL = """
+SELECT run_id, CAST(least(greatest(floor(probability[2] * 10), 0), 9) AS INTEGER) AS bin,
+       COUNT(*) AS rows, avg(probability[2]) AS mean_probability,
+       avg(CAST(label AS DOUBLE)) AS positive_rate
+FROM val_predictions
+WHERE label IN (0, 1) AND probability[2] IS NOT NULL AND NOT isnan(probability[2])
+GROUP BY 1, 2
+"""
+
 UPSERT_EVALUATION_RUNS_SQL = """
 WITH cur AS (SELECT DISTINCT ON (run_id) * FROM runs),
 upd AS (""" + RUN_EVALUATION_SUMMARY_SQL + """)

@@ -11,6 +11,7 @@ CASES = [
     (rm.run_evaluation_summary, rm.RUN_EVALUATION_SUMMARY_SQL),
     (rm.logged_vs_measured_auc, rm.LOGGED_VS_MEASURED_AUC_SQL),
     (rm.upsert_evaluation_runs, rm.UPSERT_EVALUATION_RUNS_SQL),
+    (rm.run_calibration, rm.RUN_CALIBRATION_SQL),
 ]
 
 
