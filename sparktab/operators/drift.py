@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparktab.operators.prefix import running_aggregates
+from sparktab.sources.workspace import materialize
 
 PSI_FLOOR = 1e-6
 THRESHOLD = 0.1
@@ -71,7 +72,8 @@ def ks(base: DataFrame, new: DataFrame, features) -> DataFrame:
     the shares of base and new values at or below any value."""
     sides = long_values(base, features).withColumn("_b", F.lit(1)).withColumn("_n", F.lit(0)) \
         .unionByName(long_values(new, features).withColumn("_b", F.lit(0)).withColumn("_n", F.lit(1)))
-    counts = sides.groupBy("feature", "value").agg(F.sum("_b").alias("cb"), F.sum("_n").alias("cn"))
+    counts = materialize(sides.groupBy("feature", "value")
+                         .agg(F.sum("_b").alias("cb"), F.sum("_n").alias("cn")))
     totals = counts.groupBy("feature").agg(F.sum("cb").alias("nb"), F.sum("cn").alias("nn"))
     cum = running_aggregates(counts, ["feature"], ["value"],
                              {"cum_b": ("sum", "cb"), "cum_n": ("sum", "cn")}, inclusive=True)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparktab.operators.prefix import running_sums
+from sparktab.sources.workspace import materialize
 
 
 def _c(x: str | Column) -> Column:
@@ -74,7 +75,8 @@ def roc_auc(df: DataFrame, label: str | Column = "label", score: str | Column =
     per score range, so one huge group still spreads over many tasks. NULL when a group
     lacks positives or negatives.
     """
-    counts = running_sums(score_counts(df, label, score, by), list(by), "score",
+    # the distinct-score table is read by several branches: write it once
+    counts = running_sums(materialize(score_counts(df, label, score, by)), list(by), "score",
                           {"neg_below": "n"})
     contrib = F.col("p") * (F.col("neg_below") + F.col("n") / 2.0)
     out = counts.groupBy(*by).agg(F.sum("p").alias("positives"),
@@ -95,7 +97,8 @@ def roc_auc_binned(df: DataFrame, label: str | Column = "label",
     through the cumulative counts is integrated by trapezoids. The per-group curve has at most
     about ``2 * num_bins`` points, so its window is small whatever the data size.
     """
-    counts = score_counts(df, label, score, by).filter(F.col("score").isNotNull())
+    all_counts = materialize(score_counts(df, label, score, by))
+    counts = all_counts.filter(F.col("score").isNotNull())
     ranked = running_sums(counts.withColumn("one", F.lit(1)), list(by), "score",
                           {"lower": "one"})
     sizes = counts.groupBy(*by).agg(F.count(F.lit(1)).alias("_d"))
@@ -114,7 +117,7 @@ def roc_auc_binned(df: DataFrame, label: str | Column = "label",
                  F.col("_area") / (F.col("positives").cast("double") * F.col("negatives")))
     binned = area.select(*by, auc.alias("auc"))
     # every group keeps a row with exact counts, even without usable scores
-    totals = score_counts(df, label, score, by).groupBy(*by).agg(
+    totals = all_counts.groupBy(*by).agg(
         F.sum("p").alias("positives"), F.sum("n").alias("negatives"))
     joined = totals.join(binned, on=list(by), how="left") if by else totals.crossJoin(binned)
     return joined \

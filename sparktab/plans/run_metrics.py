@@ -56,12 +56,20 @@ def run_prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluation_summary(preds: DataFrame) -> DataFrame:
-    """Per run: test AUC and F1 when any row has a 0/1 label, else the prediction count."""
+    """Per run: test AUC and F1 when any row has a 0/1 label, else the prediction count.
+
+    Two passes over the predictions: the exact AUC, and one aggregate for the confusion
+    counts, the row count and the labelled-row count.
+    """
     auc = metrics.roc_auc(preds, "label", _class1_score(), RUN)
-    f1 = metrics.f1(preds, "label", "prediction", RUN)
-    counts = preds.groupBy(*RUN).agg(F.count(F.lit(1)).alias("rows"),
-                                     F.count_if(F.col("label").isin(0, 1)).alias("labelled"))
-    joined = counts.join(auc, "run_id").join(f1, "run_id")
+    lab, prd = F.col("label"), F.col("prediction")
+    counts = preds.groupBy(*RUN).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(lab.isin(0, 1)).alias("labelled"),
+        F.count_if((lab == 1) & (prd == 1)).alias("tp"),
+        F.count_if((lab == 0) & (prd == 1)).alias("fp"),
+        F.count_if((lab == 1) & (prd == 0)).alias("fn"))
+    f1 = metrics.precision_recall_f1(counts, ("run_id", "rows", "labelled"))
+    joined = f1.join(auc, "run_id")
     has_label = F.col("labelled") > 0
     return joined.select(
         "run_id",

@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -27,3 +27,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder for one run of a job under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written copy.
+
+    Used for compact intermediate tables that several branches of a plan read, so the large
+    input behind them is scanned once; the copy survives lost executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
