@@ -51,12 +51,14 @@ def file_lines(files: DataFrame, path: str = "path", content: str = "content") -
     lines = lines.select("path", "header", (F.col("_pos") + 1).cast("int").alias("line_number"),
                          F.regexp_replace("_raw", "\r$", "").alias("line"))
     lines = lines.filter((F.col("line_number") > 1) & (F.col("line") != ""))
+    # a large file arrives as one row; spread its lines over tasks before parsing them
+    lines = lines.repartition("path", "line_number")
     return lines.withColumn("fields", split_fields(F.col("line")))
 
 
 def _raw_field(name: str) -> Column:
     pos = F.array_position(F.col("header"), F.lit(name))
-    return F.when(pos > 0, F.element_at(F.col("fields"), pos.cast("int")))
+    return F.when(pos > 0, F.try_element_at(F.col("fields"), pos.cast("int")))
 
 
 def _number_ok(raw: Column, dtype: str) -> Column:
@@ -78,22 +80,25 @@ def _typed(raw: Column, dtype: str) -> Column:
 
 
 def checked_lines(files: DataFrame, fields=PASSENGER_FIELDS) -> DataFrame:
-    """Every data line with ``reason`` NULL (accepted), 'field_count' or 'bad_number'."""
+    """Every data line with its typed values and ``reason``: NULL (accepted), 'field_count'
+    or 'bad_number'. Lines are parsed once; callers that read the result more than once
+    should materialize it."""
     lines = file_lines(files)
-    numbers = [_number_ok(_raw_field(n), t) for n, t in fields if t != "string"]
+    raws = {n: _raw_field(n) for n, _ in fields}
+    numbers = [_number_ok(raws[n], t) for n, t in fields if t != "string"]
     all_ok = numbers[0]
     for c in numbers[1:]:
         all_ok = all_ok & c
     reason = (F.when(F.size("fields") != F.size("header"), F.lit("field_count"))
                .when(~all_ok, F.lit("bad_number")))
-    return lines.withColumn("reason", reason)
+    return lines.select("path", "line_number", "line", reason.alias("reason"),
+                        *[_typed(raws[n], t).alias(n) for n, t in fields])
 
 
 def accepted_rows(checked: DataFrame, fields=PASSENGER_FIELDS) -> DataFrame:
     """Typed rows of accepted lines, keyed by path and line number."""
-    ok = checked.filter(F.col("reason").isNull())
-    return ok.select("path", "line_number",
-                     *[_typed(_raw_field(n), t).alias(n) for n, t in fields])
+    return checked.filter(F.col("reason").isNull()) \
+        .select("path", "line_number", *[n for n, _ in fields])
 
 
 def rejected_lines(checked: DataFrame) -> DataFrame:

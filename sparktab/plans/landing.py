@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sparktab.operators import landing
 from sparktab.sources.tables import table
-from sparktab.sources.workspace import run_folder
+from sparktab.sources.workspace import materialize, run_folder
 
 
 def read_landing(spark: SparkSession, landing_path: str) -> DataFrame:
@@ -19,7 +19,8 @@ def ingest_files(files: DataFrame, accepted_path: str, quarantine_path: str,
                  manifest_path: str) -> None:
     """Write the accepted rows, the rejected lines with path, line number and reason, and
     the file manifest, each as a Parquet table (overwritten)."""
-    checked = landing.checked_lines(files)
+    # parse once; the accepted rows and the quarantine both read the written copy
+    checked = materialize(landing.checked_lines(files))
     landing.accepted_rows(checked).write.mode("overwrite").parquet(accepted_path)
     landing.rejected_lines(checked).write.mode("overwrite").parquet(quarantine_path)
     landing.manifest(files).write.mode("overwrite").parquet(manifest_path)
