@@ -27,7 +27,17 @@ def long_values(df: DataFrame, features, by: tuple[str, ...] = ()) -> DataFrame:
     return out.filter(F.col("value").isNotNull() & ~F.isnan("value"))
 
 
-def _binned(values: DataFrame, ranges: DataFrame, categorical, bins: int) -> DataFrame:
+def base_ranges(base_values: DataFrame) -> DataFrame:
+    """Minimum and maximum of each feature in the base: one row per feature."""
+    return base_values.groupBy("feature").agg(F.min("value").alias("_min"),
+                                              F.max("value").alias("_max"))
+
+
+def bin_values(values: DataFrame, ranges: DataFrame, categorical=(), bins: int = 10
+               ) -> DataFrame:
+    """Add ``bin``: the value itself for categorical features, else one of ``bins``
+    equal-width bins over the base range (outer bins open-ended; one bin when the range is a
+    single value)."""
     width = (F.col("_max") - F.col("_min")) / F.lit(bins)
     idx = F.floor((F.col("value") - F.col("_min")) / width)
     numeric_bin = F.when(F.col("_max") == F.col("_min"), F.lit(0)) \
@@ -39,26 +49,20 @@ def _binned(values: DataFrame, ranges: DataFrame, categorical, bins: int) -> Dat
         .drop("_min", "_max")
 
 
-def psi(base: DataFrame, new: DataFrame, features, categorical=(), by: tuple[str, ...] = (),
-        bins: int = 10, floor: float = PSI_FLOOR) -> DataFrame:
-    """Population stability index per feature (and per ``by`` group of the new rows).
+def bin_counts(binned: DataFrame, by: tuple[str, ...] = (), name: str = "n") -> DataFrame:
+    return binned.groupBy(*by, "feature", "bin").agg(F.count(F.lit(1)).alias(name))
 
-    Categorical features get one bin per value; the others ``bins`` equal-width bins over
-    the base's range, values outside it falling into the outer bins. Shares are floored at
-    ``floor``; the sum runs over bins present in either side.
-    """
-    b = long_values(base, features)
-    n = long_values(new, features, by)
-    ranges = b.groupBy("feature").agg(F.min("value").alias("_min"), F.max("value").alias("_max"))
-    bc = _binned(b, ranges, categorical, bins).groupBy("feature", "bin") \
-        .agg(F.count(F.lit(1)).alias("cb"))
-    nc = _binned(n, ranges, categorical, bins).groupBy(*by, "feature", "bin") \
-        .agg(F.count(F.lit(1)).alias("cn"))
-    nb = bc.groupBy("feature").agg(F.sum("cb").alias("nb"))
-    nn = nc.groupBy(*by, "feature").agg(F.sum("cn").alias("nn"))
+
+def psi_from_counts(base_counts: DataFrame, new_counts: DataFrame, by: tuple[str, ...] = (),
+                    floor: float = PSI_FLOOR) -> DataFrame:
+    """PSI from per-bin counts: ``base_counts`` (feature, bin, cb) and ``new_counts``
+    (by..., feature, bin, cn). Shares are floored at ``floor``; the sum runs over the bins
+    present on either side. Also returns the new rows per group as ``rows``."""
+    nb = base_counts.groupBy("feature").agg(F.sum("cb").alias("nb"))
+    nn = new_counts.groupBy(*by, "feature").agg(F.sum("cn").alias("nn"))
     # every group of new rows is compared with every base bin of its feature
-    grid = nn.select(*by, "feature").join(bc, "feature") if by else bc
-    full = grid.join(nc, [*by, "feature", "bin"], "full_outer").fillna(0, ["cb", "cn"])
+    grid = nn.select(*by, "feature").join(base_counts, "feature") if by else base_counts
+    full = grid.join(new_counts, [*by, "feature", "bin"], "full_outer").fillna(0, ["cb", "cn"])
     full = full.join(nb, "feature", "left").join(nn, [*by, "feature"], "left")
     p = F.greatest(F.col("cb") / F.col("nb"), F.lit(floor))
     q = F.greatest(F.col("cn") / F.col("nn"), F.lit(floor))
@@ -67,6 +71,20 @@ def psi(base: DataFrame, new: DataFrame, features, categorical=(), by: tuple[str
     return out.withColumn("drifted", F.col("statistic") > F.lit(THRESHOLD))
 
 
+def psi(base: DataFrame, new: DataFrame, features, categorical=(), by: tuple[str, ...] = (),
+        bins: int = 10, floor: float = PSI_FLOOR) -> DataFrame:
+    """Population stability index per feature (and per ``by`` group of the new rows).
+
+    Categorical features get one bin per value; the others ``bins`` equal-width bins over
+    the base's range, values outside it falling into the outer bins.
+    """
+    b = long_values(base, features)
+    ranges = base_ranges(b)
+    bc = bin_counts(bin_values(b, ranges, categorical, bins), (), "cb")
+    nc = bin_counts(bin_values(long_values(new, features, by), ranges, categorical, bins), by, "cn")
+    return psi_from_counts(bc, nc, by, floor)
+
+
 def ks(base: DataFrame, new: DataFrame, features) -> DataFrame:
     """Exact two-sample Kolmogorov-Smirnov statistic per feature: the largest gap between
     the shares of base and new values at or below any value."""

@@ -38,3 +38,9 @@ def test_identical_samples_do_not_drift(spark):
     df = spark.createDataFrame([(float(i % 7), i % 3) for i in range(50)], "x double, c int")
     for out in (drift.psi(df, df, ["x", "c"], ["c"]), drift.ks(df, df, ["x", "c"])):
         assert {r["statistic"] for r in out.collect()} == {0.0}
+
+
+def test_streamed_daily_drift_matches_reference_sql(spark, odd_dir):
+    from sparktab.streaming.drift import daily_serving_drift_stream
+
+    assert_same(daily_serving_drift_stream(spark, odd_dir), dp.DAILY_SERVING_DRIFT_SQL, odd_dir)
