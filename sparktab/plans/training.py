@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
@@ -39,6 +40,15 @@ def labelled_parts(raw: DataFrame, spec: FeatureSpec = PASSENGERS, seed: int = 4
     return keyed_split(rows, spec.id_col, train_fraction, seed)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give a small input at least one partition per core of the cluster, so MLlib's
+    per-partition statistics use every core; large inputs keep their partitioning."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
 def validation_scores(model: PipelineModel, valid: DataFrame, spec: FeatureSpec = PASSENGERS
                       ) -> DataFrame:
     """Scored validation rows: id, label, class-1 probability and predicted class."""
@@ -59,7 +69,7 @@ def fit_single(spark: SparkSession, data_dir: str, estimator, spec: FeatureSpec
     """Fit one candidate on the training part and score the validation part; when
     ``model_dir`` is given, the model is saved there and the reloaded copy does the scoring."""
     rows = labelled_parts(spark.read.parquet(f"{data_dir.rstrip('/')}/passengers.parquet"), spec)
-    train = rows.filter(F.col("part") == "train")
+    train = spread(rows.filter(F.col("part") == "train"))
     model = mdl.fit(train, spec.features, estimator)
     if model_dir:
         model.write().overwrite().save(model_dir)
@@ -138,27 +148,32 @@ def train_sweep_job(spark: SparkSession, input_path: str, export_path: str, metr
     """
     artifacts_path = artifacts_path or f"{runs_path.rstrip('/')}_artifacts"
     rows = labelled_parts(read_raw(spark, input_path, True), spec, seed)
-    train = rows.filter(F.col("part") == "train").persist(StorageLevel.MEMORY_AND_DISK)
-    valid = rows.filter(F.col("part") == "validation").persist(StorageLevel.MEMORY_AND_DISK)
+    train = spread(rows.filter(F.col("part") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
+    valid = spread(rows.filter(F.col("part") == "validation")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         asm = mdl.assembler(spec.features)
         scaler = mdl.fit_scaler(asm.transform(train))
         previous = read_or_empty(spark, runs_path, RUNS_SCHEMA)
         sweep_id = (previous.agg(F.max("sweep_id")).first()[0] or 0) + 1
-        results = []
-        for order, (name, estimator) in enumerate(mdl.candidates(seed), start=1):
+
+        def fit_and_measure(order: int, name: str, estimator) -> dict:
             start = _now()
             model = mdl.fit(train, spec.features, estimator, scaler)
-            scored = mdl.score(model, valid)
-            m = measure(scored).first()
+            m = measure(mdl.score(model, valid)).first()
             run_id = uuid.uuid4().hex
             path = f"{artifacts_path.rstrip('/')}/{run_id}"
             model.write().overwrite().save(path)
-            results.append(dict(run_id=run_id, model_name=model_name, run_name=f"DEV_{name}",
-                                algorithm=name, sweep_id=sweep_id, candidate_order=order,
-                                status="FINISHED", start_time=start, end_time=_now(),
-                                val_auc=m["val_auc"], val_f1=m["val_f1"], model_path=path,
-                                _model=model))
+            return dict(run_id=run_id, model_name=model_name, run_name=f"DEV_{name}",
+                        algorithm=name, sweep_id=sweep_id, candidate_order=order,
+                        status="FINISHED", start_time=start, end_time=_now(),
+                        val_auc=m["val_auc"], val_f1=m["val_f1"], model_path=path, _model=model)
+
+        # candidates are independent: fit them concurrently so small fits share the cluster
+        cands = mdl.candidates(seed)
+        with ThreadPoolExecutor(max_workers=len(cands)) as pool:
+            futures = [pool.submit(fit_and_measure, order, name, est)
+                       for order, (name, est) in enumerate(cands, start=1)]
+            results = [f.result() for f in futures]
     finally:
         train.unpersist()
         valid.unpersist()
