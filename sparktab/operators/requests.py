@@ -31,9 +31,13 @@ def _any(conds: list[Column]) -> Column:
 def validate(df: DataFrame, body: str = "body", fields=FIELDS) -> DataFrame:
     """Add ``reason`` (NULL for a valid body; 'unparsable', 'missing' or 'type') and the
     nine typed values (meaningful only for valid rows)."""
+    # Both parses run once per row, as the output of a generator: a filter on the outcome
+    # can then not be pushed below them, where it would re-run the parses per reference.
+    parsed = df.select("*", F.inline(F.array(F.struct(
+        F.from_json(F.col(body), "map<string,string>").alias("_map"),
+        F.from_json(F.col(body), record_schema(fields)).alias("_typed")))))
     text = F.trim(F.col(body))
-    as_map = F.from_json(F.col(body), "map<string,string>")
-    typed = F.from_json(F.col(body), record_schema(fields))
+    as_map, typed = F.col("_map"), F.col("_typed")
     is_object = as_map.isNotNull() & text.startswith("{") & text.endswith("}")
     missing = _any([~F.map_contains_key(as_map, f) | as_map.getItem(f).isNull() for f in fields])
     bad_int = [typed.getField(f).isNull() for f in fields if f in INT_FIELDS]
@@ -44,8 +48,8 @@ def validate(df: DataFrame, body: str = "body", fields=FIELDS) -> DataFrame:
     reason = (F.when(~F.coalesce(is_object, F.lit(False)), F.lit("unparsable"))
                .when(missing, F.lit("missing"))
                .when(_any(bad_int + bad_float), F.lit("type")))
-    return df.withColumn("_typed", typed).withColumn("reason", reason) \
-        .withColumns({f: F.col("_typed").getField(f) for f in fields}).drop("_typed")
+    return parsed.withColumn("reason", reason) \
+        .withColumns({f: typed.getField(f) for f in fields}).drop("_map", "_typed")
 
 
 REQUEST_COLUMNS = ("request_id", "model_name", "model_stage", "sent_at", "received_at")
