@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from sparktab.functions.encoding import clean_metric, probability_text
 from sparktab.operators import metrics
 from sparktab.sources.csv import write_csv
-from sparktab.sources.runlog import RUNS_SCHEMA, append_rows, conform, upsert_by_key
+from sparktab.sources.runlog import RUNS_SCHEMA, append_rows, upsert_by_key, write_keyed
 from sparktab.sources.tables import table
 from sparktab.sources.workspace import run_folder
 
@@ -188,8 +188,8 @@ def upsert_evaluations_job(spark: SparkSession, runs_path: str, predictions_path
 def upsert_evaluation_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log after merging re-measured evaluation metrics into a stored copy of it."""
     path = f"{run_folder(spark, 'run-log')}/runs"
-    upsert_by_key(spark, path, conform(table(spark, data_dir, "runs"), RUNS_SCHEMA)
-                  .dropDuplicates(["run_id"]), "run_id", RUNS_SCHEMA, lambda cur, upd: upd)
+    write_keyed(table(spark, data_dir, "runs").dropDuplicates(["run_id"]), path, "run_id",
+                RUNS_SCHEMA)
     upsert_evaluations_job(spark, path, f"{data_dir.rstrip('/')}/val_predictions.parquet")
     return spark.read.parquet(path).select(*MERGED_COLUMNS)
 

@@ -51,6 +51,17 @@ def append_rows(df: DataFrame, path: str, schema: str) -> None:
     conform(df, schema).write.mode("append").parquet(path)
 
 
+def _bucket(key: str):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(KEY_BUCKETS)).alias("key_bucket")
+
+
+def write_keyed(df: DataFrame, path: str, key: str, schema: str) -> None:
+    """Overwrite the keyed table at ``path`` with ``df`` (one row per key), laid out in the
+    hash buckets that ``upsert_by_key`` rewrites."""
+    (conform(df, schema).withColumn("key_bucket", _bucket(key))
+        .write.mode("overwrite").partitionBy("key_bucket").parquet(path))
+
+
 def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, key: str,
                   schema: str, merge) -> DataFrame:
     """Merge ``updates`` into the keyed table at ``path``; return the merged rows written.
@@ -61,7 +72,7 @@ def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, key: str,
     ``path`` out of the lineage before that path is overwritten.
     """
     checkpoint_root(spark)
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(KEY_BUCKETS)).alias("key_bucket")
+    bucket = _bucket(key)
     current = read_or_empty(spark, path, schema)
     touched = updates.select(bucket).distinct()
     current_b = current.withColumn("key_bucket", bucket)
