@@ -132,3 +132,41 @@ def test_probability_text_reads_back_exactly(spark, sf_small):
         assert " " not in text
         back = [float(x) for x in text.strip("[]").split(",")]
         assert [str(x) for x in back] == [str(x) for x in s["probability"]]
+
+
+def test_requests_score_with_the_version_resolved_at_arrival(spark, sweep, sf_mid):
+    import datetime as dt
+
+    from pyspark.ml import PipelineModel
+
+    from sparktab.plans.scoring import score_requests_with_registry
+
+    out, _ = sweep
+    utc = dt.timezone.utc
+    versions = spark.createDataFrame([
+        ("passenger-survival-main", 1, "run-a", "Production", dt.datetime(2026, 3, 1, tzinfo=utc),
+         f"{out}/export"),
+        ("passenger-survival-main", 2, "run-b", "Staging", dt.datetime(2026, 4, 1, tzinfo=utc),
+         "/missing/artifact"),
+    ], VERSIONS_SCHEMA)
+    requests = spark.read.parquet(f"{sf_mid}/score_requests.parquet")
+    got = score_requests_with_registry(requests, versions)
+    assert got.count() == requests.count()
+    rows = got.collect()
+    main_prod = [r for r in rows if r["model_name"] == "passenger-survival-main"
+                 and r["model_stage"].lower() == "production"]
+    late = [r for r in main_prod if r["received_at"] >= dt.datetime(2026, 3, 1)]
+    assert all(r["version"] == 1 for r in late)
+    assert all(r["version"] is None for r in main_prod if r not in late)
+    staging = [r for r in rows if r["model_name"] == "passenger-survival-main"
+               and r["model_stage"].lower() == "staging"
+               and r["received_at"] >= dt.datetime(2026, 4, 1)]
+    assert staging and all(r["version"] == 2 and r["prediction"] is None for r in staging)
+    model = PipelineModel.load(f"{out}/export")
+    direct = {(r["request_id"], r["received_at"]): int(r["prediction"])
+              for r in model.transform(valid_requests(requests)).collect()}
+    scored = [r for r in late if r["prediction"] is not None]
+    assert scored
+    assert all(direct[(r["request_id"], r["received_at"])] == r["prediction"] for r in scored)
+    assert all((r["request_id"], r["received_at"]) not in direct
+               for r in late if r["prediction"] is None)
