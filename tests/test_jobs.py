@@ -1,10 +1,10 @@
 """End-to-end jobs: training sweep, evaluation, serving stream, preprocessing, exports."""
 
-import os
 import shutil
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from sparktab.operators import models as mdl
@@ -102,8 +102,7 @@ def test_serving_stream_restart_equals_batch(spark, sweep, sf_mid, tmp_path):
         serve.serve_job(spark, str(landing), *args, max_files_per_trigger=1)
     got = sorted(tuple(r) for r in serve.answers(spark, answers).collect())
     requests = spark.read.parquet(f"{sf_mid}/score_requests.parquet")
-    model = mdl.score(__import__("pyspark.ml", fromlist=["PipelineModel"]).PipelineModel
-                      .load(f"{out}/export"), valid_requests(requests))
+    model = mdl.score(PipelineModel.load(f"{out}/export"), valid_requests(requests))
     want = sorted(tuple(r) for r in model.select(
         "request_id", "received_at", F.col("prediction").cast("int"),
         F.when(F.col("prediction") == 1, "Survived").otherwise("Did not survive")).collect())
@@ -137,12 +136,11 @@ def test_probability_text_reads_back_exactly(spark, sf_small):
 def test_requests_score_with_the_version_resolved_at_arrival(spark, sweep, sf_mid):
     import datetime as dt
 
-    from pyspark.ml import PipelineModel
-
     from sparktab.plans.scoring import score_requests_with_registry
 
     out, _ = sweep
     utc = dt.timezone.utc
+    # a made-up registry: version 1 points at the exported model, version 2 at nothing
     versions = spark.createDataFrame([
         ("passenger-survival-main", 1, "run-a", "Production", dt.datetime(2026, 3, 1, tzinfo=utc),
          f"{out}/export"),

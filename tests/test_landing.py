@@ -5,7 +5,6 @@ import math
 import re
 
 import pyarrow.parquet as pq
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 

@@ -15,6 +15,7 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert_same(query(spark, odd_dir), sql, odd_dir)
 
 
+# a made-up, well-formed scoring request; the cases below alter it
 GOOD = {"Pclass": 3, "Sex": 1, "Age": 22.0, "SibSp": 1, "Parch": 0, "Fare": 7.25,
         "Embarked": 0, "FamilySize": 2, "IsAlone": 0}
 

@@ -1,7 +1,5 @@
 """Operator semantics on small rows built here, including odd values."""
 
-import itertools
-import math
 
 import pytest
 from hypothesis import given, settings
@@ -19,6 +17,7 @@ RAW = "PassengerId bigint, Pclass int, Sex string, Age double, SibSp int, Parch
 
 
 def test_featurize_cases(spark):
+    # made-up passenger rows covering fills, case-sensitive codes and out-of-range values
     rows = [
         (1, 3, "male", 22.0, 1, 0, 7.25, "S", 0),
         (2, 1, "female", 38.0, 0, 0, 71.5, "C", 1),
@@ -128,6 +127,7 @@ CANDS = "model_name string, sweep_id bigint, run_id string, algorithm string, "
 
 
 def _sweep(spark, metrics_list, sweep=1, model="m"):
+    """Made-up finished candidates of one sweep with the given (auc, f1) pairs."""
     import datetime as dt
     t0 = dt.datetime(2026, 1, sweep)
     rows = [(model, sweep, f"r{sweep}-{i}", f"A{i}", i, "FINISHED", t0, auc, f1)
