@@ -15,6 +15,11 @@ def read_landing(spark: SparkSession, landing_path: str) -> DataFrame:
                  .option("pathGlobFilter", "*.csv").load(landing_path))
 
 
+def folder_manifest(spark: SparkSession, landing_path: str) -> DataFrame:
+    """Path, size, md5 and copies of every CSV file under ``landing_path``."""
+    return landing.manifest(read_landing(spark, landing_path))
+
+
 def ingest_files(files: DataFrame, accepted_path: str, quarantine_path: str,
                  manifest_path: str) -> None:
     """Write the accepted rows, the rejected lines with path, line number and reason, and

@@ -23,6 +23,7 @@ from sparktab.operators.features import featurize
 from sparktab.operators.sampling import keyed_split
 from sparktab.plans.preprocess import read_raw
 from sparktab.plans.run_metrics import EXPORT_SCHEMA, export_predictions
+from sparktab.sources.artifacts import load_model, save_model, write_metrics
 from sparktab.sources.csv import write_csv
 from sparktab.sources.runlog import (RUNS_SCHEMA, VERSIONS_SCHEMA, append_rows, conform,
                                      read_or_empty, upsert_by_key)
@@ -72,8 +73,8 @@ def fit_single(spark: SparkSession, data_dir: str, estimator, spec: FeatureSpec
     train = spread(rows.filter(F.col("part") == "train"))
     model = mdl.fit(train, spec.features, estimator)
     if model_dir:
-        model.write().overwrite().save(model_dir)
-        model = PipelineModel.load(model_dir)
+        save_model(model, model_dir)
+        model = load_model(model_dir)
     return validation_scores(model, rows.filter(F.col("part") == "validation"), spec)
 
 
@@ -162,7 +163,7 @@ def train_sweep_job(spark: SparkSession, input_path: str, export_path: str, metr
             m = measure(mdl.score(model, valid)).first()
             run_id = uuid.uuid4().hex
             path = f"{artifacts_path.rstrip('/')}/{run_id}"
-            model.write().overwrite().save(path)
+            save_model(model, path)
             return dict(run_id=run_id, model_name=model_name, run_name=f"DEV_{name}",
                         algorithm=name, sweep_id=sweep_id, candidate_order=order,
                         status="FINISHED", start_time=start, end_time=_now(),
@@ -188,11 +189,10 @@ def train_sweep_job(spark: SparkSession, input_path: str, export_path: str, metr
                                      for r in results], RUNS_SCHEMA.replace(
         "test_auc double, test_f1 double, n_predictions bigint, ", ""))
     append_rows(records, runs_path, RUNS_SCHEMA)
-    best["_model"].write().overwrite().save(export_path)
+    save_model(best["_model"], export_path)
     logged = read_or_empty(spark, runs_path, RUNS_SCHEMA).filter(F.col("sweep_id") == sweep_id)
-    logged.filter(F.col("run_id") == best["run_id"]).select(
-        F.col("algorithm").alias("best_model"), "val_auc", "val_f1") \
-        .coalesce(1).write.mode("overwrite").json(metrics_path)
+    write_metrics(logged.filter(F.col("run_id") == best["run_id"]).select(
+        F.col("algorithm").alias("best_model"), "val_auc", "val_f1"), metrics_path)
     if registry_path:
         register_winner(spark, registry_path, runs_path, model_name, best["run_id"],
                         best["val_auc"], export_path)
@@ -225,7 +225,7 @@ def evaluate_job(spark: SparkSession, input_path: str, model_dir: str, metrics_p
     raw = read_raw(spark, input_path, spec.label_col is not None)
     has_label = spec.label_col in raw.columns
     rows = featurize(raw, spec, keep_label=has_label)
-    model = PipelineModel.load(model_dir)
+    model = load_model(model_dir)
     scored = mdl.score(model, rows)
     cols = [spec.id_col, "prediction", mdl.class1("rawPrediction").alias("score"),
             mdl.as_array("probability").alias("probability")]
@@ -241,7 +241,7 @@ def evaluate_job(spark: SparkSession, input_path: str, model_dir: str, metrics_p
                 (F.col("positives") + F.col("negatives")).alias("n_labelled"))
         else:
             record = metrics.prediction_count(narrow)
-        record.coalesce(1).write.mode("overwrite").json(metrics_path)
+        write_metrics(record, metrics_path)
     finally:
         narrow.unpersist()
     schema = ("test_auc double, test_f1 double, n_labelled bigint" if has_label

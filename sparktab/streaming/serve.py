@@ -16,6 +16,7 @@ from sparktab.functions.encoding import class_label
 from sparktab.operators.requests import validate
 from sparktab.operators.selection import newest_in_stage
 from sparktab.plans.training import DEFAULT_MODEL, train_sweep_job
+from sparktab.sources.artifacts import load_model
 from sparktab.sources.runlog import VERSIONS_SCHEMA, read_or_empty
 from sparktab.sources.streams import run_to_end, stream_table
 from sparktab.sources.workspace import run_folder
@@ -32,22 +33,34 @@ def resolve_model(spark: SparkSession, registry_path: str, model_name: str, stag
     return row["source"]
 
 
+def answer(model: PipelineModel, checked: DataFrame) -> DataFrame:
+    """Class and text for every valid row of validated requests (batch or stream)."""
+    valid = checked.filter(F.col("reason").isNull())
+    return model.transform(valid).select(
+        "request_id", "received_at", F.col("prediction").cast("int").alias("prediction"),
+        class_label("prediction").alias("prediction_label"))
+
+
+def score_records(requests: DataFrame, registry_path: str, model_name: str, stage: str
+                  ) -> DataFrame:
+    """Answer a batch or streaming DataFrame of requests with the version of ``model_name``
+    currently in ``stage``; the version is resolved and loaded once, here."""
+    model = load_model(resolve_model(requests.sparkSession, registry_path, model_name, stage))
+    return answer(model, validate(requests))
+
+
 def serve_job(spark: SparkSession, requests_path: str, registry_path: str, model_name: str,
               stage: str, output_path: str, quarantine_path: str, checkpoint_path: str,
               max_files_per_trigger: int | None = None) -> None:
     """Answer every valid request with a class and its text; quarantine the rest with the
     reason. FamilySize and IsAlone are used as sent, not recomputed."""
-    model = PipelineModel.load(resolve_model(spark, registry_path, model_name, stage))
+    model = load_model(resolve_model(spark, registry_path, model_name, stage))
     checked = validate(stream_table(spark, requests_path, max_files_per_trigger))
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            valid = batch.filter(F.col("reason").isNull())
-            answers = model.transform(valid).select(
-                "request_id", "received_at", F.col("prediction").cast("int").alias("prediction"),
-                class_label("prediction").alias("prediction_label"))
-            answers.write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
+            answer(model, batch).write.mode("overwrite").parquet(f"{output_path}/batch_id={batch_id}")
             (batch.filter(F.col("reason").isNotNull())
                   .select("request_id", "received_at", "reason", "body")
                   .write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}"))

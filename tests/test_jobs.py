@@ -168,3 +168,29 @@ def test_requests_score_with_the_version_resolved_at_arrival(spark, sweep, sf_mi
     assert all(direct[(r["request_id"], r["received_at"])] == r["prediction"] for r in scored)
     assert all((r["request_id"], r["received_at"]) not in direct
                for r in late if r["prediction"] is None)
+
+
+def test_batch_and_stream_answers_agree(spark, sweep, sf_small, tmp_path):
+    out, _ = sweep
+    requests = spark.read.parquet(f"{sf_small}/score_requests.parquet")
+    batch = serve.score_records(requests, f"{out}/registry", "survival-test", "Production")
+    serve.serve_job(spark, f"{sf_small}/score_requests.parquet", f"{out}/registry",
+                    "survival-test", "Production", str(tmp_path / "a"), str(tmp_path / "q"),
+                    str(tmp_path / "ck"))
+    stream = serve.answers(spark, str(tmp_path / "a"))
+    assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, stream.collect()))
+
+
+def test_folder_manifest_matches_md5sum(spark, tmp_path):
+    import hashlib
+
+    from sparktab.plans.landing import folder_manifest
+
+    # made-up landed files, two with the same bytes
+    files = {"a.csv": b"x,y\n1,2\n", "b.csv": b"x,y\n1,2\n", "c.csv": b"x\n"}
+    for name, data in files.items():
+        (tmp_path / name).write_bytes(data)
+    got = {r["path"].rsplit("/", 1)[1]: (r["size"], r["md5"], r["copies"])
+           for r in folder_manifest(spark, str(tmp_path)).collect()}
+    assert got == {n: (len(d), hashlib.md5(d).hexdigest(), 2 if n != "c.csv" else 1)
+                   for n, d in files.items()}
