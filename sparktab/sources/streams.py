@@ -8,6 +8,7 @@ state of the result is the newest row per key across batches.
 
 from __future__ import annotations
 
+import os
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +17,20 @@ from pyspark.sql import functions as F
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
+def _is_local_file(path: str) -> bool:
+    local = path[len("file:"):] if path.startswith("file:") else path
+    return "://" not in path and os.path.isfile(local)
+
+
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
                  ) -> DataFrame:
-    """Stream the Parquet table at ``path``: a folder of part files, or a single file (then
-    its folder is watched for that file name only)."""
+    """Stream the Parquet table at ``path``: a folder of part files, or (for local files) a
+    single file, whose folder is then watched for that file name only."""
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = spark.read.parquet(path).inputFiles()
-    single = len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/").split("/")[-1])
-    if single:
+    if _is_local_file(path):
         folder, name = posixpath.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
