@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparktab.operators.requests import rejected_requests, valid_requests
 from sparktab.sources.tables import table
@@ -18,6 +19,41 @@ def quarantine_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejected_requests(table(spark, data_dir, "score_requests"))
 
 
+# arrival delay classes (upper bounds in seconds, exclusive) and their labels
+LAG_CLASSES = ((60, "under 1 minute"), (3600, "1 minute to 1 hour"),
+               (86400, "1 hour to 1 day"), (None, "1 day or more"))
+
+
+def arrival_lag(requests: DataFrame) -> DataFrame:
+    """Per model and delay class (received_at - sent_at): request rows and the largest
+    delay in seconds. One partial+final aggregate."""
+    lag = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / F.lit(1e6)
+    cls = None
+    for bound, label in LAG_CLASSES:
+        cond = lag < F.lit(bound) if bound is not None else F.lit(True)
+        cls = F.when(cond, F.lit(label)) if cls is None else cls.when(cond, F.lit(label))
+    return requests.groupBy("model_name", cls.alias("delay")).agg(
+        F.count(F.lit(1)).alias("requests"), F.max(lag).alias("max_delay_seconds"))
+
+
+def request_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late scoring requests reach the service, per model: this sets how long streaming
+    state must be kept when late requests still have to count."""
+    return arrival_lag(table(spark, data_dir, "score_requests"))
+
+
+REQUEST_ARRIVAL_LAG_SQL = """
+WITH l AS (SELECT model_name,
+                  (epoch_us(received_at) - epoch_us(sent_at)) / 1e6 AS lag
+           FROM score_requests)
+SELECT model_name,
+       CASE WHEN lag < 60 THEN 'under 1 minute' WHEN lag < 3600 THEN '1 minute to 1 hour'
+            WHEN lag < 86400 THEN '1 hour to 1 day' ELSE '1 day or more' END AS delay,
+       COUNT(*) AS requests, max(lag) AS max_delay_seconds
+FROM l GROUP BY 1, 2
+"""
+
+
 # Reference SQL (DuckDB): validation written with DuckDB's JSON functions.
 
 _INT_FIELDS = ("Pclass", "Sex", "SibSp", "Parch", "Embarked", "FamilySize", "IsAlone")

@@ -7,7 +7,8 @@ from sparktab.operators.requests import validate
 from sparktab.plans import requests as rq
 
 CASES = [(rq.parse_requests, rq.PARSE_REQUESTS_SQL),
-         (rq.quarantine_requests, rq.QUARANTINE_REQUESTS_SQL)]
+         (rq.quarantine_requests, rq.QUARANTINE_REQUESTS_SQL),
+         (rq.request_arrival_lag, rq.REQUEST_ARRIVAL_LAG_SQL)]
 
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
