@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from sparktab.operators.requests import rejected_requests, valid_requests
 from sparktab.sources.tables import table
+from sparktab.sources.workspace import run_folder
 
 
 def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,9 +15,22 @@ def parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid_requests(table(spark, data_dir, "score_requests"))
 
 
+QUARANTINE_SCHEMA = "request_id bigint, received_at timestamp, reason string, body string"
+
+
+def quarantine_job(spark: SparkSession, requests_path: str, quarantine_path: str) -> DataFrame:
+    """Write every invalid request of the log at ``requests_path`` with its reason to the
+    quarantine table at ``quarantine_path`` (overwritten); return the table as written."""
+    rejected_requests(spark.read.parquet(requests_path)) \
+        .write.mode("overwrite").parquet(quarantine_path)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(quarantine_path)
+
+
 def quarantine_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every invalid scoring request with the reason it was set aside."""
-    return rejected_requests(table(spark, data_dir, "score_requests"))
+    """Every invalid scoring request with the reason it was set aside, from the quarantine
+    table the job writes."""
+    return quarantine_job(spark, f"{data_dir.rstrip('/')}/score_requests.parquet",
+                          f"{run_folder(spark, 'quarantine')}/requests")
 
 
 # arrival delay classes (upper bounds in seconds, exclusive) and their labels

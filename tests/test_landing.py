@@ -100,3 +100,26 @@ def test_field_split_agrees_with_csv_module(spark, values):
     df = spark.createDataFrame([(line,)], "line string")
     got = df.select(landing.split_fields(df.line).alias("f")).first()["f"]
     assert got == want
+
+
+def test_ingest_job_over_a_landing_folder(spark, tmp_path):
+    # made-up landed files: one good train file with a BOM and CRLF, one test file with a
+    # short line and a word in a number field
+    train = ("﻿PassengerId,Survived,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,"
+             "Embarked\r\n1,1,3,\"Doe, Mr. A\",male,22.0,1,0,A/5,7.25,,S\r\n").encode()
+    test = ("PassengerId,Pclass,Name,Sex,Age,SibSp,Parch,Ticket,Fare,Cabin,Embarked\n"
+            "2,1,\"Roe, Mrs. B\",female,NA,0,0,PC 1,71.5,C85,C\n"
+            "3,2,\"Short\",male\n"
+            "4,3,\"Poe, Mr. C\",male,30 yrs,0,0,X,8.0,,Q\n").encode()
+    landing_dir = tmp_path / "landing" / "dt=2026-01-01"
+    landing_dir.mkdir(parents=True)
+    (landing_dir / "train.csv").write_bytes(train)
+    (landing_dir / "test.csv").write_bytes(test)
+    out = str(tmp_path / "out")
+    rows = lp.ingest_landing_job(spark, str(tmp_path / "landing"), out).collect()
+    got = sorted((r["PassengerId"], r["Survived"], r["Age"], r["Cabin"]) for r in rows)
+    assert got == [(1, 1, 22.0, None), (2, None, None, "C85")]
+    bad = sorted((r["line_number"], r["reason"]) for r in spark.read.parquet(f"{out}/quarantine")
+                 .collect())
+    assert bad == [(3, "field_count"), (4, "bad_number")]
+    assert spark.read.parquet(f"{out}/manifest").count() == 2
