@@ -175,3 +175,21 @@ def test_window_promotion_equals_sequential_replay(spark, aucs):
             prod_auc = auc
         stages.append("Production" if promote else "Staging")
     assert [s for _, s in got] == stages
+
+
+def test_operators_are_schema_generic(spark, sf_small):
+    from sparktab.spec import FeatureSpec
+
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    labels = spark.read.parquet(f"{sf_small}/labels.parquet")
+    spec = FeatureSpec(id_col="doc_id", label_col="quality", binary={"lang": ("en", "de")},
+                       ordinal={"source": (("src0", 0), ("src1", 1))}, ordinal_default=2,
+                       fills={"n_chars": 0}, features=("lang", "source", "n_chars"),
+                       categorical=("lang", "source"))
+    table = docs.join(labels, "doc_id")
+    feats = keyed_split(featurize(table, spec), "doc_id")
+    assert feats.columns == ["doc_id", "lang", "source", "n_chars", "quality", "part"]
+    assert feats.count() == table.count()
+    auc = metrics.roc_auc(feats, "quality", "n_chars").first()
+    brute = brute_auc([(r["quality"], r["n_chars"]) for r in feats.collect()])
+    assert auc["auc"] == pytest.approx(brute)
