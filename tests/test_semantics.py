@@ -193,3 +193,13 @@ def test_operators_are_schema_generic(spark, sf_small):
     auc = metrics.roc_auc(feats, "quality", "n_chars").first()
     brute = brute_auc([(r["quality"], r["n_chars"]) for r in feats.collect()])
     assert auc["auc"] == pytest.approx(brute)
+
+
+def test_scale_settings():
+    from sparktab.session import scale_settings, shuffle_partitions
+
+    assert shuffle_partitions(0, 8) == 16
+    assert shuffle_partitions(10 * 1024 ** 4, 4000) == 81920
+    s = scale_settings(10 * 1024 ** 3, 100)
+    assert s["spark.sql.shuffle.partitions"] == "200"
+    assert s["spark.sql.adaptive.skewJoin.enabled"] == "true"
