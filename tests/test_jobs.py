@@ -194,3 +194,21 @@ def test_folder_manifest_matches_md5sum(spark, tmp_path):
            for r in folder_manifest(spark, str(tmp_path)).collect()}
     assert got == {n: (len(d), hashlib.md5(d).hexdigest(), 2 if n != "c.csv" else 1)
                    for n, d in files.items()}
+
+
+@pytest.mark.parametrize("query", [training.train_logistic, training.train_forest,
+                                   training.train_boosted],
+                         ids=["logistic", "forest", "boosted"])
+def test_candidate_learns_the_label_on_held_out_rows(spark, sf_mid, query):
+    from sparktab.operators import metrics
+
+    scored = query(spark, sf_mid)
+    assert scored.columns == ["PassengerId", "Survived", "probability", "prediction"]
+    rows = scored.collect()
+    assert len(rows) >= 500
+    assert all(r["prediction"] == (1.0 if r["probability"] > 0.5 else 0.0) for r in rows)
+    auc = metrics.roc_auc(scored, "Survived", "probability").first()["auc"]
+    assert auc >= 0.70
+    if query is training.train_forest:
+        again = sorted(tuple(r) for r in query(spark, sf_mid).collect())
+        assert again == sorted(tuple(r) for r in rows)
