@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sparktab.operators.prefix import running_sums
+from sparktab.operators.prefix import join_on_keys, running_sums
 from sparktab.sources.workspace import materialize
 
 
@@ -102,7 +102,7 @@ def roc_auc_binned(df: DataFrame, label: str | Column = "label",
     ranked = running_sums(counts.withColumn("one", F.lit(1)), list(by), "score",
                           {"lower": "one"})
     sizes = counts.groupBy(*by).agg(F.count(F.lit(1)).alias("_d"))
-    ranked = ranked.join(sizes, on=list(by), how="inner") if by else ranked.crossJoin(sizes)
+    ranked = join_on_keys(ranked, sizes, list(by), "inner")
     grouping = F.floor(F.col("_d") / num_bins)
     desc_idx = F.col("_d") - 1 - F.col("lower")
     point = F.when(grouping < 2, desc_idx).otherwise(F.floor(desc_idx / grouping))
@@ -119,6 +119,6 @@ def roc_auc_binned(df: DataFrame, label: str | Column = "label",
     # every group keeps a row with exact counts, even without usable scores
     totals = all_counts.groupBy(*by).agg(
         F.sum("p").alias("positives"), F.sum("n").alias("negatives"))
-    joined = totals.join(binned, on=list(by), how="left") if by else totals.crossJoin(binned)
+    joined = join_on_keys(totals, binned, list(by), "left")
     return joined \
         .select(*by, "positives", "negatives", "auc")

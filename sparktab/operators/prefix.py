@@ -15,6 +15,18 @@ from pyspark.sql import functions as F
 DEFAULT_SLICES = 1024
 
 
+def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner"
+                 ) -> DataFrame:
+    """Join on ``keys`` treating NULL keys as equal (``<=>``, still an equi-join), keeping
+    one copy of each key column; without keys ``right`` must be a single row."""
+    if not keys:
+        return left.crossJoin(right)
+    renamed = right.select(*[F.col(c).alias(f"_k_{c}") if c in keys else F.col(c)
+                             for c in right.columns])
+    cond = [left[c].eqNullSafe(renamed[f"_k_{c}"]) for c in keys]
+    return left.join(renamed, cond, how).drop(*[f"_k_{c}" for c in keys])
+
+
 def _with_slice(df: DataFrame, x: Column, bounds: Column, slices: int,
                 slice_col: str) -> DataFrame:
     """Add the number of bounds strictly below ``x``: a binary search unrolled into log2
@@ -44,8 +56,7 @@ def range_slices(df: DataFrame, keys: list[str], by: str,
     bounds = df.groupBy(*keys).agg(
         F.array_distinct(F.percentile_approx(F.col(by).cast("double"), pcts, accuracy))
         .alias("_bounds"))
-    # without keys the boundary table is a single row
-    tagged = df.join(bounds, on=keys, how="left") if keys else df.crossJoin(bounds)
+    tagged = join_on_keys(df, bounds, keys, "left")
     return _with_slice(tagged, F.col(by).cast("double"), F.col("_bounds"), slices,
                        slice_col).drop("_bounds")
 
@@ -82,7 +93,7 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str],
     offsets = totals.select(*keys, "_slice", *[
         _COMBINE[fn][0](f"_tot_{out}").over(before).alias(f"_off_{out}")
         for out, (fn, _c) in aggs.items()])
-    joined = within.join(offsets, on=[*keys, "_slice"], how="inner")
+    joined = join_on_keys(within, offsets, [*keys, "_slice"], "inner")
     return joined.withColumns(
         {out: _COMBINE[fn][1](F.col(f"_off_{out}"), F.col(f"_in_{out}"))
          for out, (fn, _c) in aggs.items()}

@@ -203,3 +203,15 @@ def test_scale_settings():
     s = scale_settings(10 * 1024 ** 3, 100)
     assert s["spark.sql.shuffle.partitions"] == "200"
     assert s["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_null_keys_keep_their_rows(spark):
+    # made-up scores where one group has no key
+    rows = [(None, 1, 0.9), (None, 0, 0.1), ("r", 1, 0.2), ("r", 0, 0.8), (None, 1, 0.5)]
+    df = spark.createDataFrame(rows, "run string, label int, score double")
+    got = {r["run"]: (r["positives"], r["negatives"], r["auc"])
+           for r in metrics.roc_auc(df, "label", "score", ("run",)).collect()}
+    assert got == {None: (2, 1, 1.0), "r": (1, 1, 0.0)}
+    binned = {r["run"]: r["auc"]
+              for r in metrics.roc_auc_binned(df, "label", "score", ("run",)).collect()}
+    assert binned == {None: 1.0, "r": 0.0}
