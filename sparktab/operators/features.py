@@ -23,13 +23,28 @@ def _require_string(df: DataFrame, cols) -> None:
                             f"found {df.schema[c].dataType.simpleString()}")
 
 
+def encode_binary(df: DataFrame, col: str, positive: str) -> DataFrame:
+    """``col`` becomes 1 for exactly ``positive`` and 0 for anything else, NULL included."""
+    _require_string(df, [col])
+    return df.withColumn(col, binary_code(col, positive))
+
+
+def encode_ordinal(df: DataFrame, col: str, mapping: tuple[tuple[str, int], ...],
+                   default: int = 0) -> DataFrame:
+    """``col`` becomes its fixed code; unknown values and NULL take ``default``."""
+    _require_string(df, [col])
+    return df.withColumn(col, ordinal_code(col, mapping, default))
+
+
 def encode(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Replace the category columns with their integer codes."""
-    _require_string(df, list(spec.binary) + list(spec.ordinal))
-    cols = {c: binary_code(c, pos) for c, (pos, _neg) in spec.binary.items() if c in df.columns}
-    cols.update({c: ordinal_code(c, m, spec.ordinal_default)
-                 for c, m in spec.ordinal.items() if c in df.columns})
-    return df.withColumns(cols) if cols else df
+    for c, (pos, _neg) in spec.binary.items():
+        if c in df.columns:
+            df = encode_binary(df, c, pos)
+    for c, mapping in spec.ordinal.items():
+        if c in df.columns:
+            df = encode_ordinal(df, c, mapping, spec.ordinal_default)
+    return df
 
 
 def _fill_expr(df: DataFrame, col: str, value) -> Column:
@@ -47,14 +62,23 @@ def impute(df: DataFrame, fills: dict[str, object]) -> DataFrame:
     return df.withColumns(cols) if cols else df
 
 
+def derive_sum(df: DataFrame, out: str, cols, offset: int = 0) -> DataFrame:
+    """``out`` = sum of ``cols`` + ``offset`` (apply after the fills)."""
+    return df.withColumn(out, reduce(lambda a, b: a + b, [F.col(c) for c in cols]) + F.lit(offset))
+
+
+def derive_flag(df: DataFrame, out: str, predicate: Column) -> DataFrame:
+    """``out`` = 1 where ``predicate`` holds, else 0."""
+    return df.withColumn(out, F.when(predicate, F.lit(1)).otherwise(F.lit(0)))
+
+
 def derive(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Add the sum features, then the indicator features that may read them."""
-    sums = {out: reduce(lambda a, b: a + b, [F.col(c) for c in cols]) + F.lit(offset)
-            for out, (cols, offset) in spec.sums.items()}
-    df = df.withColumns(sums) if sums else df
-    flags = {out: F.when(F.col(src) == F.lit(v), F.lit(1)).otherwise(F.lit(0))
-             for out, (src, v) in spec.flags.items()}
-    return df.withColumns(flags) if flags else df
+    for out, (cols, offset) in spec.sums.items():
+        df = derive_sum(df, out, cols, offset)
+    for out, (src, v) in spec.flags.items():
+        df = derive_flag(df, out, F.col(src) == F.lit(v))
+    return df
 
 
 def select_present(df: DataFrame, cols, label: str | None = None) -> DataFrame:

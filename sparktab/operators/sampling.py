@@ -39,3 +39,12 @@ def random_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42,
         labelled = part.withColumn(part_col, F.lit(name))
         out = labelled if out is None else out.unionByName(labelled)
     return out
+
+
+def split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42, key: str | None = None,
+          part_col: str = "part") -> DataFrame:
+    """Train/validation split: keyed on ``key`` when given (reproducible anywhere), else
+    seeded random (layout dependent)."""
+    if key is not None:
+        return keyed_split(df, key, weights[0] / sum(weights), seed, part_col)
+    return random_split(df, weights, seed, part_col=part_col)

@@ -134,6 +134,27 @@ def register_winner(spark: SparkSession, registry_path: str, runs_path: str, mod
         .filter(F.col("model_name") == model_name)
 
 
+def sweep(train: DataFrame, valid: DataFrame, candidates, spec: FeatureSpec = PASSENGERS,
+          scaler=None) -> list[dict]:
+    """Fit each ``(name, estimator)`` on ``train`` (sharing one fitted scaler) and measure it
+    on ``valid``: one dict per candidate with algorithm, order, times, val_auc, val_f1 and
+    the fitted model under ``_model``. Independent candidates are fitted concurrently, so
+    small fits share the cluster instead of queueing."""
+    scaler = scaler or mdl.fit_scaler(mdl.assembler(spec.features).transform(train))
+
+    def fit_and_measure(order: int, name: str, estimator) -> dict:
+        start = _now()
+        model = mdl.fit(train, spec.features, estimator, scaler)
+        m = measure(mdl.score(model, valid)).first()
+        return dict(algorithm=name, candidate_order=order, start_time=start, end_time=_now(),
+                    val_auc=m["val_auc"], val_f1=m["val_f1"], _model=model)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(candidates))) as pool:
+        futures = [pool.submit(fit_and_measure, order, name, est)
+                   for order, (name, est) in enumerate(candidates, start=1)]
+        return [f.result() for f in futures]
+
+
 def train_sweep_job(spark: SparkSession, input_path: str, export_path: str, metrics_path: str,
                     model_name: str, runs_path: str, registry_path: str | None = None,
                     artifacts_path: str | None = None, spec: FeatureSpec = PASSENGERS,
@@ -157,24 +178,12 @@ def train_sweep_job(spark: SparkSession, input_path: str, export_path: str, metr
         previous = read_or_empty(spark, runs_path, RUNS_SCHEMA)
         sweep_id = (previous.agg(F.max("sweep_id")).first()[0] or 0) + 1
 
-        def fit_and_measure(order: int, name: str, estimator) -> dict:
-            start = _now()
-            model = mdl.fit(train, spec.features, estimator, scaler)
-            m = measure(mdl.score(model, valid)).first()
-            run_id = uuid.uuid4().hex
-            path = f"{artifacts_path.rstrip('/')}/{run_id}"
-            save_model(model, path)
-            return dict(run_id=run_id, model_name=model_name, run_name=f"DEV_{name}",
-                        algorithm=name, sweep_id=sweep_id, candidate_order=order,
-                        status="FINISHED", start_time=start, end_time=_now(),
-                        val_auc=m["val_auc"], val_f1=m["val_f1"], model_path=path, _model=model)
-
-        # candidates are independent: fit them concurrently so small fits share the cluster
-        cands = mdl.candidates(seed)
-        with ThreadPoolExecutor(max_workers=len(cands)) as pool:
-            futures = [pool.submit(fit_and_measure, order, name, est)
-                       for order, (name, est) in enumerate(cands, start=1)]
-            results = [f.result() for f in futures]
+        results = sweep(train, valid, mdl.candidates(seed), spec, scaler)
+        for r in results:
+            r.update(run_id=uuid.uuid4().hex, model_name=model_name, sweep_id=sweep_id,
+                     run_name=f"DEV_{r['algorithm']}", status="FINISHED")
+            r["model_path"] = f"{artifacts_path.rstrip('/')}/{r['run_id']}"
+            save_model(r["_model"], r["model_path"])
     finally:
         train.unpersist()
         valid.unpersist()

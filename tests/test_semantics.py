@@ -215,3 +215,14 @@ def test_null_keys_keep_their_rows(spark):
     binned = {r["run"]: r["auc"]
               for r in metrics.roc_auc_binned(df, "label", "score", ("run",)).collect()}
     assert binned == {None: 1.0, "r": 0.0}
+
+
+def test_split_dispatches_on_key(spark):
+    from sparktab.operators.sampling import split
+
+    df = spark.range(0, 500).withColumnRenamed("id", "PassengerId")
+    keyed = split(df, (0.8, 0.2), 42, key="PassengerId")
+    assert sorted(map(tuple, keyed.collect())) == \
+        sorted(map(tuple, keyed_split(df, "PassengerId").collect()))
+    parts = split(df, (0.8, 0.2), 42).groupBy("part").count().collect()
+    assert sum(r["count"] for r in parts) == 500
