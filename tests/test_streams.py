@@ -43,3 +43,28 @@ def test_restart_equals_one_run(spark, odd_dir, tmp_path, job, read, sql):
     # a rerun with nothing new changes nothing
     job(spark, str(landing), out, ck, max_files_per_trigger=1)
     assert_same(read(spark, out), sql, odd_dir)
+
+
+def test_daily_drift_restart_equals_one_run(spark, odd_dir, tmp_path):
+    import os
+    import shutil
+
+    from oracle import assert_same
+    from sparktab.operators.features import featurize
+    from sparktab.plans.drift import DAILY_SERVING_DRIFT_SQL
+    from sparktab.spec import PASSENGERS
+    from sparktab.streaming import drift as ds
+
+    landing, staged = tmp_path / "landing", tmp_path / "staged"
+    landing.mkdir()
+    staged.mkdir()
+    files = _split_requests(odd_dir, str(staged), 3)
+    base = featurize(spark.read.parquet(f"{odd_dir}/passengers.parquet"), PASSENGERS,
+                     keep_label=False)
+    out, ck = str(tmp_path / "counts"), str(tmp_path / "ck")
+    for f in files[:2]:
+        shutil.copy(f, landing / os.path.basename(f))
+    ds.daily_counts_job(spark, str(landing), base, out, ck, max_files_per_trigger=1)
+    shutil.copy(files[2], landing / os.path.basename(files[2]))
+    ds.daily_counts_job(spark, str(landing), base, out, ck, max_files_per_trigger=1)
+    assert_same(ds.daily_drift(spark, base, out), DAILY_SERVING_DRIFT_SQL, odd_dir)
