@@ -10,9 +10,11 @@ over its days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sparktab.operators.prefix import join_on_keys, running_aggregates
+
 DAY_MICROS = 86_400_000_000
 
 
@@ -24,15 +26,21 @@ def validity_intervals(entries: DataFrame, key: str, time_col: str, value_col: s
     """Per key, intervals [valid_from, valid_to) over which the highest ``value_col`` among
     entries created at or before the time is constant; ``valid_to`` is NULL for the last.
 
-    Entries are grouped by (key, time) first, and the window runs over one row per distinct
-    registration time of a key, a registry-sized input.
+    Entries are grouped by (key, time) first. The running maximum and the next registration
+    time are range-sliced running aggregates, so a key with most of the entries still
+    spreads over many tasks.
     """
-    per_time = entries.groupBy(key, time_col).agg(F.max(value_col).alias("_v"))
-    w = Window.partitionBy(key).orderBy(time_col)
-    return per_time.select(
-        key, F.col(time_col).alias("valid_from"),
-        F.lead(time_col).over(w).alias("valid_to"),
-        F.max("_v").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias(value_col))
+    per_time = entries.groupBy(key, time_col).agg(F.max(value_col).alias("_v")) \
+        .withColumn("_t", F.unix_micros(F.col(time_col)).cast("double"))
+    upto = running_aggregates(per_time, [key], ["_t"], {value_col: ("max", "_v")},
+                              inclusive=True)
+    # the next registration time is the largest negated time among the later entries
+    later = running_aggregates(per_time.withColumn("_neg_t", -F.col("_t")), [key], ["_neg_t"],
+                               {"_next": ("max", "_neg_t")}, inclusive=False)
+    nxt = later.select(key, time_col, F.timestamp_micros((-F.col("_next")).cast("long"))
+                       .alias("valid_to"))
+    return join_on_keys(upto.select(key, time_col, value_col), nxt, [key, time_col], "inner") \
+        .select(key, F.col(time_col).alias("valid_from"), "valid_to", value_col)
 
 
 def asof_lookup(events: DataFrame, event_time: str, entries: DataFrame, key: str,

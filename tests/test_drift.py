@@ -44,3 +44,14 @@ def test_streamed_daily_drift_matches_reference_sql(spark, odd_dir):
     from sparktab.streaming.drift import daily_serving_drift_stream
 
     assert_same(daily_serving_drift_stream(spark, odd_dir), dp.DAILY_SERVING_DRIFT_SQL, odd_dir)
+
+
+def test_range_sliced_ks_gives_the_same_rows(spark, odd_dir):
+    from sparktab.operators import prefix
+
+    saved = prefix.SINGLE_TASK_ROWS
+    prefix.SINGLE_TASK_ROWS = 0  # force the path taken by inputs too large for one task
+    try:
+        assert_same(dp.serving_drift_ks(spark, odd_dir), dp.SERVING_DRIFT_KS_SQL, odd_dir)
+    finally:
+        prefix.SINGLE_TASK_ROWS = saved

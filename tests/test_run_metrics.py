@@ -33,3 +33,14 @@ def test_upsert_twice_gives_the_same_table(spark, odd_dir, tmp_path):
     twice = read_or_empty(spark, path, RUNS_SCHEMA)
     assert sorted(map(repr, twice.collect())) == once
     assert twice.count() == twice.select("run_id").distinct().count()
+
+
+def test_range_sliced_auc_gives_the_same_rows(spark, odd_dir):
+    from sparktab.operators import prefix
+
+    saved = prefix.SINGLE_TASK_ROWS
+    prefix.SINGLE_TASK_ROWS = 0  # force the path taken by inputs too large for one task
+    try:
+        assert_same(rm.run_roc_auc(spark, odd_dir), rm.RUN_ROC_AUC_SQL, odd_dir)
+    finally:
+        prefix.SINGLE_TASK_ROWS = saved

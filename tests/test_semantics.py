@@ -91,13 +91,21 @@ labelled_scores = st.lists(st.tuples(st.sampled_from([0, 1, None, 2]),
 @settings(max_examples=8, deadline=None)
 @given(labelled_scores)
 def test_auc_matches_pairwise_count_and_ignores_monotone_maps(spark, rows):
+    from sparktab.operators import prefix
+
     df = spark.createDataFrame(rows, "label int, score double")
     want = brute_auc(rows)
-    got = metrics.roc_auc(df, "label", "score").first()["auc"]
-    shifted = metrics.roc_auc(df, "label", F.exp(F.col("score")) * 3 + 1).first()["auc"]
-    binned = metrics.roc_auc_binned(df, "label", "score", num_bins=1000).first()["auc"]
-    for value in (got, shifted, binned):
-        assert (value is None) if want is None else value == pytest.approx(want)
+    saved = prefix.SINGLE_TASK_ROWS
+    try:
+        for limit in (saved, 0):  # one window per key, then forced range slices
+            prefix.SINGLE_TASK_ROWS = limit
+            got = metrics.roc_auc(df, "label", "score").first()["auc"]
+            shifted = metrics.roc_auc(df, "label", F.exp(F.col("score")) * 3 + 1).first()["auc"]
+            binned = metrics.roc_auc_binned(df, "label", "score", num_bins=1000).first()["auc"]
+            for value in (got, shifted, binned):
+                assert (value is None) if want is None else value == pytest.approx(want)
+    finally:
+        prefix.SINGLE_TASK_ROWS = saved
 
 
 @settings(max_examples=8, deadline=None)
@@ -105,12 +113,14 @@ def test_auc_matches_pairwise_count_and_ignores_monotone_maps(spark, rows):
                           st.integers(-3, 9)), max_size=50, unique_by=lambda t: (t[0], t[1])))
 def test_running_aggregates_equal_brute_force(spark, rows):
     df = spark.createDataFrame(rows, "k string, x int, v int")
-    out = running_aggregates(df, ["k"], ["x"], {"s": ("sum", "v"), "m": ("max", "v")},
-                             inclusive=False, slices=4)
-    got = {(r["k"], r["x"]): (r["s"], r["m"]) for r in out.collect()}
-    for k, x, _v in rows:
-        before = [v for k2, x2, v in rows if k2 == k and x2 < x]
-        assert got[(k, x)] == (sum(before), max(before) if before else None)
+    # both plans: range slices (forced) and one window per key
+    for limit in (0, 10 ** 6):
+        out = running_aggregates(df, ["k"], ["x"], {"s": ("sum", "v"), "m": ("max", "v")},
+                                 inclusive=False, slices=4, single_task_rows=limit)
+        got = {(r["k"], r["x"]): (r["s"], r["m"]) for r in out.collect()}
+        for k, x, _v in rows:
+            before = [v for k2, x2, v in rows if k2 == k and x2 < x]
+            assert got[(k, x)] == (sum(before), max(before) if before else None)
 
 
 def test_keyed_split_ignores_layout(spark):
