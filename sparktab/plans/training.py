@@ -21,7 +21,7 @@ from sparktab.operators import metrics
 from sparktab.operators import models as mdl
 from sparktab.operators.features import featurize
 from sparktab.operators.sampling import keyed_split
-from sparktab.plans.preprocess import read_raw
+from sparktab.plans.preprocess import read_processed, read_raw
 from sparktab.plans.run_metrics import EXPORT_SCHEMA, export_predictions
 from sparktab.sources.artifacts import load_model, save_model, write_metrics
 from sparktab.sources.csv import write_csv
@@ -34,9 +34,11 @@ DEFAULT_MODEL = "passenger-survival"
 
 
 def labelled_parts(raw: DataFrame, spec: FeatureSpec = PASSENGERS, seed: int = 42,
-                   train_fraction: float = 0.8) -> DataFrame:
-    """Featurized rows with a 0/1 label, a double ``label`` column and their keyed part."""
-    rows = featurize(raw, spec, keep_label=True).filter(F.col(spec.label_col).isin(0, 1))
+                   train_fraction: float = 0.8, processed: bool = False) -> DataFrame:
+    """Featurized rows with a 0/1 label, a double ``label`` column and their keyed part;
+    ``processed`` input is already featurized (the preprocessing job's output)."""
+    rows = raw if processed else featurize(raw, spec, keep_label=True)
+    rows = rows.filter(F.col(spec.label_col).isin(0, 1))
     rows = rows.withColumn("label", F.col(spec.label_col).cast("double"))
     return keyed_split(rows, spec.id_col, train_fraction, seed)
 
@@ -158,7 +160,7 @@ def sweep(train: DataFrame, valid: DataFrame, candidates, spec: FeatureSpec = PA
 def train_sweep_job(spark: SparkSession, input_path: str, export_path: str, metrics_path: str,
                     model_name: str, runs_path: str, registry_path: str | None = None,
                     artifacts_path: str | None = None, spec: FeatureSpec = PASSENGERS,
-                    seed: int = 42) -> DataFrame:
+                    seed: int = 42, processed: bool = False) -> DataFrame:
     """The training job.
 
     Featurize the labelled input, split it by key, fit the scaler once on the training part,
@@ -166,10 +168,14 @@ def train_sweep_job(spark: SparkSession, input_path: str, export_path: str, metr
     (exact AUC of the class-1 raw score, positive-class F1). Every candidate is logged as a
     run with its model; the best (AUC, then F1, then order) overwrites ``export_path`` and
     its metrics are written to ``metrics_path`` as JSON. When ``registry_path`` is given the
-    winner is registered and promoted through the gate. Returns the sweep's leaderboard.
+    winner is registered and promoted through the gate. With ``processed`` the input is the
+    preprocessing job's training output (headed CSV) instead of raw passengers. Returns the
+    sweep's leaderboard.
     """
     artifacts_path = artifacts_path or f"{runs_path.rstrip('/')}_artifacts"
-    rows = labelled_parts(read_raw(spark, input_path, True), spec, seed)
+    source = (read_processed(spark, input_path, True, spec) if processed
+              else read_raw(spark, input_path, True))
+    rows = labelled_parts(source, spec, seed, processed=processed)
     train = spread(rows.filter(F.col("part") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
     valid = spread(rows.filter(F.col("part") == "validation")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -222,18 +228,25 @@ def train_candidate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_job(spark: SparkSession, input_path: str, model_dir: str, metrics_path: str,
                  predictions_path: str, runs_path: str | None = None,
-                 model_name: str = DEFAULT_MODEL, spec: FeatureSpec = PASSENGERS) -> DataFrame:
+                 model_name: str = DEFAULT_MODEL, spec: FeatureSpec = PASSENGERS,
+                 processed: bool = False) -> DataFrame:
     """The batch evaluation job.
 
     Score the featurized input with the model at ``model_dir`` and write the prediction
     export (id, class, probability text) as headed CSV. With labelled input the metrics
     record holds test_auc and test_f1 (over rows labelled 0/1) and n_labelled; without a
     label it holds n_predictions. The record is written as JSON and, when ``runs_path`` is
-    given, logged as an evaluation run. Returns the metrics record.
+    given, logged as an evaluation run. With ``processed`` the input is a processed dataset
+    (headed CSV, with or without the label column). Returns the metrics record.
     """
-    raw = read_raw(spark, input_path, spec.label_col is not None)
-    has_label = spec.label_col in raw.columns
-    rows = featurize(raw, spec, keep_label=has_label)
+    if processed:
+        header = spark.read.option("header", True).csv(input_path).columns
+        has_label = spec.label_col in header
+        rows = read_processed(spark, input_path, has_label, spec)
+    else:
+        raw = read_raw(spark, input_path, spec.label_col is not None)
+        has_label = spec.label_col in raw.columns
+        rows = featurize(raw, spec, keep_label=has_label)
     model = load_model(model_dir)
     scored = mdl.score(model, rows)
     cols = [spec.id_col, "prediction", mdl.class1("rawPrediction").alias("score"),

@@ -212,3 +212,17 @@ def test_candidate_learns_the_label_on_held_out_rows(spark, sf_mid, query):
     if query is training.train_forest:
         again = sorted(tuple(r) for r in query(spark, sf_mid).collect())
         assert again == sorted(tuple(r) for r in rows)
+
+
+def test_preprocess_train_evaluate_chain(spark, sf_small, tmp_path):
+    from sparktab.plans.preprocess import prepare
+
+    out = str(tmp_path)
+    prepare(spark, f"{sf_small}/passengers.parquet", f"{sf_small}/passengers_new.parquet",
+            f"{out}/train_csv", f"{out}/score_csv")
+    board = training.train_sweep_job(spark, f"{out}/train_csv", f"{out}/export",
+                                     f"{out}/metrics", "chain", f"{out}/runs", processed=True)
+    assert board.count() == 3
+    rec = training.evaluate_job(spark, f"{out}/score_csv", f"{out}/export", f"{out}/eval",
+                                f"{out}/predictions", processed=True).first()
+    assert rec["n_predictions"] == spark.read.parquet(f"{sf_small}/passengers_new.parquet").count()
