@@ -226,3 +226,13 @@ def test_preprocess_train_evaluate_chain(spark, sf_small, tmp_path):
     rec = training.evaluate_job(spark, f"{out}/score_csv", f"{out}/export", f"{out}/eval",
                                 f"{out}/predictions", processed=True).first()
     assert rec["n_predictions"] == spark.read.parquet(f"{sf_small}/passengers_new.parquet").count()
+
+
+def test_command_line_preprocess(spark, sf_small, tmp_path):
+    from sparktab.__main__ import main
+
+    main(["preprocess", "--train-in", f"{sf_small}/passengers.parquet",
+          "--test-in", f"{sf_small}/passengers_new.parquet",
+          "--train-out", str(tmp_path / "train"), "--test-out", str(tmp_path / "test")])
+    assert spark.read.option("header", True).csv(str(tmp_path / "test")).count() == \
+        spark.read.parquet(f"{sf_small}/passengers_new.parquet").count()
