@@ -18,8 +18,9 @@ ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvi
 
 
 def _is_local_file(path: str) -> bool:
-    local = path[len("file:"):] if path.startswith("file:") else path
-    return "://" not in path and os.path.isfile(local)
+    if path.startswith("file:"):
+        return os.path.isfile(path[len("file:"):])
+    return "://" not in path and os.path.isfile(path)
 
 
 def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
