@@ -123,3 +123,35 @@ def test_ingest_job_over_a_landing_folder(spark, tmp_path):
                  .collect())
     assert bad == [(3, "field_count"), (4, "bad_number")]
     assert spark.read.parquet(f"{out}/manifest").count() == 2
+
+
+def test_landing_stream_ingests_new_files_once(spark, odd_dir, tmp_path):
+    from sparktab.streaming import landing as ls
+
+    files = pq.read_table(f"{odd_dir}/raw_files.parquet").to_pylist()
+    landing_dir = tmp_path / "landing"
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+
+    def land(rows):
+        for r in rows:
+            target = landing_dir / r["path"]
+            target.parent.mkdir(parents=True, exist_ok=True)
+            target.write_bytes(r["content"])
+
+    land(files[:3])
+    ls.ingest_landing_stream_job(spark, str(landing_dir), out, ck, max_files_per_trigger=2)
+    land(files[3:])
+    ls.ingest_landing_stream_job(spark, str(landing_dir), out, ck, max_files_per_trigger=2)
+    ls.ingest_landing_stream_job(spark, str(landing_dir), out, ck)
+
+    want_ok, want_bad = brute_force([(r["path"], r["content"]) for r in files])
+    rows = ls.landed_rows(spark, out).select(
+        "path", "line_number", *[n for n, _ in landing.PASSENGER_FIELDS]).collect()
+    got_ok = _norm([(r["path"].split("/landing/", 1)[1],) + tuple(r)[1:] for r in rows])
+    assert got_ok == _norm(want_ok)
+    bad = ls.landed_quarantine(spark, out).select("path", "line_number", "reason", "line").collect()
+    assert _norm([(r["path"].split("/landing/", 1)[1],) + tuple(r)[1:] for r in bad]) == \
+        _norm(want_bad)
+    manifest = ls.landed_manifest(spark, out).collect()
+    assert len(manifest) == len(files)
+    assert max(r["copies"] for r in manifest) == 2
