@@ -209,8 +209,9 @@ def train_sweep_job(spark: SparkSession, input_path: str, export_path: str, metr
     write_metrics(logged.filter(F.col("run_id") == best["run_id"]).select(
         F.col("algorithm").alias("best_model"), "val_auc", "val_f1"), metrics_path)
     if registry_path:
+        # a version points at its run's own artifact; the export is replaced by later sweeps
         register_winner(spark, registry_path, runs_path, model_name, best["run_id"],
-                        best["val_auc"], export_path)
+                        best["val_auc"], best["model_path"])
     w = Window.partitionBy("sweep_id").orderBy(F.col("val_auc").desc_nulls_last(),
                                                F.col("val_f1").desc_nulls_last(),
                                                "candidate_order")

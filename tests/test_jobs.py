@@ -236,3 +236,11 @@ def test_command_line_preprocess(spark, sf_small, tmp_path):
           "--train-out", str(tmp_path / "train"), "--test-out", str(tmp_path / "test")])
     assert spark.read.option("header", True).csv(str(tmp_path / "test")).count() == \
         spark.read.parquet(f"{sf_small}/passengers_new.parquet").count()
+
+
+def test_registered_version_points_at_its_own_artifact(spark, sweep):
+    out, _ = sweep
+    version = read_or_empty(spark, f"{out}/registry", VERSIONS_SCHEMA).first()
+    run = read_or_empty(spark, f"{out}/runs", RUNS_SCHEMA) \
+        .filter(F.col("run_id") == version["run_id"]).first()
+    assert version["source"] == run["model_path"] != f"{out}/export"
