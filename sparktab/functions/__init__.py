@@ -1,0 +1 @@
+"""Column expressions that run inside Spark's generated code."""

@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators, schema-generic and partitioning-aware."""

@@ -1,0 +1 @@
+"""Batch jobs and the queries built on them; each query takes ``(spark, data_dir)``."""

@@ -1,0 +1 @@
+"""Tables, CSV and landed files, stream sources and sinks, run log and registry storage."""
