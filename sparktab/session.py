@@ -2,8 +2,8 @@
 
 Callers build their own ``SparkSession``; ``scale_settings`` returns the options the jobs
 are designed around: adaptive execution with skew splitting, shuffle partitions sized from
-the expected shuffle volume, scan splits of a fixed size, RocksDB for streaming state, and
-UTC as the session time zone.
+the expected shuffle volume, scan splits of a fixed size, RocksDB for streaming state,
+cleanup of intermediate checkpoints, and UTC as the session time zone.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ def scale_settings(shuffle_bytes: int, total_cores: int, partition_bytes: int =
         "spark.sql.shuffle.partitions": str(parts),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        # intermediate checkpoints are removed once no DataFrame refers to them
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
 
 
