@@ -130,10 +130,13 @@ def incumbents(versions: DataFrame, runs: DataFrame, stage: str = "Production")
 
 
 def promotion_decisions(challengers: DataFrame, incumbent: DataFrame) -> DataFrame:
-    """Promote when there is no incumbent AUC or the challenger's is strictly greater."""
+    """Promote when there is no incumbent AUC or the challenger's is strictly greater; a
+    NULL or NaN challenger AUC never promotes, and equal AUCs do not."""
     j = challengers.join(incumbent.select("model_name", F.col("val_auc").alias("incumbent_auc")),
                          "model_name", "left")
+    challenger = clean_metric("val_auc")
+    # a challenger without a usable AUC never promotes
+    promote = challenger.isNotNull() & (F.col("incumbent_auc").isNull()
+                                        | (challenger > F.col("incumbent_auc")))
     return j.select("model_name", "sweep_id", "run_id", F.col("val_auc").alias("challenger_auc"),
-                    "incumbent_auc",
-                    (F.col("incumbent_auc").isNull()
-                     | (F.col("val_auc") > F.col("incumbent_auc"))).alias("promote"))
+                    "incumbent_auc", promote.alias("promote"))

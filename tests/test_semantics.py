@@ -236,3 +236,14 @@ def test_split_dispatches_on_key(spark):
         sorted(map(tuple, keyed_split(df, "PassengerId").collect()))
     parts = split(df, (0.8, 0.2), 42).groupBy("part").count().collect()
     assert sum(r["count"] for r in parts) == 500
+
+
+def test_gate_never_promotes_a_missing_challenger_auc(spark):
+    # made-up challengers against made-up incumbents
+    ch = spark.createDataFrame([("a", 1, "r1", None), ("b", 2, "r2", float("nan")),
+                                ("c", 3, "r3", 0.8), ("d", 4, "r4", 0.8), ("e", 5, "r5", 0.7)],
+                               "model_name string, sweep_id bigint, run_id string, val_auc double")
+    inc = spark.createDataFrame([("a", None), ("b", None), ("c", 0.8), ("e", 0.6)],
+                                "model_name string, val_auc double")
+    got = {r["model_name"]: r["promote"] for r in selection.promotion_decisions(ch, inc).collect()}
+    assert got == {"a": False, "b": False, "c": False, "d": True, "e": True}
