@@ -25,15 +25,24 @@ from sparktab.spec import PASSENGERS
 
 def daily_counts_job(spark: SparkSession, requests_path: str, base: DataFrame,
                      output_path: str, checkpoint_path: str, spec=PASSENGERS,
-                     max_files_per_trigger: int | None = None) -> None:
-    """Stream the request log and keep per-day bin counts of the nine request features."""
+                     max_files_per_trigger: int | None = None,
+                     allowed_lateness: str | None = None) -> None:
+    """Stream the request log and keep per-day bin counts of the nine request features.
+
+    Days are one-day event-time windows of ``sent_at`` (aligned to UTC midnight). By default
+    every late row still counts; with ``allowed_lateness`` days older than that behind the
+    latest ``sent_at`` are finalised and leave the state, and later rows are ignored.
+    """
     use_rocksdb_state(spark)
     ranges = materialize(drift.base_ranges(drift.long_values(base, spec.features)))
-    served = valid_requests(stream_table(spark, requests_path, max_files_per_trigger)) \
-        .withColumn("day", utc_day("sent_at"))
-    binned = drift.bin_values(drift.long_values(served, spec.features, ("day",)), ranges,
+    served = valid_requests(stream_table(spark, requests_path, max_files_per_trigger))
+    if allowed_lateness:
+        served = served.withWatermark("sent_at", allowed_lateness)
+    values = served.select(F.window("sent_at", "1 day").alias("w"), *spec.features)
+    binned = drift.bin_values(drift.long_values(values, spec.features, ("w",)), ranges,
                               spec.categorical)
-    counts = drift.bin_counts(binned, ("day",), "cn")
+    counts = drift.bin_counts(binned, ("w",), "cn") \
+        .select(utc_day("w.start").alias("day"), "feature", "bin", "cn")
     query = (counts.writeStream.outputMode("update").foreachBatch(batch_writer(output_path))
                    .option("checkpointLocation", checkpoint_path)
                    .trigger(availableNow=True).start())

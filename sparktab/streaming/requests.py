@@ -54,10 +54,18 @@ def request_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_counts_job(spark: SparkSession, requests_path: str, output_path: str,
-                      checkpoint_path: str, max_files_per_trigger: int | None = None) -> None:
-    """Count requests per model and UTC hour of ``sent_at``, split into valid and rejected."""
+                      checkpoint_path: str, max_files_per_trigger: int | None = None,
+                      allowed_lateness: str | None = None) -> None:
+    """Count requests per model and UTC hour of ``sent_at``, split into valid and rejected.
+
+    By default every late row still counts, so the state keeps every hour. With
+    ``allowed_lateness`` (e.g. '2 days') hours older than that behind the latest ``sent_at``
+    are finalised and dropped from state, and rows later than that are ignored.
+    """
     use_rocksdb_state(spark)
     s = validate(stream_table(spark, requests_path, max_files_per_trigger))
+    if allowed_lateness:
+        s = s.withWatermark("sent_at", allowed_lateness)
     agg = s.groupBy("model_name", F.window("sent_at", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("requests"), F.count_if(F.col("reason").isNull()).alias("valid"))
     _run(agg.select("model_name", F.col("w.start").alias("window_start"),

@@ -68,3 +68,22 @@ def test_daily_drift_restart_equals_one_run(spark, odd_dir, tmp_path):
     shutil.copy(files[2], landing / os.path.basename(files[2]))
     ds.daily_counts_job(spark, str(landing), base, out, ck, max_files_per_trigger=1)
     assert_same(ds.daily_drift(spark, base, out), DAILY_SERVING_DRIFT_SQL, odd_dir)
+
+
+def test_bounded_state_options_keep_results_when_nothing_is_too_late(spark, odd_dir, tmp_path):
+    from oracle import assert_same
+    from sparktab.operators.features import featurize
+    from sparktab.plans.drift import DAILY_SERVING_DRIFT_SQL
+    from sparktab.spec import PASSENGERS
+    from sparktab.streaming import drift as ds
+
+    src = f"{odd_dir}/score_requests.parquet"
+    rs.hourly_counts_job(spark, src, str(tmp_path / "h"), str(tmp_path / "hck"),
+                         allowed_lateness="3650 days")
+    assert_same(rs.hourly_counts(spark, str(tmp_path / "h")), rs.REQUEST_COUNTS_HOURLY_SQL,
+                odd_dir)
+    base = featurize(spark.read.parquet(f"{odd_dir}/passengers.parquet"), PASSENGERS,
+                     keep_label=False)
+    ds.daily_counts_job(spark, src, base, str(tmp_path / "d"), str(tmp_path / "dck"),
+                        allowed_lateness="3650 days")
+    assert_same(ds.daily_drift(spark, base, str(tmp_path / "d")), DAILY_SERVING_DRIFT_SQL, odd_dir)
