@@ -28,21 +28,32 @@ def _run(agg: DataFrame, output_path: str, checkpoint_path: str) -> None:
 
 
 def dedup_job(spark: SparkSession, requests_path: str, output_path: str, checkpoint_path: str,
-              max_files_per_trigger: int | None = None) -> None:
+              max_files_per_trigger: int | None = None,
+              allowed_lateness: str | None = None) -> None:
     """Merge every delivery of a request id into one row: first and last arrival and the
-    number of deliveries; the request's own columns are shared by its deliveries."""
+    number of deliveries; the request's own columns are shared by its deliveries.
+
+    Deliveries of one request share ``sent_at``, so grouping by (request id, sent_at) is the
+    same grouping with the event time in the key: with ``allowed_lateness`` requests sent
+    longer ago than that behind the latest ``sent_at`` leave the state, and deliveries
+    arriving after that are ignored. By default every redelivery still merges.
+    """
     use_rocksdb_state(spark)
     s = stream_table(spark, requests_path, max_files_per_trigger)
-    agg = s.groupBy("request_id").agg(
+    if allowed_lateness:
+        s = s.withWatermark("sent_at", allowed_lateness)
+    agg = s.groupBy("request_id", "sent_at").agg(
         F.min("model_name").alias("model_name"), F.min("model_stage").alias("model_stage"),
-        F.min("sent_at").alias("sent_at"), F.min("received_at").alias("first_received_at"),
+        F.min("received_at").alias("first_received_at"),
         F.max("received_at").alias("last_received_at"),
         F.count(F.lit(1)).alias("deliveries"))
     _run(agg, output_path, checkpoint_path)
 
 
 def deduplicated(spark: SparkSession, output_path: str) -> DataFrame:
-    return latest_per_key(spark, output_path, ["request_id"])
+    return latest_per_key(spark, output_path, ["request_id"]).select(
+        "request_id", "model_name", "model_stage", "sent_at", "first_received_at",
+        "last_received_at", "deliveries")
 
 
 def request_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,6 +78,9 @@ def test_bounded_state_options_keep_results_when_nothing_is_too_late(spark, odd_
     from sparktab.streaming import drift as ds
 
     src = f"{odd_dir}/score_requests.parquet"
+    rs.dedup_job(spark, src, str(tmp_path / "u"), str(tmp_path / "uck"),
+                 allowed_lateness="3650 days")
+    assert_same(rs.deduplicated(spark, str(tmp_path / "u")), rs.REQUEST_DEDUP_STREAM_SQL, odd_dir)
     rs.hourly_counts_job(spark, src, str(tmp_path / "h"), str(tmp_path / "hck"),
                          allowed_lateness="3650 days")
     assert_same(rs.hourly_counts(spark, str(tmp_path / "h")), rs.REQUEST_COUNTS_HOURLY_SQL,
