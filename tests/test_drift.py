@@ -55,3 +55,30 @@ def test_range_sliced_ks_gives_the_same_rows(spark, odd_dir):
         assert_same(dp.serving_drift_ks(spark, odd_dir), dp.SERVING_DRIFT_KS_SQL, odd_dir)
     finally:
         prefix.SINGLE_TASK_ROWS = saved
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+samples = st.lists(st.integers(-3, 6).map(float), min_size=1, max_size=25)
+
+
+@settings(max_examples=6, deadline=None)
+@given(samples, samples)
+def test_ks_equals_largest_cdf_gap(spark, base_values, new_values):
+    from sparktab.operators import prefix
+
+    # made-up samples of one feature
+    base = spark.createDataFrame([(v,) for v in base_values], "x double")
+    new = spark.createDataFrame([(v,) for v in new_values], "x double")
+    points = sorted(set(base_values) | set(new_values))
+    want = max(abs(sum(b <= p for b in base_values) / len(base_values)
+                   - sum(n <= p for n in new_values) / len(new_values)) for p in points)
+    saved = prefix.SINGLE_TASK_ROWS
+    try:
+        for limit in (saved, 0):  # one window per feature, then forced range slices
+            prefix.SINGLE_TASK_ROWS = limit
+            got = drift.ks(base, new, ["x"]).first()["statistic"]
+            assert got == pytest.approx(want)
+    finally:
+        prefix.SINGLE_TASK_ROWS = saved
