@@ -7,17 +7,56 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktab.llm import contamination, language, near_duplicates, piece_encoding, quality
+from sparktab.llm import (contamination, language, main_text, near_duplicates, nearest_vectors,
+                          ngram_scores, packing, piece_encoding, quality, sharding)
 from sparktab.llm.samples import fold
 from sparktab.sources.tables import table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+RANKS = "byte_bpe_multi_50k.tiktoken"
+SHARDS = [f"shard-{i:03d}" for i in range(64)]
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "documents").select("doc_id", "text")
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    texts = main_text.extract_main_text(table(spark, data_dir, "pages").select("page_id", "url",
+                                                                             "html"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document, which stays when its text changes."""
+    return sharding.place_on_shards(table(spark, data_dir, "documents").select("doc_id", "n_chars"),
+                                    "doc_id", SHARDS)
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of every document under a model of four of five folds."""
+    held_out = fold("doc_id", 5) == 1
+    scores = ngram_scores.score_texts(
+        _texts(spark, data_dir).withColumn("training", F.coalesce(~held_out, F.lit(False))))
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
+
+
+def nearest_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best partners by inner product of every fiftieth vector."""
+    return nearest_vectors.nearest_vectors(table(spark, data_dir, "embeddings"),
+                                           F.col("vec_id") % 50 == 0)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+                     ) -> DataFrame:
+    """All documents as token ids in sequences of 2048."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    encode, end = packing.byte_pair_ids(spark, f"{folder}/{RANKS}")
+    return packing.pack_documents(_texts(spark, data_dir), encode, end)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learnt from three of four folds of ``lang``."""
     docs, held_out = table(spark, data_dir, "documents"), fold("doc_id", 4) == 2
