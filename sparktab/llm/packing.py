@@ -107,7 +107,7 @@ def byte_pair_ids(spark, ranks_file: str) -> tuple[Callable[[str], np.ndarray],
     """A function from text to byte-pair token ids with an end id, and that end id."""
     ranks = Path(ranks_file).read_bytes()
     held, end = spark.sparkContext.broadcast(ranks), len(ranks.splitlines())
-    return lambda text: np.array([*_encoding(held.value).encode_ordinary(text), end], np.uint32), end
+    return lambda text: np.append(_encoding(held.value).encode_to_numpy(text), end), end
 
 
 def pack_documents(documents: DataFrame, encode: Callable[[str], np.ndarray], filler: int,
