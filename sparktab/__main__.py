@@ -1,4 +1,4 @@
-"""Command line for the three batch stages: ``python -m sparktab <stage> ...``.
+"""Command line for the batch stages and the serving stream: ``python -m sparktab <stage> ...``.
 
 The flags follow the usual stage scripts of this pipeline (``--train-in``, ``--in``,
 ``--export``, ...), so existing stage definitions can call these instead. The session comes
@@ -9,9 +9,12 @@ from __future__ import annotations
 
 import argparse
 import os
+from dataclasses import replace
 
 from pyspark.sql import SparkSession
 
+from sparktab.spec import PASSENGERS
+
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="python -m sparktab")
@@ -33,6 +36,9 @@ def _parser() -> argparse.ArgumentParser:
     tr.add_argument("--registry", help="versions table; omit to skip registration")
     tr.add_argument("--raw", action="store_true", help="input is raw passengers, not processed")
 
+    tr.add_argument("--partitions", type=int, default=8,
+                    help="partitions for the fits; the same number repeats a result")
+
     ev = sub.add_parser("evaluate", help="score with the exported model and record metrics")
     ev.add_argument("--in", dest="in_path", required=True)
     ev.add_argument("--model-dir", required=True)
@@ -40,6 +46,17 @@ def _parser() -> argparse.ArgumentParser:
     ev.add_argument("--predictions", required=True)
     ev.add_argument("--runs", help="run log table to append the evaluation run to")
     ev.add_argument("--raw", action="store_true", help="input is raw passengers, not processed")
+    for stage in (tr, ev):
+        stage.add_argument("--label-col", default="Survived")
+
+    se = sub.add_parser("serve", help="answer all new scoring requests of a stream")
+    se.add_argument("--in", dest="in_path", required=True, help="request table, read as a stream")
+    se.add_argument("--registry", required=True)
+    se.add_argument("--model-name", required=True)
+    se.add_argument("--model-stage", default="Production")
+    se.add_argument("--out", required=True)
+    se.add_argument("--quarantine", required=True)
+    se.add_argument("--checkpoint", required=True)
     return p
 
 
@@ -48,6 +65,9 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"sparktab-{args.stage}") \
         .config("spark.sql.session.timeZone", "UTC").getOrCreate()
     from sparktab.plans import preprocess, training
+    from sparktab.streaming import serve
+
+    spec = replace(PASSENGERS, label_col=getattr(args, "label_col", PASSENGERS.label_col))
 
     if args.stage == "preprocess":
         preprocess.prepare(spark, args.train_in, args.test_in, args.train_out, args.test_out,
@@ -56,11 +76,16 @@ def main(argv: list[str] | None = None) -> None:
         runs = args.runs or os.path.join(os.path.dirname(args.export.rstrip("/")), "runs")
         board = training.train_sweep_job(spark, args.in_path, args.export, args.metrics,
                                          args.model_name, runs, registry_path=args.registry,
-                                         processed=not args.raw)
+                                         spec=spec, processed=not args.raw,
+                                         partitions=args.partitions)
         board.show(truncate=False)
+    elif args.stage == "serve":
+        serve.serve_job(spark, args.in_path, args.registry, args.model_name, args.model_stage,
+                        args.out, args.quarantine, args.checkpoint)
     else:
         record = training.evaluate_job(spark, args.in_path, args.model_dir, args.out,
-                                       args.predictions, args.runs, processed=not args.raw)
+                                       args.predictions, args.runs, spec=spec,
+                                       processed=not args.raw)
         record.show(truncate=False)
 
 

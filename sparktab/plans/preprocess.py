@@ -7,6 +7,8 @@ reports add one partial+final aggregate each.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,28 +17,21 @@ from sparktab.operators.features import featurize
 from sparktab.operators.features import imputation_report as fill_report
 from sparktab.operators.sampling import keyed_split as keyed
 from sparktab.operators.sampling import random_split as seeded_split
-from sparktab.sources.csv import write_csv
+from sparktab.sources.csv import read_csv, write_csv
 from sparktab.sources.tables import table
 from sparktab.sources.workspace import run_folder
-from sparktab.spec import PASSENGERS, FeatureSpec, raw_schema
+from sparktab.spec import PASSENGERS, FeatureSpec, raw_types
 
 FEATURE_TYPES = {"Pclass": "int", "Sex": "int", "Age": "double", "SibSp": "int",
                  "Parch": "int", "Fare": "double", "Embarked": "int", "FamilySize": "int",
                  "IsAlone": "int"}
 
 
-def processed_schema(spec: FeatureSpec = PASSENGERS, with_label: bool = True) -> str:
-    cols = [f"{spec.id_col} bigint"] + [f"{c} {FEATURE_TYPES[c]}" for c in spec.features]
-    if with_label and spec.label_col:
-        cols.append(f"{spec.label_col} int")
-    return ", ".join(cols)
-
-
-def read_raw(spark: SparkSession, path: str, with_label: bool) -> DataFrame:
-    """Raw passenger rows from CSV (declared schema, no inference) or Parquet."""
+def read_raw(spark: SparkSession, path: str, spec: FeatureSpec = PASSENGERS) -> DataFrame:
+    """Raw passenger rows from headed CSV or Parquet, with the label if the data has it."""
     if path.rstrip("/").endswith(".parquet"):
         return spark.read.parquet(path)
-    return spark.read.option("header", True).schema(raw_schema(with_label)).csv(path)
+    return read_csv(spark, path, raw_types(spec.label_col))
 
 
 def prepare(spark: SparkSession, train_in: str, score_in: str, train_out: str, score_out: str,
@@ -44,18 +39,17 @@ def prepare(spark: SparkSession, train_in: str, score_in: str, train_out: str, s
     """The preprocessing job: featurize the training and scoring inputs with one recipe and
     overwrite two headed CSV folders, the training one with its label, the scoring one
     without (scoring data never carries a label)."""
-    from dataclasses import replace
-
     spec = replace(spec, label_col=label_col)
-    train = featurize(read_raw(spark, train_in, True), spec, keep_label=True)
-    score = featurize(read_raw(spark, score_in, False), spec, keep_label=False)
+    train = featurize(read_raw(spark, train_in, spec), spec, keep_label=True)
+    score = featurize(read_raw(spark, score_in, spec), spec, keep_label=False)
     write_csv(train, train_out)
     write_csv(score, score_out)
 
 
-def read_processed(spark: SparkSession, path: str, with_label: bool,
-                   spec: FeatureSpec = PASSENGERS) -> DataFrame:
-    return spark.read.option("header", True).schema(processed_schema(spec, with_label)).csv(path)
+def read_processed(spark: SparkSession, path: str, spec: FeatureSpec = PASSENGERS) -> DataFrame:
+    """A dataset written by ``prepare``, with the label if it has one."""
+    types = {spec.id_col: "bigint", **{c: FEATURE_TYPES[c] for c in spec.features}}
+    return read_csv(spark, path, types | ({spec.label_col: "int"} if spec.label_col else {}))
 
 
 def featurize_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +64,8 @@ def preprocess_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark, f"{data_dir.rstrip('/')}/passengers.parquet",
             f"{data_dir.rstrip('/')}/passengers_new.parquet", f"{out}/train_csv",
             f"{out}/score_csv")
-    train = read_processed(spark, f"{out}/train_csv", True)
-    score = read_processed(spark, f"{out}/score_csv", False) \
+    train = read_processed(spark, f"{out}/train_csv")
+    score = read_processed(spark, f"{out}/score_csv") \
         .withColumn("Survived", F.lit(None).cast("int"))
     return (train.withColumn("dataset", F.lit("train"))
                  .unionByName(score.withColumn("dataset", F.lit("score")))

@@ -36,8 +36,8 @@ def best_candidate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def algorithm_win_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each algorithm wins the sweeps where it has a measured candidate."""
-    cands = sel.candidates(table(spark, data_dir, "runs")).filter(F.col("algorithm").isNotNull())
-    entered = cands.groupBy("algorithm").agg(
+    cands = sel.candidates(table(spark, data_dir, "runs"))
+    entered = cands.filter(F.col("algorithm").isNotNull()).groupBy("algorithm").agg(
         F.count_distinct(F.when(F.col("val_auc").isNotNull(), F.col("sweep_id"))).alias("entered"))
     won = sel.sweep_winners(cands).groupBy("algorithm").agg(F.count(F.lit(1)).alias("won"))
     out = entered.join(won, "algorithm", "left").fillna(0, ["won"])

@@ -7,13 +7,15 @@ a large share of all rows does not serialise the job.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktab.functions.encoding import clean_metric, probability_text
 from sparktab.operators import metrics
 from sparktab.sources.csv import write_csv
-from sparktab.sources.runlog import RUNS_SCHEMA, append_rows, upsert_by_key, write_keyed
+from sparktab.sources.runlog import RUN_KEY, RUNS_SCHEMA, append_rows, read_log, upsert
 from sparktab.sources.tables import table
 from sparktab.sources.workspace import run_folder
 
@@ -80,14 +82,18 @@ def evaluation_summary(preds: DataFrame) -> DataFrame:
 
 
 def evaluation_records_job(spark: SparkSession, predictions_path: str, metrics_path: str,
-                           runs_path: str, model_name: str = "passenger-survival") -> DataFrame:
+                           runs_path: str, measured_runs: str | None = None) -> DataFrame:
     """Measure every run of a prediction log, write the records as JSON and log each as an
-    evaluation run. Returns the records."""
+    evaluation run of its own, under the model of the run it measured. ``measured_runs`` is the log
+    that names these models (default: ``runs_path``). Returns the records."""
     summary = evaluation_summary(spark.read.parquet(predictions_path))
     summary.write.mode("overwrite").json(metrics_path)
     written = spark.read.schema(SUMMARY_SCHEMA).json(metrics_path)
-    records = written.select(
-        "run_id", F.lit(model_name).alias("model_name"),
+    models = read_log(spark, measured_runs or runs_path, RUNS_SCHEMA, RUN_KEY) \
+        .select("run_id", "model_name")
+    own_id = F.md5(F.concat_ws(":", F.lit(uuid.uuid4().hex), "run_id"))
+    records = written.join(models, "run_id", "left").select(
+        own_id.alias("run_id"), "model_name",
         F.lit("EVALUATE_ON_TEST_DATA").alias("run_name"), F.lit("FINISHED").alias("status"),
         F.current_timestamp().alias("start_time"), F.current_timestamp().alias("end_time"),
         "test_auc", "test_f1", "n_predictions")
@@ -100,7 +106,7 @@ def run_evaluation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     out = run_folder(spark, "evaluation-records")
     return evaluation_records_job(
         spark, f"{data_dir.rstrip('/')}/val_predictions.parquet",
-        f"{out}/metrics", f"{out}/runs")
+        f"{out}/metrics", f"{out}/runs", f"{data_dir.rstrip('/')}/runs.parquet")
 
 
 def export_predictions(scored: DataFrame, id_col: str | None = "PassengerId") -> DataFrame:
@@ -182,16 +188,15 @@ def upsert_evaluations_job(spark: SparkSession, runs_path: str, predictions_path
     """Re-measure every run of a prediction log and upsert the results into the run log
     at ``runs_path`` by run id. Rerunning leaves one row per run id."""
     updates = evaluation_summary(spark.read.parquet(predictions_path))
-    return upsert_by_key(spark, runs_path, updates, "run_id", RUNS_SCHEMA, merge_evaluations)
+    return upsert(spark, runs_path, updates, "run_id", RUNS_SCHEMA, RUN_KEY, merge_evaluations)
 
 
 def upsert_evaluation_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run log after merging re-measured evaluation metrics into a stored copy of it."""
     path = f"{run_folder(spark, 'run-log')}/runs"
-    write_keyed(table(spark, data_dir, "runs").dropDuplicates(["run_id"]), path, "run_id",
-                RUNS_SCHEMA)
+    append_rows(table(spark, data_dir, "runs"), path, RUNS_SCHEMA)
     upsert_evaluations_job(spark, path, f"{data_dir.rstrip('/')}/val_predictions.parquet")
-    return spark.read.parquet(path).select(*MERGED_COLUMNS)
+    return read_log(spark, path, RUNS_SCHEMA, RUN_KEY).select(*MERGED_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what the

@@ -25,12 +25,13 @@ from sparktab.plans.preprocess import read_processed, read_raw
 from sparktab.plans.run_metrics import EXPORT_SCHEMA, export_predictions
 from sparktab.sources.artifacts import load_model, save_model, write_metrics
 from sparktab.sources.csv import write_csv
-from sparktab.sources.runlog import (RUNS_SCHEMA, VERSIONS_SCHEMA, append_rows, conform,
-                                     read_or_empty, upsert_by_key)
+from sparktab.sources.runlog import (RUN_KEY, RUNS_SCHEMA, VERSION_KEY, VERSIONS_SCHEMA,
+                                     append_rows, conform, read_log, upsert)
 from sparktab.sources.workspace import run_folder
 from sparktab.spec import PASSENGERS, FeatureSpec
 
 DEFAULT_MODEL = "passenger-survival"
+PARTITIONS = 8
 
 
 def labelled_parts(raw: DataFrame, spec: FeatureSpec = PASSENGERS, seed: int = 42,
@@ -43,13 +44,11 @@ def labelled_parts(raw: DataFrame, spec: FeatureSpec = PASSENGERS, seed: int = 4
     return keyed_split(rows, spec.id_col, train_fraction, seed)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a small input at least one partition per core of the cluster, so MLlib's
-    per-partition statistics use every core; large inputs keep their partitioning."""
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
-        return df.repartition(parallelism)
-    return df
+def laid_out(df: DataFrame, spec: FeatureSpec = PASSENGERS, partitions: int = PARTITIONS
+             ) -> DataFrame:
+    """The rows in ``partitions`` partitions by id, sorted. Tree fits sample rows partition by
+    partition, so the same data and number give the same trees on any cluster."""
+    return df.repartition(partitions, spec.id_col).sortWithinPartitions(spec.id_col, *df.columns)
 
 
 def validation_scores(model: PipelineModel, valid: DataFrame, spec: FeatureSpec = PASSENGERS
@@ -72,7 +71,7 @@ def fit_single(spark: SparkSession, data_dir: str, estimator, spec: FeatureSpec
     """Fit one candidate on the training part and score the validation part; when
     ``model_dir`` is given, the model is saved there and the reloaded copy does the scoring."""
     rows = labelled_parts(spark.read.parquet(f"{data_dir.rstrip('/')}/passengers.parquet"), spec)
-    train = spread(rows.filter(F.col("part") == "train"))
+    train = laid_out(rows.filter(F.col("part") == "train"), spec)
     model = mdl.fit(train, spec.features, estimator)
     if model_dir:
         save_model(model, model_dir)
@@ -101,26 +100,28 @@ def _now() -> dt.datetime:
 
 
 def register_winner(spark: SparkSession, registry_path: str, runs_path: str, model_name: str,
-                    run_id: str, auc: float, source: str) -> DataFrame:
+                    run_id: str, auc: float | None, source: str) -> DataFrame:
     """Register the sweep winner as a new version in Staging, then promote it to Production
-    (archiving the current Production versions) when there is no incumbent AUC or its AUC is
-    strictly greater. Returns the model's versions after the change."""
-    runs = read_or_empty(spark, runs_path, RUNS_SCHEMA).dropDuplicates(["run_id"])
+    (archiving the current Production versions) when it has an AUC and there is no incumbent AUC
+    or a strictly smaller one. Returns the model's versions after the change."""
+    runs = read_log(spark, runs_path, RUNS_SCHEMA, RUN_KEY)
+
+    given = F.lit(auc).cast("double")
+    challenger = F.when(~F.isnan(given), given)
 
     def merge(current: DataFrame, _updates: DataFrame) -> DataFrame:
-        mine = current.filter(F.col("model_name") == model_name)
-        others = current.filter(F.col("model_name") != model_name)
-        prod = mine.filter(F.lower("current_stage") == "production")
+        prod = current.filter(F.lower("current_stage") == "production")
         newest = prod.groupBy().agg(F.max(F.struct("created_at", "version", "run_id")).alias("n"))
         inc = newest.join(runs.select("run_id", "val_auc"),
                           F.col("n.run_id") == F.col("run_id"), "left") \
             .select(F.when(~F.isnan("val_auc"), F.col("val_auc")).alias("inc"))
-        nxt = mine.groupBy().agg(F.coalesce(F.max("version"), F.lit(0)).alias("v"))
+        nxt = current.groupBy().agg(F.coalesce(F.max("version"), F.lit(0)).alias("v"))
         gate = nxt.crossJoin(inc.groupBy().agg(F.max("inc").alias("inc"))).select(
             (F.col("v") + 1).cast("int").alias("new_version"),
-            (F.col("inc").isNull() | (F.lit(auc) > F.col("inc"))).alias("promote"))
-        old = mine.crossJoin(gate).select(
-            *[c for c in mine.columns if c != "current_stage"],
+            F.coalesce(challenger.isNotNull() & (F.col("inc").isNull() | (challenger > F.col("inc"))),
+                       F.lit(False)).alias("promote"))
+        old = current.crossJoin(gate).select(
+            *[c for c in current.columns if c != "current_stage"],
             F.when(F.col("promote") & (F.lower("current_stage") == "production"),
                    F.lit("Archived")).otherwise(F.col("current_stage")).alias("current_stage"))
         new = gate.select(F.lit(model_name).alias("model_name"),
@@ -128,12 +129,10 @@ def register_winner(spark: SparkSession, registry_path: str, runs_path: str, mod
                           F.when(F.col("promote"), F.lit("Production"))
                            .otherwise(F.lit("Staging")).alias("current_stage"),
                           F.lit(_now()).alias("created_at"), F.lit(source).alias("source"))
-        return conform(others, VERSIONS_SCHEMA).unionByName(conform(old, VERSIONS_SCHEMA)) \
-            .unionByName(conform(new, VERSIONS_SCHEMA))
+        return conform(old, VERSIONS_SCHEMA).unionByName(conform(new, VERSIONS_SCHEMA))
 
     touch = spark.range(1).select(F.lit(model_name).alias("model_name"))
-    return upsert_by_key(spark, registry_path, touch, "model_name", VERSIONS_SCHEMA, merge) \
-        .filter(F.col("model_name") == model_name)
+    return upsert(spark, registry_path, touch, "model_name", VERSIONS_SCHEMA, VERSION_KEY, merge)
 
 
 def sweep(train: DataFrame, valid: DataFrame, candidates, spec: FeatureSpec = PASSENGERS,
@@ -160,7 +159,8 @@ def sweep(train: DataFrame, valid: DataFrame, candidates, spec: FeatureSpec = PA
 def train_sweep_job(spark: SparkSession, input_path: str, export_path: str, metrics_path: str,
                     model_name: str, runs_path: str, registry_path: str | None = None,
                     artifacts_path: str | None = None, spec: FeatureSpec = PASSENGERS,
-                    seed: int = 42, processed: bool = False) -> DataFrame:
+                    seed: int = 42, processed: bool = False,
+                    partitions: int = PARTITIONS) -> DataFrame:
     """The training job.
 
     Featurize the labelled input, split it by key, fit the scaler once on the training part,
@@ -169,19 +169,20 @@ def train_sweep_job(spark: SparkSession, input_path: str, export_path: str, metr
     run with its model; the best (AUC, then F1, then order) overwrites ``export_path`` and
     its metrics are written to ``metrics_path`` as JSON. When ``registry_path`` is given the
     winner is registered and promoted through the gate. With ``processed`` the input is the
-    preprocessing job's training output (headed CSV) instead of raw passengers. Returns the
-    sweep's leaderboard.
+    preprocessing job's training output (headed CSV) instead of raw passengers. ``partitions``
+    splits the rows for the fits: raise it with the data, but keep it to repeat a result. Returns
+    the sweep's leaderboard.
     """
     artifacts_path = artifacts_path or f"{runs_path.rstrip('/')}_artifacts"
-    source = (read_processed(spark, input_path, True, spec) if processed
-              else read_raw(spark, input_path, True))
+    source = (read_processed if processed else read_raw)(spark, input_path, spec)
     rows = labelled_parts(source, spec, seed, processed=processed)
-    train = spread(rows.filter(F.col("part") == "train")).persist(StorageLevel.MEMORY_AND_DISK)
-    valid = spread(rows.filter(F.col("part") == "validation")).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = (laid_out(rows.filter(F.col("part") == part), spec, partitions)
+             for part in ("train", "validation"))
+    train, valid = (part.persist(StorageLevel.MEMORY_AND_DISK) for part in parts)
     try:
         asm = mdl.assembler(spec.features)
         scaler = mdl.fit_scaler(asm.transform(train))
-        previous = read_or_empty(spark, runs_path, RUNS_SCHEMA)
+        previous = read_log(spark, runs_path, RUNS_SCHEMA, RUN_KEY)
         sweep_id = (previous.agg(F.max("sweep_id")).first()[0] or 0) + 1
 
         results = sweep(train, valid, mdl.candidates(seed), spec, scaler)
@@ -205,7 +206,7 @@ def train_sweep_job(spark: SparkSession, input_path: str, export_path: str, metr
         "test_auc double, test_f1 double, n_predictions bigint, ", ""))
     append_rows(records, runs_path, RUNS_SCHEMA)
     save_model(best["_model"], export_path)
-    logged = read_or_empty(spark, runs_path, RUNS_SCHEMA).filter(F.col("sweep_id") == sweep_id)
+    logged = read_log(spark, runs_path, RUNS_SCHEMA, RUN_KEY).filter(F.col("sweep_id") == sweep_id)
     write_metrics(logged.filter(F.col("run_id") == best["run_id"]).select(
         F.col("algorithm").alias("best_model"), "val_auc", "val_f1"), metrics_path)
     if registry_path:
@@ -240,14 +241,10 @@ def evaluate_job(spark: SparkSession, input_path: str, model_dir: str, metrics_p
     given, logged as an evaluation run. With ``processed`` the input is a processed dataset
     (headed CSV, with or without the label column). Returns the metrics record.
     """
-    if processed:
-        header = spark.read.option("header", True).csv(input_path).columns
-        has_label = spec.label_col in header
-        rows = read_processed(spark, input_path, has_label, spec)
-    else:
-        raw = read_raw(spark, input_path, spec.label_col is not None)
-        has_label = spec.label_col in raw.columns
-        rows = featurize(raw, spec, keep_label=has_label)
+    rows = (read_processed if processed else read_raw)(spark, input_path, spec)
+    has_label = spec.label_col in rows.columns
+    if not processed:
+        rows = featurize(rows, spec, keep_label=has_label)
     model = load_model(model_dir)
     scored = mdl.score(model, rows)
     cols = [spec.id_col, "prediction", mdl.class1("rawPrediction").alias("score"),

@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read a CSV file or folder with a header; a declared schema avoids an inference pass."""
-    reader = spark.read.option("header", True)
-    if schema:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).csv(path)
+def read_csv(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
+    """The columns of a headed CSV file or folder that ``types`` names, in its order.
+
+    Columns are found by the header, whatever their order in the file; absent ones are left out
+    and values that do not fit their type become NULL.
+    """
+    text = spark.read.option("header", True).csv(path)
+    return text.select(*[F.col(f"`{c}`").try_cast(t).alias(c) for c, t in types.items()
+                         if c in text.columns])
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

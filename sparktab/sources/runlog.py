@@ -1,17 +1,17 @@
 """The run log and registry tables of training and evaluation jobs, stored as Parquet.
 
-Runs are appended; merges rewrite only the hash buckets of the keys they touch, after the
-merged rows are checkpointed to the shared folder, so a rerun after a stop converges to the
-same table instead of adding copies.
+Both are append-only. A change to a row is appended as a newer revision of its key, and readers
+take the newest revision of each key, so nothing that was written is ever replaced: a job that
+stops half-way loses no row, and a rerun converges to the same table.
 """
 
 from __future__ import annotations
 
+import time
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
-
-from sparktab.sources.workspace import checkpoint_root
 
 RUNS_SCHEMA = (
     "run_id string, model_name string, run_name string, algorithm string, sweep_id bigint, "
@@ -25,7 +25,7 @@ VERSIONS_SCHEMA = (
     "created_at timestamp, source string"
 )
 
-KEY_BUCKETS = 64
+RUN_KEY, VERSION_KEY = ("run_id",), ("model_name", "version")
 
 
 def conform(df: DataFrame, schema: str) -> DataFrame:
@@ -39,46 +39,41 @@ def conform(df: DataFrame, schema: str) -> DataFrame:
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The table at ``path``, or an empty one of ``schema`` when nothing was written yet."""
+    """The rows at ``path``, or none when the path does not exist yet; any other trouble with
+    the path is an error."""
     try:
-        return conform(spark.read.parquet(path), schema)
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
-def append_rows(df: DataFrame, path: str, schema: str) -> None:
-    """Append records to the table at ``path`` in the table's column order."""
-    conform(df, schema).write.mode("append").parquet(path)
-
-
-def _bucket(key: str):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(KEY_BUCKETS)).alias("key_bucket")
+def read_log(spark: SparkSession, path: str, schema: str, key: tuple[str, ...]) -> DataFrame:
+    """The newest revision of every key at ``path``; rows written without one are the oldest."""
+    rows = read_or_empty(spark, path, f"{schema}, revision bigint")
+    newest = F.max_by(F.struct(*[c for c in rows.columns if c != "revision"]),
+                      F.coalesce("revision", F.lit(0)))
+    return rows.groupBy(*[F.col(k).alias(f"_{k}") for k in key]).agg(newest.alias("row")) \
+        .select("row.*")
 
 
-def write_keyed(df: DataFrame, path: str, key: str, schema: str) -> None:
-    """Overwrite the keyed table at ``path`` with ``df`` (one row per key), laid out in the
-    hash buckets that ``upsert_by_key`` rewrites."""
-    (conform(df, schema).withColumn("key_bucket", _bucket(key))
-        .write.mode("overwrite").partitionBy("key_bucket").parquet(path))
+def append_rows(df: DataFrame, path: str, schema: str, revision: int | None = None) -> None:
+    """Append records to the table at ``path``, by default as the newest revision."""
+    conform(df, schema).withColumn("revision", F.lit(revision or time.time_ns()).cast("bigint")) \
+        .write.mode("append").parquet(path)
 
 
-def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, key: str,
-                  schema: str, merge) -> DataFrame:
-    """Merge ``updates`` into the keyed table at ``path``; return the merged rows written.
+def upsert(spark: SparkSession, path: str, updates: DataFrame, touched: str, schema: str,
+           key: tuple[str, ...], merge) -> DataFrame:
+    """Merge ``updates`` into the table at ``path``; return the rows written.
 
-    ``merge(current, updates)`` returns the new content of the touched keys. The table is
-    partitioned by a hash bucket of the key and only touched buckets are rewritten
-    (dynamic partition overwrite). The merge is checkpointed first, which cuts the read of
-    ``path`` out of the lineage before that path is overwritten.
+    ``merge(current, updates)`` returns the new rows for those whose ``touched`` column occurs in
+    ``updates``; all other rows stay as they are.
     """
-    checkpoint_root(spark)
-    bucket = _bucket(key)
-    current = read_or_empty(spark, path, schema)
-    touched = updates.select(bucket).distinct()
-    current_b = current.withColumn("key_bucket", bucket)
-    in_touched = current_b.join(touched, "key_bucket", "left_semi").drop("key_bucket")
-    merged = conform(merge(in_touched, updates), schema)
-    merged = merged.withColumn("key_bucket", bucket).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("key_bucket").parquet(path))
-    return merged.drop("key_bucket")
+    current = read_log(spark, path, schema, key).join(
+        updates.select(touched).distinct(), touched, "left_semi")
+    revision = time.time_ns()
+    append_rows(merge(current, updates), path, schema, revision)
+    return read_or_empty(spark, path, f"{schema}, revision bigint") \
+        .where(F.col("revision") == revision).drop("revision")

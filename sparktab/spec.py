@@ -59,7 +59,8 @@ RAW_PASSENGER_COLUMNS = (
 )
 
 
-def raw_schema(with_label: bool = True) -> str:
-    """DDL schema of raw passenger files, so reads never need an inference pass."""
-    cols = [(n, t) for n, t in RAW_PASSENGER_COLUMNS if with_label or n != "Survived"]
-    return ", ".join(f"{n} {t}" for n, t in cols)
+def raw_types(label_col: str | None = "Survived") -> dict[str, str]:
+    """Types of the columns of raw passenger files, whose label may have another name."""
+    types = dict(RAW_PASSENGER_COLUMNS)
+    label_type = types.pop("Survived")
+    return {**types, label_col: label_type} if label_col else types

@@ -17,7 +17,7 @@ from sparktab.operators.requests import validate
 from sparktab.operators.selection import newest_in_stage
 from sparktab.plans.training import DEFAULT_MODEL, train_sweep_job
 from sparktab.sources.artifacts import load_model
-from sparktab.sources.runlog import VERSIONS_SCHEMA, read_or_empty
+from sparktab.sources.runlog import VERSION_KEY, VERSIONS_SCHEMA, read_log
 from sparktab.sources.streams import run_to_end, stream_table
 from sparktab.sources.workspace import run_folder
 
@@ -26,7 +26,7 @@ ANSWER_SCHEMA = "request_id bigint, received_at timestamp, prediction int, predi
 
 def resolve_model(spark: SparkSession, registry_path: str, model_name: str, stage: str) -> str:
     """Artifact path of the newest version of ``model_name`` in ``stage`` (case ignored)."""
-    versions = read_or_empty(spark, registry_path, VERSIONS_SCHEMA)
+    versions = read_log(spark, registry_path, VERSIONS_SCHEMA, VERSION_KEY)
     row = newest_in_stage(versions.filter(F.col("model_name") == model_name), stage).first()
     if row is None:
         raise LookupError(f"no version of {model_name!r} in stage {stage!r}")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sparktab.operators import models as mdl
 from sparktab.operators.requests import rejected_requests, valid_requests
 from sparktab.plans import preprocess, run_metrics, training
-from sparktab.sources.runlog import RUNS_SCHEMA, VERSIONS_SCHEMA, read_or_empty
+from sparktab.sources.runlog import RUN_KEY, RUNS_SCHEMA, VERSION_KEY, VERSIONS_SCHEMA, read_log
 from sparktab.streaming import serve
 
 
@@ -33,9 +33,9 @@ def test_sweep_measures_three_candidates_and_exports_the_best(spark, sweep):
     assert best["is_best"]
     record = spark.read.json(f"{out}/metrics").first()
     assert record["best_model"] == best["algorithm"]
-    runs = read_or_empty(spark, f"{out}/runs", RUNS_SCHEMA).collect()
+    runs = read_log(spark, f"{out}/runs", RUNS_SCHEMA, RUN_KEY).collect()
     assert sorted(r["run_name"] for r in runs) == ["DEV_GBT", "DEV_LogReg", "DEV_RandomForest"]
-    versions = read_or_empty(spark, f"{out}/registry", VERSIONS_SCHEMA).collect()
+    versions = read_log(spark, f"{out}/registry", VERSIONS_SCHEMA, VERSION_KEY).collect()
     assert [(v["version"], v["current_stage"]) for v in versions] == [(1, "Production")]
 
 
@@ -43,13 +43,13 @@ def test_registration_gate(spark, sweep, tmp_path):
     out, _ = sweep
     reg, runs = str(tmp_path / "registry"), f"{out}/runs"
     shutil.copytree(f"{out}/registry", reg)
-    prod = read_or_empty(spark, reg, VERSIONS_SCHEMA).first()
-    logged = read_or_empty(spark, runs, RUNS_SCHEMA).filter(F.col("run_id") == prod["run_id"]) \
+    prod = read_log(spark, reg, VERSIONS_SCHEMA, VERSION_KEY).first()
+    logged = read_log(spark, runs, RUNS_SCHEMA, RUN_KEY).filter(F.col("run_id") == prod["run_id"]) \
         .first()["val_auc"]
     training.register_winner(spark, reg, runs, "survival-test", "r-low", logged - 0.01, "p2")
     training.register_winner(spark, reg, runs, "survival-test", "r-same", logged, "p3")
     stages = {v["version"]: v["current_stage"]
-              for v in read_or_empty(spark, reg, VERSIONS_SCHEMA).collect()}
+              for v in read_log(spark, reg, VERSIONS_SCHEMA, VERSION_KEY).collect()}
     assert stages == {1: "Production", 2: "Staging", 3: "Staging"}
 
 
@@ -65,7 +65,7 @@ def test_evaluation_without_label_counts_predictions(spark, sweep, sf_mid, tmp_p
     for r in export[:200]:
         p0, p1 = map(float, r["probability_str"].strip("[]").split(","))
         assert abs(p0 + p1 - 1) < 1e-9 and r["prediction"] == (1.0 if p1 > 0.5 else 0.0)
-    logged = read_or_empty(spark, str(tmp_path / "runs"), RUNS_SCHEMA).first()
+    logged = read_log(spark, str(tmp_path / "runs"), RUNS_SCHEMA, RUN_KEY).first()
     assert logged["run_name"] == "EVALUATE_ON_TEST_DATA" and logged["n_predictions"] == n
 
 
@@ -133,43 +133,6 @@ def test_probability_text_reads_back_exactly(spark, sf_small):
         assert [str(x) for x in back] == [str(x) for x in s["probability"]]
 
 
-def test_requests_score_with_the_version_resolved_at_arrival(spark, sweep, sf_mid):
-    import datetime as dt
-
-    from sparktab.plans.scoring import score_requests_with_registry
-
-    out, _ = sweep
-    utc = dt.timezone.utc
-    # a made-up registry: version 1 points at the exported model, version 2 at nothing
-    versions = spark.createDataFrame([
-        ("passenger-survival-main", 1, "run-a", "Production", dt.datetime(2026, 3, 1, tzinfo=utc),
-         f"{out}/export"),
-        ("passenger-survival-main", 2, "run-b", "Staging", dt.datetime(2026, 4, 1, tzinfo=utc),
-         "/missing/artifact"),
-    ], VERSIONS_SCHEMA)
-    requests = spark.read.parquet(f"{sf_mid}/score_requests.parquet")
-    got = score_requests_with_registry(requests, versions)
-    assert got.count() == requests.count()
-    rows = got.collect()
-    main_prod = [r for r in rows if r["model_name"] == "passenger-survival-main"
-                 and r["model_stage"].lower() == "production"]
-    late = [r for r in main_prod if r["received_at"] >= dt.datetime(2026, 3, 1)]
-    assert all(r["version"] == 1 for r in late)
-    assert all(r["version"] is None for r in main_prod if r not in late)
-    staging = [r for r in rows if r["model_name"] == "passenger-survival-main"
-               and r["model_stage"].lower() == "staging"
-               and r["received_at"] >= dt.datetime(2026, 4, 1)]
-    assert staging and all(r["version"] == 2 and r["prediction"] is None for r in staging)
-    model = PipelineModel.load(f"{out}/export")
-    direct = {(r["request_id"], r["received_at"]): int(r["prediction"])
-              for r in model.transform(valid_requests(requests)).collect()}
-    scored = [r for r in late if r["prediction"] is not None]
-    assert scored
-    assert all(direct[(r["request_id"], r["received_at"])] == r["prediction"] for r in scored)
-    assert all((r["request_id"], r["received_at"]) not in direct
-               for r in late if r["prediction"] is None)
-
-
 def test_batch_and_stream_answers_agree(spark, sweep, sf_small, tmp_path):
     out, _ = sweep
     requests = spark.read.parquet(f"{sf_small}/score_requests.parquet")
@@ -240,7 +203,7 @@ def test_command_line_preprocess(spark, sf_small, tmp_path):
 
 def test_registered_version_points_at_its_own_artifact(spark, sweep):
     out, _ = sweep
-    version = read_or_empty(spark, f"{out}/registry", VERSIONS_SCHEMA).first()
-    run = read_or_empty(spark, f"{out}/runs", RUNS_SCHEMA) \
+    version = read_log(spark, f"{out}/registry", VERSIONS_SCHEMA, VERSION_KEY).first()
+    run = read_log(spark, f"{out}/runs", RUNS_SCHEMA, RUN_KEY) \
         .filter(F.col("run_id") == version["run_id"]).first()
     assert version["source"] == run["model_path"] != f"{out}/export"

@@ -21,16 +21,15 @@ def test_matches_reference_sql_on_odd_rows(spark, odd_dir, query, sql):
 
 
 def test_upsert_twice_gives_the_same_table(spark, odd_dir, tmp_path):
-    from sparktab.sources.runlog import RUNS_SCHEMA, read_or_empty, write_keyed
+    from sparktab.sources.runlog import RUN_KEY, RUNS_SCHEMA, append_rows, read_log
 
     path = str(tmp_path / "runs")
-    write_keyed(spark.read.parquet(f"{odd_dir}/runs.parquet").dropDuplicates(["run_id"]),
-                path, "run_id", RUNS_SCHEMA)
+    append_rows(spark.read.parquet(f"{odd_dir}/runs.parquet"), path, RUNS_SCHEMA)
     preds = f"{odd_dir}/val_predictions.parquet"
     rm.upsert_evaluations_job(spark, path, preds)
-    once = sorted(map(repr, read_or_empty(spark, path, RUNS_SCHEMA).collect()))
+    once = sorted(map(repr, read_log(spark, path, RUNS_SCHEMA, RUN_KEY).collect()))
     rm.upsert_evaluations_job(spark, path, preds)
-    twice = read_or_empty(spark, path, RUNS_SCHEMA)
+    twice = read_log(spark, path, RUNS_SCHEMA, RUN_KEY)
     assert sorted(map(repr, twice.collect())) == once
     assert twice.count() == twice.select("run_id").distinct().count()
 

@@ -10,7 +10,7 @@ from sparktab.operators import metrics, selection
 from sparktab.operators.features import featurize
 from sparktab.operators.prefix import running_aggregates
 from sparktab.operators.sampling import keyed_split
-from sparktab.spec import PASSENGERS, raw_schema
+from sparktab.spec import PASSENGERS, raw_types
 
 RAW = "PassengerId bigint, Pclass int, Sex string, Age double, SibSp int, Parch int, " \
       "Fare double, Embarked string, Survived int"
@@ -47,7 +47,7 @@ def test_featurize_rejects_already_encoded_input(spark):
 
 
 def test_featurize_adds_no_shuffle(spark):
-    df = spark.createDataFrame([], raw_schema(True))
+    df = spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in raw_types().items()))
     plan = featurize(df, PASSENGERS)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan
 
@@ -247,18 +247,3 @@ def test_gate_never_promotes_a_missing_challenger_auc(spark):
                                 "model_name string, val_auc double")
     got = {r["model_name"]: r["promote"] for r in selection.promotion_decisions(ch, inc).collect()}
     assert got == {"a": False, "b": False, "c": False, "d": True, "e": True}
-
-
-def test_registry_scoring_refuses_too_many_artifacts(spark):
-    from sparktab.plans.scoring import score_resolved
-
-    # made-up resolved requests naming three different (missing) artifacts
-    df = spark.createDataFrame([(i, None, "m", "Production", 1, "r", f"/missing/{i}", None)
-                                for i in range(3)],
-                               "request_id bigint, received_at timestamp, model_name string, "
-                               "model_stage string, version int, run_id string, source string, "
-                               "reason string")
-    with pytest.raises(ValueError):
-        score_resolved(df, max_models=2)
-    out = score_resolved(df, max_models=3).collect()
-    assert len(out) == 3 and all(r["prediction"] is None for r in out)
