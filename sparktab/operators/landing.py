@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# one CSV field and its comma, matched back to back over the line plus a final comma:
-# a quoted field (group 1 its content, ended by a quote not followed by another quote, any
-# text after that quote up to the comma in group 2, or unclosed up to the line end), else a
-# plain field (group 3)
-FIELD_PATTERN = r'\G(?:"((?:[^"]|"")*?)(?:"(?!")([^,]*)|(?=,$)),|([^,]*),)'
+from sparktab.sources.workspace import materialize
+
+# one CSV field and its end, matched back to back over the line plus a line feed: a quoted
+# field (group 1 its content, ended by a quote not followed by another quote, any text after
+# that quote in group 2, or unclosed up to the line end), else a plain field (group 3).
+# Possessive repeats are loops, so a field of any length needs no deeper stack.
+FIELD_PATTERN = r'\G(?:"((?:[^"\n]++|"")*+)(?:"([^,\n]*+))?|([^,\n]*+))[,\n]'
 
 # output columns of an accepted line, with their types
 PASSENGER_FIELDS = (
@@ -32,7 +34,7 @@ MISSING_TEXT = ("", "NA", "nan")
 
 def split_fields(line: Column) -> Column:
     """The line's fields, unquoted: array<string>."""
-    text = F.concat(line, F.lit(","))
+    text = F.concat(line, F.lit("\n"))
     quoted, after, plain = [F.regexp_extract_all(text, F.lit(FIELD_PATTERN), i) for i in (1, 2, 3)]
     parts = F.arrays_zip(quoted.alias("q"), after.alias("a"), plain.alias("p"))
     return F.transform(parts, lambda x: F.concat(F.regexp_replace(x["q"], '""', '"'), x["a"],
@@ -114,5 +116,6 @@ def manifest(files: DataFrame, path: str = "path", content: str = "content") ->
     """
     ids = files.select(F.col(path).alias("path"), F.length(content).cast("bigint").alias("size"),
                        F.md5(F.col(content)).alias("md5"))
+    ids = materialize(ids)      # so that the contents are read and hashed once
     copies = ids.groupBy("md5").agg(F.count(F.lit(1)).alias("copies"))
     return ids.join(copies, "md5").select("path", "size", "md5", "copies")

@@ -20,6 +20,9 @@ FLOAT_FIELDS = ("Age", "Fare")
 FIELDS = ("Pclass", "Sex", "Age", "SibSp", "Parch", "Fare", "Embarked", "FamilySize", "IsAlone")
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def record_schema(fields=FIELDS) -> str:
     return ", ".join(f"{f} {'double' if f in FLOAT_FIELDS else 'int'}" for f in fields)
 
@@ -33,12 +36,13 @@ def validate(df: DataFrame, body: str = "body", fields=FIELDS) -> DataFrame:
     nine typed values (meaningful only for valid rows)."""
     # Both parses run once per row, as the output of a generator: a filter on the outcome
     # can then not be pushed below them, where it would re-run the parses per reference.
+    # Written as the only element of a list, a body that is not exactly one object shows.
+    listed = F.concat(F.lit("["), F.col(body), F.lit("]"))
     parsed = df.select("*", F.inline(F.array(F.struct(
-        F.from_json(F.col(body), "map<string,string>").alias("_map"),
-        F.from_json(F.col(body), record_schema(fields)).alias("_typed")))))
-    text = F.trim(F.col(body))
-    as_map, typed = F.col("_map"), F.col("_typed")
-    is_object = as_map.isNotNull() & text.startswith("{") & text.endswith("}")
+        F.from_json(listed, "array<map<string,string>>", STRICT).alias("_maps"),
+        F.from_json(listed, f"array<struct<{record_schema(fields)}>>", STRICT).alias("_records")))))
+    as_map, typed = F.get("_maps", F.lit(0)), F.get("_records", F.lit(0))
+    is_object = (F.size("_maps") == 1) & as_map.isNotNull()
     missing = _any([~F.map_contains_key(as_map, f) | as_map.getItem(f).isNull() for f in fields])
     bad_int = [typed.getField(f).isNull() for f in fields if f in INT_FIELDS]
     # a JSON number is never NaN or infinite; those only come from quoted special strings
@@ -49,7 +53,7 @@ def validate(df: DataFrame, body: str = "body", fields=FIELDS) -> DataFrame:
                .when(missing, F.lit("missing"))
                .when(_any(bad_int + bad_float), F.lit("type")))
     return parsed.withColumn("reason", reason) \
-        .withColumns({f: typed.getField(f) for f in fields}).drop("_map", "_typed")
+        .withColumns({f: typed.getField(f) for f in fields}).drop("_maps", "_records")
 
 
 REQUEST_COLUMNS = ("request_id", "model_name", "model_stage", "sent_at", "received_at")
