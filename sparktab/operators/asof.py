@@ -47,7 +47,15 @@ def asof_lookup(events: DataFrame, event_time: str, entries: DataFrame, key: str
                 time_col: str, value_col: str) -> DataFrame:
     """Add ``value_col``: the highest value among ``entries`` of the event's key created at or
     before ``event_time`` (NULL when none). Every event row is kept exactly once."""
-    iv = validity_intervals(entries, key, time_col, value_col)
+    return interval_lookup(events, event_time, validity_intervals(entries, key, time_col, value_col),
+                           key, value_col)
+
+
+def interval_lookup(events: DataFrame, event_time: str, iv: DataFrame, key: str, value_col: str
+                    ) -> DataFrame:
+    """Add ``value_col`` of the interval of the event's key that holds ``event_time``, NULL when
+    none does. The intervals [valid_from, valid_to) of a key must be disjoint, and at most its last
+    one open (NULL ``valid_to``). Every event row is kept exactly once."""
     finite = iv.filter(F.col("valid_to").isNotNull()).withColumn(
         "_day", F.explode(F.sequence(_day("valid_from"), _day("valid_to"))))
     tail = iv.filter(F.col("valid_to").isNull()).select(

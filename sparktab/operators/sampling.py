@@ -28,17 +28,17 @@ def keyed_split(df: DataFrame, key: str, train_fraction: float = 0.8, seed: int
 
 def random_split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42,
                  names=("train", "validation"), part_col: str = "part") -> DataFrame:
-    """Seeded random split into disjoint parts, labelled and stacked.
+    """Seeded random split into disjoint parts, labelled in one pass.
 
     Which rows land where depends on partitioning (as with ``DataFrame.randomSplit``); use
     ``keyed_split`` when the split must be reproducible across layouts.
     """
-    parts = df.randomSplit(list(weights), seed)
-    out = None
-    for name, part in zip(names, parts):
-        labelled = part.withColumn(part_col, F.lit(name))
-        out = labelled if out is None else out.unionByName(labelled)
-    return out
+    total = sum(weights)
+    part = F.lit(names[-1])
+    for name, weight in reversed(list(zip(names[:-1], weights[:-1]))):
+        below = sum(weights[:names.index(name) + 1]) / total
+        part = F.when(F.col("_draw") < below, F.lit(name)).otherwise(part)
+    return df.withColumn("_draw", F.rand(seed)).withColumn(part_col, part).drop("_draw")
 
 
 def split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42, key: str | None = None,

@@ -1,87 +1,113 @@
 """Batch scoring of the request log with the registered version each request resolved to.
 
-A request asks for a model name and a stage. It resolves to the newest version of that
-model whose stage matches (case ignored) and that was registered by the time the request
-arrived; stages come from the registry snapshot, which records only each version's current
-stage. Resolution is an as-of lookup keyed on (model, stage), so no request is compared with
-every version of its model. Each distinct resolved artifact is loaded once on the driver and
-scores only its own requests; versions whose artifact cannot be loaded leave the prediction
-NULL.
+A request asks for a model name and a stage. It is answered by the newest version of that model
+that was in the stage, case ignored, when the request arrived. Overlapping stays of versions in a
+stage are first turned into disjoint periods with one serving version each, so a request meets one
+period and the request log is read once, whatever the number of versions. Versions are served in
+logistic form, with the weights of their artifact.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator
+from heapq import heappop, heappush
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktab.functions.encoding import class_label
-from sparktab.operators.asof import asof_lookup
-from sparktab.operators.requests import validate
+from sparktab.operators.asof import interval_lookup
+from sparktab.operators.requests import FIELDS, valid_requests
 from sparktab.sources.tables import table
 
 
-def _stage_key(model: str, stage: str) -> F.Column:
-    return F.concat_ws("\u0001", F.col(model), F.lower(F.col(stage)))
+def _stage_key(stage: str) -> Column:
+    return F.concat_ws("\u0001", F.col("model_name"), F.lower(F.col(stage))).alias("stage_key")
 
 
-def resolve_versions(requests: DataFrame, versions: DataFrame) -> DataFrame:
-    """Add ``version``, ``run_id`` and ``source`` of the version serving each request."""
-    reqs = requests.withColumn("_key", _stage_key("model_name", "model_stage"))
-    entries = versions.select(_stage_key("model_name", "current_stage").alias("_key"),
-                              "created_at", "version")
-    looked = asof_lookup(reqs, "received_at", entries, "_key", "created_at", "version")
-    info = versions.groupBy("model_name", "version").agg(
-        F.first("run_id", ignorenulls=True).alias("run_id"), F.first("source").alias("source"))
-    return looked.drop("_key").join(info, ["model_name", "version"], "left")
+def newest_at_each_time(stays: Iterator[tuple]) -> Iterator[tuple]:
+    """Disjoint (start, end, value) periods from stays (start, end, rank, value): at any time the
+    value of the highest rank among the stays that cover it. An end of None is open."""
+    stays = sorted(stays, key=lambda s: s[0])
+    times = sorted({t for s in stays for t in s[:2] if t is not None})
+    covering, at = [], 0
+    for start, end in zip(times, [*times[1:], None]):
+        while at < len(stays) and stays[at][0] <= start:
+            _, until, rank, value = stays[at]
+            heappush(covering, (tuple(-r for r in rank), at, until, value))
+            at += 1
+        while covering and covering[0][2] is not None and covering[0][2] <= start:
+            heappop(covering)
+        if covering:
+            yield start, end, covering[0][3]
 
 
-def _loadable(path: str):
-    try:
-        return PipelineModel.load(path)
-    except Exception:
-        # an artifact that is gone or unreadable cannot serve
-        return None
+def serving_periods(history: DataFrame, versions: DataFrame) -> DataFrame:
+    """(stage_key, valid_from, valid_to, version): which version serves each model and stage when.
 
-
-def score_resolved(resolved: DataFrame, max_models: int = 200) -> DataFrame:
-    """Score valid requests with their resolved artifact; others get NULL predictions.
-
-    The distinct artifacts are few (one per registered version), so they are listed on the
-    driver, at most ``max_models`` of them; each loadable one scores its own slice of the
-    requests, and the slices are stacked with the unscored rest: one row per request row.
+    A group is the stage history of one model and stage, a few rows per registered version.
+    """
+    micros = lambda c: F.unix_micros(c).alias(c)
+    stays = (history.select("model_name", "version", _stage_key("stage"), "valid_from", "valid_to")
+             .distinct().join(versions.select("model_name", "version", "created_at").distinct(),
+                              ["model_name", "version"])
+             .select("stage_key", "version", *map(micros, ("valid_from", "valid_to", "created_at"))))
+
+    def periods(group: pd.DataFrame) -> pd.DataFrame:
+        rows = ((int(r.valid_from), None if pd.isna(r.valid_to) else int(r.valid_to),
+                 (int(r.created_at), int(r.version)), int(r.version)) for r in group.itertuples())
+        found = [(group.stage_key.iloc[0], *p) for p in newest_at_each_time(rows)]
+        return pd.DataFrame(found, columns=["stage_key", "start", "end", "version"]).astype(
+            {"end": "Int64"})
+
+    return stays.groupBy("stage_key").applyInPandas(
+        periods, "stage_key string, start long, end long, version int").select(
+        "stage_key", F.timestamp_micros("start").alias("valid_from"),
+        F.timestamp_micros("end").alias("valid_to"), "version")
+
+
+def score_requests_with_registry(requests: DataFrame, versions: DataFrame, history: DataFrame,
+                                 weights: DataFrame) -> DataFrame:
+    """Every valid request with the version that served it and that version's answer.
+
+    ``version`` is NULL when none was in the stage; the answer is NULL then, and when the version's
+    artifact has no weights.
     """
-    sources = [r["source"] for r in resolved.filter(F.col("source").isNotNull())
-               .select("source").distinct().limit(max_models + 1).collect()]
-    if len(sources) > max_models:
-        raise ValueError(f"more than {max_models} artifacts to load; score in groups")
-    models = {src: m for src, m in ((src, _loadable(src)) for src in sources) if m is not None}
-    out_cols = ["request_id", "received_at", "model_name", "model_stage", "version", "run_id",
-                "source"]
-    valid = F.col("reason").isNull()
-    parts = []
-    for src, model in models.items():
-        part = resolved.filter(valid & (F.col("source") == src))
-        parts.append(model.transform(part).select(
-            *out_cols, F.col("prediction").cast("int").alias("prediction")))
-    scored_here = valid & F.col("source").isin(list(models)) if models else F.lit(False)
-    rest = resolved.filter(~F.coalesce(scored_here, F.lit(False))).select(
-        *out_cols, F.lit(None).cast("int").alias("prediction"))
-    out = reduce(DataFrame.unionByName, parts + [rest])
-    return out.withColumn("prediction_label", F.when(F.col("prediction").isNotNull(),
-                                                     class_label("prediction")))
-
-
-def score_requests_with_registry(requests: DataFrame, versions: DataFrame) -> DataFrame:
-    checked = validate(requests)
-    return score_resolved(resolve_versions(checked, versions))
+    source = versions.groupBy("model_name", "version").agg(F.first("source").alias("source"))
+    parts = ["intercept", *(f"w_{f}" for f in FIELDS)]
+    known = source.join(weights, "source").select("model_name", "version",
+                                                  F.struct(*parts).alias("weights"))
+    served = serving_periods(history, versions) \
+        .withColumn("model_name", F.split("stage_key", "\u0001")[0]) \
+        .join(known, ["model_name", "version"], "left") \
+        .select("stage_key", "valid_from", "valid_to", F.struct("version", "weights").alias("served"))
+    asked = valid_requests(requests).withColumn("stage_key", _stage_key("model_stage"))
+    score = F.col("served.weights.intercept")
+    for f in FIELDS:
+        score = score + F.col(f) * F.col(f"served.weights.w_{f}")
+    probability = 1 / (1 + F.exp(-score))
+    prediction = F.when(probability.isNull(), None).when(
+        (probability > 0.5) & ~F.isnan(probability), 1).otherwise(0)
+    return interval_lookup(asked, "received_at", served, "stage_key", "served").select(
+        "request_id", "received_at", "model_name", "model_stage",
+        F.col("served.version").alias("version"), probability.alias("probability"),
+        prediction.cast("int").alias("prediction"),
+        F.when(prediction.isNotNull(), class_label(prediction)).alias("prediction_label"))
 
 
 def score_with_registry_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every request with the version it resolved to at arrival and, where that version's
-    artifact is available, its predicted class."""
-    return score_requests_with_registry(table(spark, data_dir, "score_requests"),
-                                        table(spark, data_dir, "model_versions"))
-
+    """Every valid request with the version it resolved to at arrival and its predicted class."""
+    return score_requests_with_registry(*(table(spark, data_dir, name) for name in (
+        "score_requests", "model_versions", "stage_history", "model_weights")))
+
+
+# Reference SQL (DuckDB dialect) over the valid requests; tests join it with them.
+SERVING_VERSION_SQL = """
+SELECT r.request_id, r.received_at, r.model_name, r.model_stage,
+       (SELECT v.version FROM model_versions v JOIN stage_history h USING (model_name, version)
+        WHERE v.model_name = r.model_name AND lower(h.stage) = lower(r.model_stage)
+          AND h.valid_from <= r.received_at AND (h.valid_to IS NULL OR r.received_at < h.valid_to)
+        ORDER BY v.created_at DESC, v.version DESC LIMIT 1) AS version
+FROM (SELECT DISTINCT request_id, received_at, model_name, model_stage FROM score_requests) r
+"""
