@@ -77,7 +77,7 @@ class WordTable(dict):
     """Word -> value computed once per distinct word; forgets everything when it holds
     ``limit`` words, so its memory does not grow with the corpus."""
 
-    def __init__(self, compute: Callable, limit: int = 500_000):
+    def __init__(self, compute: Callable, limit: int = 250_000):
         super().__init__()
         self.compute, self.limit = compute, limit
 

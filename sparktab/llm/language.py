@@ -61,7 +61,7 @@ def word_scores(words: list[str], weights: np.ndarray) -> np.ndarray:
 class ScoreTable(dict):
     """Scores of words, worked out once for each distinct word while they fit in ``limit``."""
 
-    def __init__(self, weights: np.ndarray, limit: int = 500_000):
+    def __init__(self, weights: np.ndarray, limit: int = 250_000):
         super().__init__()
         self.weights, self.limit, self.rows = weights, limit, word_scores([], weights)
 

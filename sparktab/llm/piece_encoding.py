@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from sparktab.llm.batches import WordTable, text_slices, utf8
 
 SPACE = "▁"
-SEGMENTS_HELD = 500_000
+SEGMENTS_HELD = 250_000
 
 
 class PieceModel:

@@ -20,7 +20,7 @@ from sparktab.llm.batches import WordTable, schema_with, text_slices, utf8
 from sparktab.llm.samples import bounded_sample, fit_in_one_task
 
 SLOTS = 1 << 20
-SAMPLE_PER_LABEL = 8000
+SAMPLE_PER_LABEL = 5000
 PASSES = 3
 RATE, SMOOTH, L1, L2 = 2.0, 0.01, 5e-3, 1e-6
 REPEAT, FIRST = 77_777, 55_555
@@ -81,7 +81,8 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> bytes:
         ends = np.cumsum(counts)
         for end, n, label in zip(ends, counts, batch.column("label").to_pylist()):
             at, times = np.unique(slots[end - n:end], return_counts=True)
-            examples.append((np.append(at, SLOTS), np.append(times / max(n, 1), 0.05), label))
+            examples.append((np.append(at, SLOTS).astype(np.int32),
+                             np.append(times / max(n, 1), 0.05).astype(np.float32), label))
     good = sum(label for _, _, label in examples)
     return fit_ftrl(examples, max(1.0, good / max(1, len(examples) - good))).tobytes()
 
