@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparktab.operators.prefix import join_on_keys, running_aggregates
+from sparktab.sources.workspace import materialize
 
 DAY_MICROS = 86_400_000_000
 
@@ -30,8 +31,8 @@ def validity_intervals(entries: DataFrame, key: str, time_col: str, value_col: s
     time are range-sliced running aggregates, so a key with most of the entries still
     spreads over many tasks.
     """
-    per_time = entries.groupBy(key, time_col).agg(F.max(value_col).alias("_v")) \
-        .withColumn("_t", F.unix_micros(F.col(time_col)).cast("double"))
+    per_time = materialize(entries.groupBy(key, time_col).agg(F.max(value_col).alias("_v"))
+                           .withColumn("_t", F.unix_micros(F.col(time_col)).cast("double")))
     upto = running_aggregates(per_time, [key], ["_t"], {value_col: ("max", "_v")},
                               inclusive=True)
     # the next registration time is the largest negated time among the later entries

@@ -71,6 +71,27 @@ def psi_from_counts(base_counts: DataFrame, new_counts: DataFrame, by: tuple[str
     return out.withColumn("drifted", F.col("statistic") > F.lit(THRESHOLD))
 
 
+def value_counts(base: DataFrame, new: DataFrame, features, by: tuple[str, ...] = ()
+                 ) -> DataFrame:
+    """How often each value of a feature occurs in the base (``cb``) and in the new rows
+    (``cn``, per ``by`` group), written once: each sample is read a single time."""
+    old = long_values(base, features).withColumns({"_b": F.lit(1), "_n": F.lit(0)})
+    fresh = long_values(new, features, by).withColumns({"_b": F.lit(0), "_n": F.lit(1)})
+    return materialize(fresh.unionByName(old, allowMissingColumns=True)
+                       .groupBy(*by, "feature", "value")
+                       .agg(F.sum("_b").alias("cb"), F.sum("_n").alias("cn")))
+
+
+def psi_of_values(counts: DataFrame, categorical=(), by: tuple[str, ...] = (), bins: int = 10,
+                  floor: float = PSI_FLOOR) -> DataFrame:
+    """Population stability index per feature (and ``by`` group) from ``value_counts``."""
+    old, new = counts.filter("cb > 0"), counts.filter("cn > 0")
+    ranges = base_ranges(old)
+    binned = lambda side, keys, n: bin_values(side, ranges, categorical, bins) \
+        .groupBy(*keys, "feature", "bin").agg(F.sum(n).alias(n))
+    return psi_from_counts(binned(old, (), "cb"), binned(new, by, "cn"), by, floor)
+
+
 def psi(base: DataFrame, new: DataFrame, features, categorical=(), by: tuple[str, ...] = (),
         bins: int = 10, floor: float = PSI_FLOOR) -> DataFrame:
     """Population stability index per feature (and per ``by`` group of the new rows).
@@ -78,20 +99,17 @@ def psi(base: DataFrame, new: DataFrame, features, categorical=(), by: tuple[str
     Categorical features get one bin per value; the others ``bins`` equal-width bins over
     the base's range, values outside it falling into the outer bins.
     """
-    b = long_values(base, features)
-    ranges = base_ranges(b)
-    bc = bin_counts(bin_values(b, ranges, categorical, bins), (), "cb")
-    nc = bin_counts(bin_values(long_values(new, features, by), ranges, categorical, bins), by, "cn")
-    return psi_from_counts(bc, nc, by, floor)
+    return psi_of_values(value_counts(base, new, features, by), categorical, by, bins, floor)
 
 
 def ks(base: DataFrame, new: DataFrame, features) -> DataFrame:
     """Exact two-sample Kolmogorov-Smirnov statistic per feature: the largest gap between
     the shares of base and new values at or below any value."""
-    sides = long_values(base, features).withColumn("_b", F.lit(1)).withColumn("_n", F.lit(0)) \
-        .unionByName(long_values(new, features).withColumn("_b", F.lit(0)).withColumn("_n", F.lit(1)))
-    counts = materialize(sides.groupBy("feature", "value")
-                         .agg(F.sum("_b").alias("cb"), F.sum("_n").alias("cn")))
+    return ks_of_values(value_counts(base, new, features))
+
+
+def ks_of_values(counts: DataFrame) -> DataFrame:
+    """Kolmogorov-Smirnov statistic per feature from ``value_counts``."""
     totals = counts.groupBy("feature").agg(F.sum("cb").alias("nb"), F.sum("cn").alias("nn"))
     cum = running_aggregates(counts, ["feature"], ["value"],
                              {"cum_b": ("sum", "cb"), "cum_n": ("sum", "cn")}, inclusive=True)

@@ -21,12 +21,14 @@ def _c(x: str | Column) -> Column:
 def confusion(df: DataFrame, label: str | Column = "label", pred: str | Column = "prediction",
               by: tuple[str, ...] = ()) -> DataFrame:
     """tp, fp, fn of class 1. Rows whose label or prediction is not 0/1 count nowhere."""
-    lab, prd = _c(label), _c(pred)
-    return df.groupBy(*by).agg(
-        F.count_if((lab == 1) & (prd == 1)).alias("tp"),
-        F.count_if((lab == 0) & (prd == 1)).alias("fp"),
-        F.count_if((lab == 1) & (prd == 0)).alias("fn"),
-    )
+    return df.groupBy(*by).agg(*confusion_columns(_c(label), _c(pred)))
+
+
+def confusion_columns(label: Column, pred: Column) -> list[Column]:
+    """The aggregates tp, fp and fn of class 1."""
+    return [F.count_if((label == 1) & (pred == 1)).alias("tp"),
+            F.count_if((label == 0) & (pred == 1)).alias("fp"),
+            F.count_if((label == 1) & (pred == 0)).alias("fn")]
 
 
 def precision_recall_f1(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
@@ -50,20 +52,18 @@ def prediction_count(df: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
 
 
 def score_counts(df: DataFrame, label: str | Column, score: str | Column,
-                 by: tuple[str, ...] = ()) -> DataFrame:
-    """Positives ``p`` and negatives ``n`` per group and distinct usable score.
+                 by: tuple[str, ...] = (), more: tuple[Column, ...] = ()) -> DataFrame:
+    """Positives ``p`` and negatives ``n`` per group and distinct usable score, and ``more``
+    aggregates of the same rows.
 
     Usable rows have label 0/1 and a non-NaN score; other rows keep their group alive with a
     NULL score and zero counts, so every group appears in the result.
     """
     lab, sc = _c(label), _c(score)
     usable = lab.isin(0, 1) & sc.isNotNull() & ~F.isnan(sc)
-    return (df.select(*by, F.when(usable, sc.cast("double")).alias("score"),
-                      F.when(usable & (lab == 1), 1).otherwise(0).alias("is_pos"),
-                      F.when(usable & (lab == 0), 1).otherwise(0).alias("is_neg"))
-              .groupBy(*by, "score")
-              .agg(F.sum("is_pos").cast("bigint").alias("p"),
-                   F.sum("is_neg").cast("bigint").alias("n")))
+    return df.groupBy(*by, F.when(usable, sc.cast("double")).alias("score")).agg(
+        F.count_if(usable & (lab == 1)).alias("p"), F.count_if(usable & (lab == 0)).alias("n"),
+        *more)
 
 
 def roc_auc(df: DataFrame, label: str | Column = "label", score: str | Column = "score",
@@ -76,8 +76,12 @@ def roc_auc(df: DataFrame, label: str | Column = "label", score: str | Column =
     lacks positives or negatives.
     """
     # the distinct-score table is read by several branches: write it once
-    counts = running_sums(materialize(score_counts(df, label, score, by)), list(by), "score",
-                          {"neg_below": "n"})
+    return roc_auc_of_counts(materialize(score_counts(df, label, score, by)), by)
+
+
+def roc_auc_of_counts(counts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """``roc_auc`` from a written table of ``score_counts``."""
+    counts = running_sums(counts, list(by), "score", {"neg_below": "n"})
     contrib = F.col("p") * (F.col("neg_below") + F.col("n") / 2.0)
     out = counts.groupBy(*by).agg(F.sum("p").alias("positives"),
                                   F.sum("n").alias("negatives"),

@@ -13,8 +13,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_SLICES = 1024
-# inputs up to this many rows are small enough for one task per key, whatever the skew
-SINGLE_TASK_ROWS = 2_000_000
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner"
@@ -71,8 +69,7 @@ _COMBINE = {
 
 def running_aggregates(df: DataFrame, keys: list[str], order: list[str],
                        aggs: dict[str, tuple[str, str]], inclusive: bool = False,
-                       slice_by: str | None = None, slices: int = DEFAULT_SLICES,
-                       single_task_rows: int | None = None) -> DataFrame:
+                       slice_by: str | None = None, slices: int = DEFAULT_SLICES) -> DataFrame:
     """Add, for each ``out: (fn, col)``, ``fn`` ('sum' or 'max') of ``col`` over the rows of
     the same key ordered before this one by ``order`` (this row too when ``inclusive``).
 
@@ -80,18 +77,9 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str],
     order column), which must be numeric and must not decrease along ``order``. NULLs of the
     order columns sort first. A running sum before the first row is 0; a running max is NULL.
 
-    The input is counted first (callers pass compact, aggregated tables): when it has at
-    most ``single_task_rows`` rows (default ``SINGLE_TASK_ROWS``), no key can overload a task
-    and a plain window per key is used; larger inputs take the range-sliced path.
+    ``df`` is read three times, so callers pass a compact table that is already written.
     """
     upto = 0 if inclusive else -1
-    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
-    if df.count() <= limit:
-        w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in order]) \
-            .rowsBetween(Window.unboundedPreceding, upto)
-        out = df.withColumns({o: _COMBINE[fn][0](c).over(w) for o, (fn, c) in aggs.items()})
-        return out.withColumns({o: F.coalesce(F.col(o), F.lit(0)) for o, (fn, _c) in aggs.items()
-                                if fn == "sum"})
     slice_by = slice_by or order[0]
     tagged = range_slices(df, keys, slice_by, slices)
     inner = Window.partitionBy(*keys, "_slice") \
@@ -114,9 +102,7 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str],
 
 
 def running_sums(df: DataFrame, keys: list[str], order_col: str, values: dict[str, str],
-                 inclusive: bool = False, slices: int = DEFAULT_SLICES,
-                 single_task_rows: int | None = None) -> DataFrame:
+                 inclusive: bool = False, slices: int = DEFAULT_SLICES) -> DataFrame:
     """Running sums of ``values`` (``out: col``) per key along unique ``order_col``."""
     return running_aggregates(df, keys, [order_col], {o: ("sum", c) for o, c in values.items()},
-                              inclusive=inclusive, slices=slices,
-                              single_task_rows=single_task_rows)
+                              inclusive=inclusive, slices=slices)

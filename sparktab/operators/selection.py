@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sparktab.functions.encoding import clean_metric
 from sparktab.operators.prefix import running_aggregates
+from sparktab.sources.workspace import materialize
 
 
 def candidates(runs: DataFrame, finished_only: bool = True) -> DataFrame:
@@ -67,7 +68,7 @@ def versions_from_winners(winners: DataFrame) -> DataFrame:
     Beating every earlier version equals beating every earlier *promoted* one, because a
     version that was not promoted never exceeded the running maximum.
     """
-    w = winners.withColumns({"_t": _sweep_time(), "_one": F.lit(1)})
+    w = materialize(winners.withColumns({"_t": _sweep_time(), "_one": F.lit(1)}))
     seq = running_aggregates(w, ["model_name"], ["_t", "sweep_id"],
                              {"version": ("sum", "_one"), "_prev_max": ("max", "val_auc")},
                              inclusive=False, slice_by="_t")
@@ -85,7 +86,7 @@ def versions_from_winners(winners: DataFrame) -> DataFrame:
 
 def quality_trend(winners: DataFrame) -> DataFrame:
     """Per model, each winning AUC in sweep order with the best reached so far."""
-    w = winners.withColumns({"_t": _sweep_time(), "_one": F.lit(1)})
+    w = materialize(winners.withColumns({"_t": _sweep_time(), "_one": F.lit(1)}))
     seq = running_aggregates(w, ["model_name"], ["_t", "sweep_id"],
                              {"_n_before": ("sum", "_one"), "_before": ("max", "val_auc")},
                              inclusive=False, slice_by="_t")

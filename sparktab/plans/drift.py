@@ -24,9 +24,10 @@ def _served(spark: SparkSession, data_dir: str) -> DataFrame:
 def detect_drift(base: DataFrame, new: DataFrame, features=PASSENGERS.features,
                  categorical=PASSENGERS.categorical) -> DataFrame:
     """PSI and KS per feature between two featurized samples; drifted when above 0.1."""
-    p = drift.psi(base, new, features, categorical).select(
+    counts = drift.value_counts(base, new, features)
+    p = drift.psi_of_values(counts, categorical).select(
         "feature", F.lit("psi").alias("method"), "statistic", "drifted")
-    k = drift.ks(base, new, features).select(
+    k = drift.ks_of_values(counts).select(
         "feature", F.lit("ks").alias("method"), "statistic", "drifted")
     return p.unionByName(k)
 

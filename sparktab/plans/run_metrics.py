@@ -17,7 +17,7 @@ from sparktab.operators import metrics
 from sparktab.sources.csv import write_csv
 from sparktab.sources.runlog import RUN_KEY, RUNS_SCHEMA, append_rows, read_log, upsert
 from sparktab.sources.tables import table
-from sparktab.sources.workspace import run_folder
+from sparktab.sources.workspace import materialize, run_folder
 
 RUN = ("run_id",)
 EXPORT_SCHEMA = "PassengerId bigint, prediction double, probability_str string"
@@ -60,16 +60,15 @@ def run_prediction_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluation_summary(preds: DataFrame) -> DataFrame:
     """Per run: test AUC and F1 when any row has a 0/1 label, else the prediction count.
 
-    Two passes over the predictions: the exact AUC, and one aggregate for the confusion
-    counts, the row count and the labelled-row count.
+    The predictions are read once, into counts per run and distinct score.
     """
-    auc = metrics.roc_auc(preds, "label", _class1_score(), RUN)
-    lab, prd = F.col("label"), F.col("prediction")
-    counts = preds.groupBy(*RUN).agg(
+    lab = F.col("label")
+    scores = materialize(metrics.score_counts(preds, lab, _class1_score(), RUN, (
         F.count(F.lit(1)).alias("rows"), F.count_if(lab.isin(0, 1)).alias("labelled"),
-        F.count_if((lab == 1) & (prd == 1)).alias("tp"),
-        F.count_if((lab == 0) & (prd == 1)).alias("fp"),
-        F.count_if((lab == 1) & (prd == 0)).alias("fn"))
+        *metrics.confusion_columns(lab, F.col("prediction")))))
+    auc = metrics.roc_auc_of_counts(scores, RUN)
+    counts = scores.groupBy(*RUN).agg(
+        *[F.sum(c).alias(c) for c in ("rows", "labelled", "tp", "fp", "fn")])
     f1 = metrics.precision_recall_f1(counts, ("run_id", "rows", "labelled"))
     joined = f1.join(auc, "run_id")
     has_label = F.col("labelled") > 0

@@ -53,7 +53,8 @@ def daily_drift(spark: SparkSession, base: DataFrame, counts_path: str, spec=PAS
                 ) -> DataFrame:
     """PSI per day and feature from the streamed counts and the training rows."""
     b = drift.long_values(base, spec.features)
-    bc = drift.bin_counts(drift.bin_values(b, drift.base_ranges(b), spec.categorical), (), "cb")
+    bc = materialize(drift.bin_counts(drift.bin_values(b, drift.base_ranges(b), spec.categorical), (),
+                                      "cb"))
     nc = latest_per_key(spark, counts_path, ["day", "feature", "bin"])
     out = drift.psi_from_counts(bc, nc, ("day",))
     return out.select("day", "feature", F.col("rows").alias("requests"), "statistic", "drifted")

@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+from pyspark.sql import functions as F
 
 
 def duck(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
@@ -34,6 +35,18 @@ def rows_of(df) -> list[tuple]:
     return [tuple(_norm(v) for v in r) for r in df.collect()]
 
 
+def count_reads(df, column: str):
+    """``df`` and an accumulator that counts every row each time ``column`` is read."""
+    reads = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(value):
+        reads.add(1)
+        return value
+
+    counted = F.udf(count, df.schema[column].dataType).asNondeterministic()
+    return df.withColumn(column, counted(column)), reads
+
+
 def assert_same(df, sql: str, data_dir: str) -> None:
     """Same column names, same multiset of rows (doubles rounded to six places)."""
     cols, expected = duck(sql, data_dir)

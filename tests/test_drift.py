@@ -2,7 +2,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from oracle import assert_same
+from oracle import assert_same, count_reads
 from sparktab.operators import drift
 from sparktab.plans import drift as dp
 
@@ -48,15 +48,12 @@ def test_streamed_daily_drift_matches_reference_sql(spark, odd_dir):
     assert_same(daily_serving_drift_stream(spark, odd_dir), dp.DAILY_SERVING_DRIFT_SQL, odd_dir)
 
 
-def test_range_sliced_ks_gives_the_same_rows(spark, odd_dir):
-    from sparktab.operators import prefix
-
-    saved = prefix.SINGLE_TASK_ROWS
-    prefix.SINGLE_TASK_ROWS = 0  # force the path taken by inputs too large for one task
-    try:
-        assert_same(dp.serving_drift_ks(spark, odd_dir), dp.SERVING_DRIFT_KS_SQL, odd_dir)
-    finally:
-        prefix.SINGLE_TASK_ROWS = saved
+def test_drift_reads_each_sample_once(spark):
+    df = spark.createDataFrame([(float(i % 7), i % 3) for i in range(50)], "x double, c int")
+    base, base_reads = count_reads(df, "x")
+    new, new_reads = count_reads(df, "x")
+    dp.detect_drift(base, new, ["x", "c"], ["c"]).collect()
+    assert (base_reads.value, new_reads.value) == (50, 50)
 
 
 samples = st.lists(st.integers(-3, 6).map(float), min_size=1, max_size=25)
@@ -65,19 +62,10 @@ samples = st.lists(st.integers(-3, 6).map(float), min_size=1, max_size=25)
 @settings(max_examples=6, deadline=None)
 @given(samples, samples)
 def test_ks_equals_largest_cdf_gap(spark, base_values, new_values):
-    from sparktab.operators import prefix
-
     # made-up samples of one feature
     base = spark.createDataFrame([(v,) for v in base_values], "x double")
     new = spark.createDataFrame([(v,) for v in new_values], "x double")
     points = sorted(set(base_values) | set(new_values))
     want = max(abs(sum(b <= p for b in base_values) / len(base_values)
                    - sum(n <= p for n in new_values) / len(new_values)) for p in points)
-    saved = prefix.SINGLE_TASK_ROWS
-    try:
-        for limit in (saved, 0):  # one window per feature, then forced range slices
-            prefix.SINGLE_TASK_ROWS = limit
-            got = drift.ks(base, new, ["x"]).first()["statistic"]
-            assert got == pytest.approx(want)
-    finally:
-        prefix.SINGLE_TASK_ROWS = saved
+    assert drift.ks(base, new, ["x"]).first()["statistic"] == pytest.approx(want)

@@ -20,19 +20,3 @@ CASES = [
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, query, sql):
     assert_same(query(spark, odd_dir), sql, odd_dir)
-
-
-@pytest.mark.parametrize("query,sql", [
-    (rg.register_and_promote, rg.REGISTER_AND_PROMOTE_SQL),
-    (rg.model_quality_trend, rg.MODEL_QUALITY_TREND_SQL),
-    (rg.latest_version_asof, rg.LATEST_VERSION_ASOF_SQL),
-], ids=["register_and_promote", "model_quality_trend", "latest_version_asof"])
-def test_range_sliced_plan_gives_the_same_rows(spark, odd_dir, query, sql):
-    from sparktab.operators import prefix
-
-    saved = prefix.SINGLE_TASK_ROWS
-    prefix.SINGLE_TASK_ROWS = 0  # force the path taken by inputs too large for one task
-    try:
-        assert_same(query(spark, odd_dir), sql, odd_dir)
-    finally:
-        prefix.SINGLE_TASK_ROWS = saved

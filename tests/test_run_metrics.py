@@ -1,6 +1,6 @@
 import pytest
 
-from oracle import assert_same
+from oracle import assert_same, count_reads
 from sparktab.plans import run_metrics as rm
 
 CASES = [
@@ -34,12 +34,8 @@ def test_upsert_twice_gives_the_same_table(spark, odd_dir, tmp_path):
     assert twice.count() == twice.select("run_id").distinct().count()
 
 
-def test_range_sliced_auc_gives_the_same_rows(spark, odd_dir):
-    from sparktab.operators import prefix
-
-    saved = prefix.SINGLE_TASK_ROWS
-    prefix.SINGLE_TASK_ROWS = 0  # force the path taken by inputs too large for one task
-    try:
-        assert_same(rm.run_roc_auc(spark, odd_dir), rm.RUN_ROC_AUC_SQL, odd_dir)
-    finally:
-        prefix.SINGLE_TASK_ROWS = saved
+def test_evaluation_summary_reads_predictions_once(spark, odd_dir):
+    preds = spark.read.parquet(f"{odd_dir}/val_predictions.parquet")
+    counted, reads = count_reads(preds, "label")
+    rm.evaluation_summary(counted).collect()
+    assert reads.value == preds.count()
