@@ -26,7 +26,7 @@ def _without(docs: DataFrame, doomed: DataFrame) -> DataFrame:
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts. It learns from the labelled ones."""
     labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    weights = quality.fit_quality(docs.select("doc_id", "text").join(labels, "doc_id"))
+    weights = quality.fit_quality(docs, labels)
     scored = quality.score_quality(docs, weights, "quality_score")
     return scored.where("quality_score >= 0.5").select(docs.columns)
 

@@ -87,14 +87,22 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> bytes:
     return fit_ftrl(examples, max(1.0, good / max(1, len(examples) - good))).tobytes()
 
 
-def fit_quality(labelled: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> np.ndarray:
-    """Weights learnt from ``labelled(doc_id, text, label)`` with label 1 for good texts.
-
-    About ``per_label`` rows of each label are used; rows whose label is not 0 or 1 are left
-    out. Without any row all weights are zero, and every score is 0.5.
+def fit_quality(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL
+                ) -> np.ndarray:
+    """Weights learnt from ``documents(doc_id, text)`` by ``labels(doc_id, label)``, with label 1
+    for good texts.
+
+    About ``per_label`` labels of each kind are drawn before their texts are looked up, so the
+    drawn ids can be broadcast whatever the size of both tables, and no other text is moved.
+    Labels other than 0 and 1 are left out; repeated rows count once, and of several texts with
+    one doc_id the first in order is used. Without any row all weights are zero, and every score
+    is 0.5.
     """
-    rows = labelled.select("doc_id", "text", F.col("label").cast("int")).where("label in (0, 1)")
-    model = fit_in_one_task(bounded_sample(rows, "label", "doc_id", per_label), "doc_id", _fit)
+    given = labels.select("doc_id", F.col("label").cast("int").alias("label"))
+    drawn = bounded_sample(given.where("label in (0, 1)").distinct(), "label", "doc_id", per_label)
+    rows = (documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+            .groupBy("doc_id", "label").agg(F.min("text").alias("text")))
+    model = fit_in_one_task(rows, "doc_id", _fit)
     return np.frombuffer(model, np.float32) if model else np.zeros(SLOTS + 1, np.float32)
 
 

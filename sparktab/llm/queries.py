@@ -85,7 +85,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learnt from two of three folds of the labels."""
     docs, held_out = _texts(spark, data_dir), fold("doc_id", 3) == 1
     labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
-    weights = quality.fit_quality(docs.where(~held_out).join(labels, "doc_id"))
+    weights = quality.fit_quality(docs, labels.where(~held_out))
     return quality.score_quality(docs, weights).select(
         "doc_id", held_out.alias("held_out"), "score",
         F.when(F.col("score") >= 0.5, 1).otherwise(0).alias("predicted"))

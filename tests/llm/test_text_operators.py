@@ -173,12 +173,17 @@ def test_languages_of_held_out_and_odd_texts(spark, sf_mid):
 def test_quality_of_held_out_texts(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
     labels = spark.read.parquet(f"{sf_mid}/labels.parquet")
-    rows = docs.join(labels, "doc_id").withColumn("label", F.col("quality"))
-    weights = quality.fit_quality(rows.where("doc_id % 3 != 0"))
-    found = quality.score_quality(rows.where("doc_id % 3 = 0"), weights)
+    known = labels.select("doc_id", F.col("quality").alias("label"))
+    weights = quality.fit_quality(docs, known.where("doc_id % 3 != 0"))
+    found = quality.score_quality(docs.join(labels, "doc_id").where("doc_id % 3 = 0"), weights)
     right = (F.col("score") >= 0.5) == (F.col("quality") == 1)
     assert found.agg(F.avg(right.cast("int"))).first()[0] > 0.95
-    nothing = quality.fit_quality(rows.limit(0))
+    # repeated documents and labels, and labels of no or another kind, change nothing
+    odd = known.unionByName(known).unionByName(known.selectExpr("doc_id", "7 as label")).unionByName(
+        known.selectExpr("doc_id", "cast(null as int) as label"))
+    again = quality.fit_quality(docs.unionByName(docs), odd.where("doc_id % 3 != 0"))
+    assert (again == weights).all()
+    nothing = quality.fit_quality(docs, known.limit(0))
     assert {r.score for r in quality.score_quality(docs.limit(5), nothing).collect()} == {0.5}
 
 
