@@ -28,9 +28,11 @@ NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+").findall
 # elements whose content is not text to read
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math"}
 # elements that hold page furniture by definition
-FURNITURE = {"head", "nav", "footer", "aside", "form", "button", "select", "dialog", "menu",
-             "object", "audio", "video", "canvas", "datalist", "fieldset"}
-# words in class, id and role that name furniture
+FURNITURE = {"head", "nav", "footer", "aside", "button", "select", "dialog", "menu", "object",
+             "audio", "video", "canvas", "datalist"}
+# elements that hold furniture, or the whole page
+FORMS = {"form", "fieldset"}
+# words in class, id and role that name furniture, or a wrapper of the page that has some
 FURNITURE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "banner",
                    "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent",
                    "contentinfo", "cookie", "cookies", "dialog", "disqus", "footer", "login",
@@ -38,6 +40,11 @@ FURNITURE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "alert", "
                    "notices", "pagination", "popup", "promo", "related", "replies", "search",
                    "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored",
                    "subscribe", "toolbar", "widget"}
+# of these, what can be longer than the article: readers' replies and advertisements
+EXTRA_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "comment", "comments", "disqus",
+               "replies"}
+# a name that starts or ends so tells what an element has, not what it is
+HAS, STATE = {"has", "with", "no", "without"}, {"open", "closed", "enabled", "disabled"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param",
         "source", "track", "wbr"}
 INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del",
@@ -48,16 +55,17 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
 ENDS = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
         "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 WHOLE = {"article", "main"}
+LINE = 500      # characters of markup
 
 
 class Node:
     """A block element with its own blocks of text and child elements, in page order."""
 
-    __slots__ = ("name", "parent", "parts", "skip", "chars", "tags", "link_chars", "link_tags",
-                 "density")
+    __slots__ = ("name", "parent", "parts", "skip", "named", "plain", "chars", "tags", "link_chars",
+                 "link_tags", "density")
 
-    def __init__(self, name: str, parent: Node | None, skip: bool = False):
-        self.name, self.parent, self.parts, self.skip = name, parent, [], skip
+    def __init__(self, name: str, parent: Node | None, skip: bool = False, named: str = ""):
+        self.name, self.parent, self.parts, self.skip, self.named = name, parent, [], skip, named
         self.chars = self.link_chars = self.link_tags = 0
         self.tags = 1
 
@@ -66,12 +74,31 @@ class Node:
 
 
 def is_furniture(name: str, attributes: str, inside: set[str]) -> bool:
-    if name in FURNITURE or name == "header" and not inside & WHOLE:
-        return True
-    if not attributes or name in ("html", "body"):
-        return False
-    words = {w.lower() for found in NAMES.findall(attributes) for w in NAME_WORDS("".join(found))}
-    return bool(words & FURNITURE_WORDS) or HIDDEN.search(attributes) is not None
+    """Whether an element is hidden or furniture whatever it holds."""
+    return (name in FURNITURE or name == "header" and not inside & WHOLE
+            or bool(attributes) and HIDDEN.search(attributes) is not None)
+
+
+def named_as(name: str, attributes: str) -> str:
+    """"extra" or "furniture" if the names of an element say so, else nothing."""
+    found = "furniture" if name in FORMS else ""
+    if not attributes or name in WHOLE:
+        return found
+    for names in NAMES.findall(attributes):
+        for each in "".join(names).split():
+            words = [w.lower() for w in NAME_WORDS(each)]
+            if not words or words[0] in HAS or FURNITURE_WORDS.isdisjoint(words):
+                continue
+            if not EXTRA_WORDS.isdisjoint(words) and words[-1] not in STATE:
+                return "extra"
+            found = "furniture"
+    return found
+
+
+def is_line(html: str) -> bool:
+    """Whether this can be a part of a line: short and without blocks and line breaks."""
+    return len(html) <= LINE and all(
+        not m[2] or m[2].lower() in INLINE - {"br"} for m in MARKUP.finditer(html))
 
 
 def parse(html: str) -> Node:
@@ -111,10 +138,22 @@ def parse(html: str) -> Node:
                 link = not mark[1]
                 node.link_tags += link
             node.tags += not mark[1]
-            if not mark[1] and mark[3] and name not in VOID and is_furniture(name, mark[3], set()):
-                # hidden or furniture inside a line: leave out up to its end
+            if mark[1] and node.name == name:
+                block()
+                node = node.parent
+            elif not mark[1] and mark[3] and name not in VOID and (
+                    (hidden := is_furniture(name, mark[3], WHOLE)) or named_as(name, mark[3])):
                 end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
-                at = end.end() if end else at
+                if not end:
+                    continue
+                if hidden or name == "a" or is_line(html[at:end.start()]):
+                    # hidden or furniture inside a line: leave out up to its end
+                    at, link = end.end(), link and name != "a"
+                else:
+                    block()
+                    child = Node(name, node, node.skip, named_as(name, mark[3]))
+                    node.parts.append(child)
+                    node = child
             continue
         block()
         if name in ("html", "body"):
@@ -135,16 +174,47 @@ def parse(html: str) -> Node:
         above, up = set(), node
         while up:
             above.add(up.name)
+            if name == "h1" and up.named == "extra":     # the title of the page is in it
+                up.named = "furniture"
             up = up.parent
-        child = Node(name, node, node.skip or is_furniture(name, mark[3], above))
+        child = Node(name, node, node.skip or is_furniture(name, mark[3], above),
+                     named_as(name, mark[3]))
         node.parts.append(child)
         node = child
     block()
     return root
 
 
+def _drop_named(root: Node) -> None:
+    """Mark what is furniture by its names only: replies and advertisements, then whatever
+    else does not hold most of the text outside links. Neither go if no such text would be left."""
+    nodes = [root]
+    for node in nodes:
+        nodes += [x for x in node.children() if not x.skip]
+    if not any(n.named for n in nodes):
+        return
+    for node in reversed(nodes):
+        node.plain = max(0, node.chars - node.link_chars) + sum(
+            x.plain for x in node.children() if not x.skip)
+    for kind in ("extra", "furniture"):
+        gone, kept = [], [root]
+        for node in kept:
+            for x in node.children():
+                if not x.skip:
+                    goes = x.named == kind and (kind == "extra" or 2 * x.plain <= root.plain)
+                    (gone if goes else kept).append(x)
+        if root.plain and sum(x.plain for x in gone) >= root.plain:
+            continue
+        for x in gone:
+            x.skip, up = True, x.parent
+            while up:
+                up.plain -= x.plain
+                up = up.parent
+
+
 def _measure(root: Node) -> list[Node]:
     """All elements that are no furniture, parents first, with their totals and densities."""
+    _drop_named(root)
     nodes = [root]
     for node in nodes:
         node.parts = [x for x in node.parts if not (isinstance(x, Node) and x.skip)]

@@ -298,6 +298,14 @@ PARAGRAPH = "A sentence of the article that is long enough to count as text, wit
      f"href=a>one link</a><li><a href=b>two links</a></ul><div id=comments>{PARAGRAPH * 9}</div></div>",
      f"{PARAGRAPH.strip()}\n\nb"),
     ("<article><p>a</p><script>var x = '</p>'</script><div class=ad>buy</div><!-- c --></article>", "a"),
+    # names that only tell what the page has beside its article
+    ("<article class='post has-sidebar'><p>a</p></article><div class=sidebar>b</div>", "a"),
+    ("<main class=widget><p>a</p><div class=comments>b</div></main>", "a"),
+    (f"<div id=content class=with-comments><p>{PARAGRAPH}<p>b</div><p class=share>Share this", f"{PARAGRAPH.strip()}\n\nb"),
+    (f"<div class='widget page'><p>{PARAGRAPH}<p>b</div><div class=sidebar>c</div>", f"{PARAGRAPH.strip()}\n\nb"),
+    (f"<form><div class=menu><a>x</a></div><fieldset><p>{PARAGRAPH}<p>b</fieldset></form>", f"{PARAGRAPH.strip()}\n\nb"),
+    (f"<span class=widget><p>{PARAGRAPH}<p>b</span>", f"{PARAGRAPH.strip()}\n\nb"),
+    (f"<div><p>{PARAGRAPH}<p>b</div><form>Your name <input></form>", f"{PARAGRAPH.strip()}\n\nb"),
 ])
 def test_main_text_of_made_up_pages(html, text):
     assert main_text.main_text(html) == text
