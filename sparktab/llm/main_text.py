@@ -3,7 +3,7 @@
 For every element the characters per tag are computed, lowered where much of the text is links.
 The element whose children have the largest sum of densities holds the article. The least density
 on the way from it up to the body is the threshold that neighbours of that way must reach to
-belong to the article too.
+belong to the article too. Text that stands directly in an element counts as a child of it.
 """
 
 from __future__ import annotations
@@ -59,19 +59,18 @@ LINE = 500      # characters of markup
 
 
 class Node:
-    """A block element with its own blocks of text and child elements, in page order."""
+    """A block element with its blocks of text and child elements in page order, or, with
+    ``text``, a block of text."""
 
-    __slots__ = ("name", "parent", "parts", "skip", "named", "plain", "chars", "tags", "link_chars",
+    __slots__ = ("name", "parent", "parts", "text", "skip", "named", "plain", "chars", "tags", "link_chars",
                  "link_tags", "density")
 
     def __init__(self, name: str, parent: Node | None, skip: bool = False, named: str = ""):
         self.name, self.parent, self.parts, self.skip, self.named = name, parent, [], skip, named
+        self.text = ""
         self.chars = self.link_chars = self.link_tags = 0
         self.tags = 1
 
-    def children(self) -> list[Node]:
-        return [x for x in self.parts if isinstance(x, Node)]
-
 
 def is_furniture(name: str, attributes: str, inside: set[str]) -> bool:
     """Whether an element is hidden or furniture whatever it holds."""
@@ -104,14 +103,23 @@ def is_line(html: str) -> bool:
 def parse(html: str) -> Node:
     """The block elements of a page; missing and stray end tags are tolerated."""
     root = node = Node("body", None)
-    at, link, skipped, text = 0, 0, None, []
+    at, link, text = 0, 0, []
+    tags = link_tags = link_chars = 0       # of the open block of text
 
     def block():
+        nonlocal tags, link_tags, link_chars
         words = unescape("".join(text)).split()
         text.clear()
+        into = node
         if words:
-            node.parts.append(" ".join(words))
-            node.chars += len(node.parts[-1])
+            into = Node("", node, node.skip)
+            into.text = " ".join(words)
+            into.chars = len(into.text)
+            node.parts.append(into)
+        into.tags += tags
+        into.link_tags += link_tags
+        into.link_chars += link_chars
+        tags = link_tags = link_chars = 0
 
     while True:
         mark = MARKUP.search(html, at)
@@ -119,7 +127,7 @@ def parse(html: str) -> Node:
             piece = html[at:mark.start() if mark else len(html)]
             text.append(piece)
             if link:
-                node.link_chars += len(piece.strip())
+                link_chars += len(piece.strip())
         if not mark:
             break
         at = mark.end()
@@ -136,8 +144,8 @@ def parse(html: str) -> Node:
                 text.append(" ")
             if name == "a":
                 link = not mark[1]
-                node.link_tags += link
-            node.tags += not mark[1]
+                link_tags += link
+            tags += not mark[1]
             if mark[1] and node.name == name:
                 block()
                 node = node.parent
@@ -190,16 +198,16 @@ def _drop_named(root: Node) -> None:
     else does not hold most of the text outside links. Neither go if no such text would be left."""
     nodes = [root]
     for node in nodes:
-        nodes += [x for x in node.children() if not x.skip]
+        nodes += [x for x in node.parts if not x.skip]
     if not any(n.named for n in nodes):
         return
     for node in reversed(nodes):
         node.plain = max(0, node.chars - node.link_chars) + sum(
-            x.plain for x in node.children() if not x.skip)
+            x.plain for x in node.parts if not x.skip)
     for kind in ("extra", "furniture"):
         gone, kept = [], [root]
         for node in kept:
-            for x in node.children():
+            for x in node.parts:
                 if not x.skip:
                     goes = x.named == kind and (kind == "extra" or 2 * x.plain <= root.plain)
                     (gone if goes else kept).append(x)
@@ -213,16 +221,17 @@ def _drop_named(root: Node) -> None:
 
 
 def _measure(root: Node) -> list[Node]:
-    """All elements that are no furniture, parents first, with their totals and densities."""
+    """All elements that are no furniture and their texts, parents first, with totals and
+    densities."""
     _drop_named(root)
     nodes = [root]
     for node in nodes:
-        node.parts = [x for x in node.parts if not (isinstance(x, Node) and x.skip)]
-        nodes += node.children()
+        node.parts = [x for x in node.parts if not x.skip]
+        nodes += node.parts
     for node in reversed(nodes[1:]):
         up = node.parent
         up.chars += node.chars
-        up.tags += node.tags
+        up.tags += node.tags - bool(node.text)      # a text is no tag of its own
         up.link_chars += node.link_chars
         up.link_tags += node.link_tags
     links = root.link_chars / max(1, root.chars)
@@ -237,24 +246,20 @@ def _measure(root: Node) -> list[Node]:
     return nodes
 
 
-def _blocks(parts: list) -> Iterator[str]:
-    stack = [iter(parts)]
-    while stack:
-        for part in stack[-1]:
-            if isinstance(part, Node):
-                stack.append(iter(part.parts))
-                break
-            yield part
-        else:
-            stack.pop()
+def _blocks(parts: list[Node]) -> Iterator[str]:
+    left = parts[::-1]
+    while left:
+        node = left.pop()
+        if node.text:
+            yield node.text
+        left += node.parts[::-1]
 
 
 def main_text(html: str) -> str:
     """The blocks of a page's article, joined by blank lines; empty if the page has no text."""
     root = parse(html)
     nodes = _measure(root)
-    best = max(nodes, key=lambda n: (sum(c.density for c in n.children())
-                                     or n.density * (n is not root) / 2))
+    best = max(nodes, key=lambda n: sum(x.density for x in n.parts))
     path, node = [best], best
     while node.parent:
         node = node.parent
@@ -266,8 +271,7 @@ def main_text(html: str) -> str:
     chosen = best.parts
     for inner, outer in zip(path, path[1:]):
         chosen = [part for x in outer.parts for part in
-                  (chosen if x is inner else [x] if isinstance(x, Node) and x.density >= least
-                   else [])]
+                  (chosen if x is inner else [x] if x.density >= least else [])]
     return "\n\n".join(_blocks(chosen))
 
 

@@ -306,6 +306,10 @@ PARAGRAPH = "A sentence of the article that is long enough to count as text, wit
     (f"<form><div class=menu><a>x</a></div><fieldset><p>{PARAGRAPH}<p>b</fieldset></form>", f"{PARAGRAPH.strip()}\n\nb"),
     (f"<span class=widget><p>{PARAGRAPH}<p>b</span>", f"{PARAGRAPH.strip()}\n\nb"),
     (f"<div><p>{PARAGRAPH}<p>b</div><form>Your name <input></form>", f"{PARAGRAPH.strip()}\n\nb"),
+    # an article whose text stands beside the paragraphs of a quotation
+    (f"<ul><li><a href=a>x</a></ul><div>{PARAGRAPH}<br><br>{PARAGRAPH}<blockquote><p>{PARAGRAPH}<p>{PARAGRAPH}"
+     f"</blockquote>{PARAGRAPH}</div>", "\n\n".join(
+         [(PARAGRAPH * 2).strip(), *[PARAGRAPH.strip()] * 3])),
 ])
 def test_main_text_of_made_up_pages(html, text):
     assert main_text.main_text(html) == text
