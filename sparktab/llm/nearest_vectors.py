@@ -49,19 +49,23 @@ def _assigned(size: int, pivots: np.ndarray):
 
 def _visits(size: int, pivots: np.ndarray, reach: np.ndarray, close: np.ndarray, k: int):
     """List for every query the cells that may hold one of its k best."""
+    held, there = np.isfinite(reach), np.isfinite(close)
+    reach, close = np.where(held, reach, 0), np.where(there, close, 0)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
             q = _matrix(batch.column("v"), size)
             toward, length = q @ pivots.T, np.linalg.norm(q, axis=1)[:, None]
-            sure = (toward[:, :, None] - length[:, :, None] * close).reshape(len(q), -1)
+            sure = np.where(there, toward[:, :, None] - length[:, :, None] * close,
+                            -np.inf).reshape(len(q), -1)
             # one more than k, as the query itself may be among them
             least = np.sort(sure, axis=1)[:, -(k + 1)] if sure.shape[1] > k else \
                 np.full(len(q), -np.inf)
             most = toward + length * reach
             slack = SLACK * (np.abs(toward).max(axis=1) + length[:, 0] * np.abs(pivots).max() + 1)
-            row, cell = np.nonzero(most >= (least - slack)[:, None])
+            row, cell = np.nonzero(held & (most >= (least - slack)[:, None]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("vec_id").take(pa.array(row)), pa.array(cell, pa.int32()),
                  batch.column("v").take(pa.array(row))], ["query_id", "cell", "q"])
@@ -74,8 +78,6 @@ def _solve(size: int, k: int):
         if not (queries.num_rows and vectors.num_rows):
             return pa.table({n: pa.array([], pa.int64()) for n in ("query_id", "vec_id", "score")})
         vectors = vectors.sort_by("vec_id")
-        ids = vectors["vec_id"].to_numpy()
-        vectors = vectors.filter(pa.array(np.concatenate(([True], ids[1:] != ids[:-1]))))
         q, x = _matrix(queries["q"], size), _matrix(vectors["v"], size)
         ids, own = vectors["vec_id"].to_numpy(), queries["query_id"].to_numpy()
         if np.abs(q).max(initial=0) * np.abs(x).max(initial=0) * size < EXACT:
@@ -83,6 +85,9 @@ def _solve(size: int, k: int):
         else:
             scores = q.astype(np.int64) @ x.astype(np.int64).T
         none = np.iinfo(np.int64).min
+        first = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))
+        if len(first) < len(ids):
+            scores, ids = np.maximum.reduceat(scores, first, axis=1), ids[first]
         scores[own[:, None] == ids] = none
         found = []
         for _ in range(min(k, len(ids))):
@@ -103,7 +108,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
     queries. A score is the inner product of the vectors with each component x taken as
     floor(scale * x); ties go to the smaller vec_id, and a query is no partner of itself. Rows
     whose id or vector is null, or whose vector has a null or non-finite component, take no part; a
-    shorter vector counts as followed by zeros; repeated rows count once.
+    shorter vector counts as followed by zeros; repeated rows count once, and a partner with several
+    vectors counts with the best.
     """
     fine = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     rows = (vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & fine)
@@ -127,9 +133,13 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
     for row in counts:
         reach[row["cell"]] = row["reach"]
     nearest = Window.partitionBy("cell").orderBy("far", "vec_id")
-    for row in (cells.select("cell", "far", F.row_number().over(nearest).alias("place"))
+    members = cells.groupBy("cell", "vec_id").agg(F.min("far").alias("far"))
+    seen = set()        # an id in several cells gives one sure score
+    for row in (members.withColumn("place", F.row_number().over(nearest))
                 .where(f"place <= {k + 1}").collect()):
-        close[row["cell"], row["place"] - 1] = row["far"]
+        if row["vec_id"] not in seen:
+            seen.add(row["vec_id"])
+            close[row["cell"], row["place"] - 1] = row["far"]
 
     visits = stored(cells.where("is_query").select("vec_id", "v").dropDuplicates(["vec_id"])
                     .mapInArrow(_visits(size, points, reach, close, k),
@@ -145,7 +155,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, scale: int
         "ask", each("asks")).select("cell", "ask", "part", "vec_id", "v")
     keys = ["cell", "ask", "part"]
     found = (left.groupBy(*keys).cogroup(right.groupBy(*keys))
-             .applyInArrow(_solve(size, k), "query_id long, vec_id long, score long").distinct())
+             .applyInArrow(_solve(size, k), "query_id long, vec_id long, score long")
+             .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(f"rank <= {k}")
             .select("query_id", "rank", "vec_id", "score"))

@@ -246,6 +246,19 @@ def test_nearest_vectors_equal_all_products(spark, monkeypatch):
     assert nearest_vectors.nearest_vectors(vectors.limit(0), F.lit(True)).count() == 0
 
 
+def test_nearest_vectors_of_a_zero_query_and_of_repeated_ids(spark):
+    search = lambda rows: sorted(map(tuple, nearest_vectors.nearest_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<float>"), F.col("vec_id") == 0)
+        .collect()))
+    # fewer close vectors than places for them, and a query without length
+    few = [(0, [0.0, 0.001])] + [(i, [float(i), 1.0]) for i in range(1, 8)]
+    assert search(few) == [(0, i, i, 0) for i in range(1, 6)]
+    # one id fills the nearest places of its cell, and has another vector elsewhere
+    often = [(0, [1.0, 0.0])] + [(1, [9.0, 0.0])] * 300 + [(1, [-9.0, 0.0])] + [
+        (i, [float(10 - i), 1.0]) for i in range(2, 9)]
+    assert search(often) == [(0, i, i, 65536 * (10 - i)) for i in range(1, 6)]
+
+
 def test_packing_loses_nothing(documents, no_documents):
     encode = lambda t: np.array([*t.encode(), 256], np.uint32)
     held = defaultdict(dict)
