@@ -1,8 +1,8 @@
 """Log probabilities of texts under a smoothed n-gram model held in Elias-Fano tries.
 
 The corpus is cut into blocks of texts. Every block asks for the corpus-wide counts of its own
-words and word pairs, which are summed in ranges of their hashes, so no task ever holds the
-whole model. From the answers each block builds the part of the trie that its texts can reach:
+words, word pairs and triples, which are summed in ranges of their hashes, so no task ever holds
+the whole model. From the answers each block builds the part of the trie that its texts can reach:
 rising pointers and successors in Elias-Fano levels and quantised probabilities, memory-mapped.
 """
 
@@ -36,44 +36,92 @@ def _long(data: bytes, size: int) -> np.ndarray:
     return wide.view(np.uint64).ravel()
 
 
+def _steps(rising: np.ndarray, size: int) -> bytes:
+    """Rising values as steps, all first bytes before all second ones: the last bytes are mostly
+    zero, which compresses well."""
+    steps = np.diff(rising, prepend=np.uint64(0))
+    return steps.view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
+
+
+def _from_steps(data: bytes, size: int) -> np.ndarray:
+    wide = np.zeros((len(data) // size, 8), np.uint8)
+    wide[:, :size] = np.frombuffer(data, np.uint8).reshape(size, -1).T
+    return np.cumsum(wide.view(np.uint64).ravel(), dtype=np.uint64)
+
+
+def _level(parent: np.ndarray, child: np.ndarray, parents: int) -> tuple[EliasFano, EliasFano]:
+    """Pointers and successors of a level whose (parent, child) pairs rise."""
+    width = np.zeros(parents + 1, np.int64)
+    width[parent + 1] = child + 1       # the last child of a parent is its largest
+    starts = np.cumsum(width)
+    limit = int(starts[-1]) + 1
+    return EliasFano(starts, limit), EliasFano(starts[parent] + child, limit)
+
+
+def _find(pointers: EliasFano, successors: EliasFano, parent: np.ndarray, child: np.ndarray
+          ) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each child of a parent in its level, and whether it is there."""
+    start = pointers[parent]
+    inside = start + child < pointers[parent + 1]
+    place, found = successors.successor(np.where(inside, start + child, 0))
+    return place, found & inside
+
+
 class NgramTrie:
-    """Words on the first level, the successors of each on the second.
+    """Words on the first level, the successors of each on the second, those of pairs on the third.
 
     A successor is stored as its id on top of its context's pointer, which makes the whole level
-    rise; pointers rise too. Probabilities are log10 values in steps of ``STEP``.
+    rise; pointers rise too. On the third level the id is the successor's place among the
+    successors of the word before it, a much smaller number. Probabilities are log10 values in
+    steps of ``STEP``.
     """
 
     def __init__(self, word: np.ndarray, back_off: np.ndarray, context: np.ndarray,
-                 successor: np.ndarray, pair: np.ndarray):
+                 successor: np.ndarray, pair: np.ndarray, pair_back_off: float,
+                 pair_context: np.ndarray, pair_successor: np.ndarray, triple: np.ndarray):
         """``context`` and ``successor`` list the pairs in rising order, ``pair`` their log10
         probabilities, ``word`` those of single words, ``back_off`` the log10 weight of these
-        after each context."""
-        width = np.zeros(len(word) + 1, np.int64)
-        width[context + 1] = successor + 1      # the last successor of a context is its largest
-        starts = np.cumsum(width)
-        self.pointers = EliasFano(starts, int(starts[-1]) + 1)
-        self.successors = EliasFano(starts[context] + successor, int(starts[-1]) + 1)
+        after each context. ``pair_context`` and ``pair_successor`` list the triples in rising
+        order, as the places of their first and last two words among the pairs, ``triple`` their
+        log10 probabilities, ``pair_back_off`` the log10 weight of pairs after a known pair."""
+        self.pairs = _level(context, successor, len(word))
+        first = np.searchsorted(context, context)       # of each pair's siblings
+        self.triples = _level(pair_context, pair_successor - first[pair_successor], len(pair))
         code = lambda p: mapped(np.minimum(np.round(-p / STEP), 65535).astype(np.uint16))
-        self.word, self.back_off, self.pair = code(word), code(back_off), code(pair)
-
-    def score(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """log10 probability of each word after its context."""
-        starts = self.pointers[np.arange(len(self.word) + 1)]
-        at = starts[context] + word
-        inside = at < starts[context + 1]
-        place, found = self.successors.successor(np.where(inside, at, 0))
-        found &= inside
+        self.word, self.back_off, self.pair, self.triple = map(code, (word, back_off, pair, triple))
+        self.pair_back_off = round(-pair_back_off / STEP)
+
+    def score(self, context: np.ndarray, word: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        """log10 probability of each word of running text after its context. The words at
+        ``starts`` begin a text and have no context before that one."""
+        place, found = _find(*self.pairs, context, word)
         code = self.back_off[context].astype(np.int64) + self.word[word]
         code[found] = self.pair[place[found]]
+        known = np.concatenate(([False], found[:-1]))   # the pair before the word
+        known[starts] = False
+        code[known] += self.pair_back_off
+        at = np.flatnonzero(known & found)
+        first, _ = self.pairs[1].successor(self.pairs[0][context[at]])
+        deep, there = _find(*self.triples, place[at - 1], place[at] - first)
+        code[at[there]] = self.triple[deep[there]]
         return -STEP * code
 
 
-def _pairs(ids: np.ndarray, words: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Contexts of all tokens, and a hash of each with its token. The end of one text is the
-    context of the next one's first word."""
-    context = np.concatenate(([end], ids[:-1]))
-    mixed = (words[context] ^ (words[context] >> np.uint64(31))) * MIX + words[ids]
-    return context, ((mixed ^ (mixed >> np.uint64(29))) * MIX) >> np.uint64(64 - 8 * PAIR_BYTES)
+def _mixed(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    mixed = (before ^ (before >> np.uint64(31))) * MIX + word
+    return ((mixed ^ (mixed >> np.uint64(29))) * MIX) >> np.uint64(64 - 8 * PAIR_BYTES)
+
+
+def _contexts(ids: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Contexts of all tokens, a hash of each with its token, the tokens that do not begin a text,
+    and a hash of each of these with the two before it. The end of one text is the context of the
+    next one's first word."""
+    context = np.concatenate((ids[-1:], ids[:-1]))
+    pairs = _mixed(words[context], words[ids])
+    later = np.ones(len(ids), bool)
+    later[np.cumsum(counts) - counts] = False
+    later = np.flatnonzero(later)
+    return context, pairs, later, _mixed(pairs[later - 1] * MIX, words[ids[later]])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,21 +148,24 @@ def _tokens(row: dict) -> tuple[np.ndarray, ...]:
 
 
 def _questions(ranges: int):
-    """Split the distinct words (range numbers from 0) and word pairs (from ``ranges``) of every
-    block by hash, with their training counts in the block."""
+    """Split the distinct words (range numbers from 0), word pairs (from ``ranges``) and triples
+    (from twice that) of every block by hash, with their training counts in the block."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 row = batch.slice(i, 1).to_pylist()[0]
-                words, ids, _, training = _tokens(row)
-                pairs, place = np.unique(_pairs(ids, words, ids[-1])[1], return_inverse=True)
+                words, ids, counts, training = _tokens(row)
+                _, pairs, later, triples = _contexts(ids, words, counts)
                 out = []
-                for kind, keys, at, bits in ((0, words, ids, 64), (1, pairs, place, 8 * PAIR_BYTES)):
-                    seen = np.bincount(at[training], minlength=len(keys)).astype(np.uint32)
+                for kind, hashes, used, bits in ((0, words[ids], training, 64),
+                                                 (1, pairs, training, 8 * PAIR_BYTES),
+                                                 (2, triples, training[later], 8 * PAIR_BYTES)):
+                    keys, at = np.unique(hashes, return_inverse=True)
+                    seen = np.bincount(at[used], minlength=len(keys)).astype(np.uint32)
                     part = ((keys >> np.uint64(bits - 32)) * np.uint64(ranges)) >> np.uint64(32)
                     cuts = np.searchsorted(part, np.arange(ranges + 1))
                     size = bits // 8
-                    out += [(kind * ranges + k, row["block"], _short(keys[a:b], size),
+                    out += [(kind * ranges + k, row["block"], _steps(keys[a:b], size),
                              seen[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int64(), pa.binary(),
@@ -132,7 +183,8 @@ def _answers(ranges: int):
                 rows = table.filter(pa.array(numbers == number))
                 held = rows["keys"].to_pylist()
                 size = PAIR_BYTES if number >= ranges else 8
-                keys, place = np.unique(_long(b"".join(held), size), return_inverse=True)
+                keys, place = np.unique(
+                    np.concatenate([_from_steps(k, size) for k in held]), return_inverse=True)
                 seen = np.frombuffer(b"".join(rows["seen"].to_pylist()), np.uint32)
                 total = np.bincount(place, seen, len(keys)).astype(np.uint32)
                 cuts = np.cumsum([len(k) // size for k in held])[:-1]
@@ -146,33 +198,45 @@ def _answers(ranges: int):
     return run
 
 
-def _score(ranges: int, tokens: int, types: int, new_word: float, new_pair: float):
+def _score(ranges: int, tokens: int, types: int, new_word: float, new_pair: float,
+           new_triple: float):
     def run(blocks: pa.Table, answers: pa.Table) -> pa.Table:
         row = blocks.to_pylist()[0]
         words, ids, counts, _ = _tokens(row)
         answers = answers.sort_by("range")
-        pairs_from = int((answers["range"].to_numpy() < ranges).sum())
+        cuts = np.searchsorted(answers["range"].to_numpy(), np.arange(4) * ranges)
         held = answers["counts"].to_pylist()
-        known = np.frombuffer(b"".join(held[:pairs_from]), np.uint32).astype(np.int64)
-        context, key = _pairs(ids, words, ids[-1])
-        _, first = np.unique(key, return_index=True)
-        together = np.frombuffer(b"".join(held[pairs_from:]), np.uint32)
+        known, together, thrice = (np.frombuffer(b"".join(held[a:b]), np.uint32).astype(np.int64)
+                                   for a, b in zip(cuts, cuts[1:]))
+        context, key, later, triple_key = _contexts(ids, words, counts)
 
         single = np.where(known > 0, (1 - new_word) * known / max(tokens, 1), new_word)
-        first, together = first[together > 0], together[together > 0]
-        order = np.argsort(context[first] * len(words) + ids[first])
+        _, first, which = np.unique(key, return_index=True, return_inverse=True)
+        order = np.flatnonzero(together)
+        order = order[np.argsort(context[first[order]] * len(words) + ids[first[order]])]
+        place = np.zeros(len(first), np.int64)      # of each known pair in the trie
+        place[order] = np.arange(len(order))
+        place = place[which]
         first, together = first[order], together[order]
         before, after = context[first], ids[first]
-        pair = (1 - new_pair) * together / known[before] + new_pair * single[after]
+        pair = np.minimum((1 - new_pair) * together / known[before] + new_pair * single[after], 1.0)
+
+        _, first = np.unique(triple_key, return_index=True)
+        first, thrice = later[first[thrice > 0]], thrice[thrice > 0]
+        order = np.lexsort((place[first], place[first - 1]))
+        first, thrice = first[order], thrice[order]
+        head, tail = place[first - 1], place[first]
+        triple = (1 - new_triple) * thrice / together[head] + new_triple * pair[tail]
         trie = NgramTrie(np.log10(single), np.where(known > 0, np.log10(new_pair), 0.0), before,
-                         after, np.log10(np.minimum(pair, 1.0)))
+                         after, np.log10(pair), np.log10(new_triple), head, tail,
+                         np.log10(np.minimum(triple, 1.0)))
         base = np.log10((known + 0.5) / (tokens + 0.5 * (types + 1)))
         starts = np.cumsum(counts) - counts
         total = lambda x: np.add.reduceat(x, starts)
         return pa.table([blocks["doc_id"].combine_chunks().flatten(), pa.array(counts),
                          pa.array(total((known > 0)[ids].astype(np.int64))),
                          pa.array(np.full(len(counts), tokens)), pa.array(total(base[ids])),
-                         pa.array(total(trie.score(context, ids)))],
+                         pa.array(total(trie.score(context, ids, starts)))],
                         ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
     return run
 
@@ -184,8 +248,9 @@ def score_texts(documents: DataFrame) -> DataFrame:
     The model learns from the rows where ``training`` holds. Tokens are words between white space
     with ASCII letters in lower case, and an end after each text. ``base_score`` sums log10 of
     (count + 0.5) / (all + 0.5 * (distinct + 1)); ``score`` is the model's log10 probability: words
-    given the word before, mixed with single words, and single words with the chance of a new
-    one, both by how often training tokens occur once. ``n_known`` counts tokens seen in training,
+    given the two words before, mixed with words given the one before, these with single words,
+    and single words with the chance of a new one, each by how often its kind occurs only once in
+    training. A text's first word has only the end before it as context. ``n_known`` counts tokens seen in training,
     ``train_tokens`` all tokens of it. A null text counts as empty; repeated rows count again.
     """
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -196,16 +261,20 @@ def score_texts(documents: DataFrame) -> DataFrame:
     ranges = max(8, -(-blocks.count() // BLOCKS_PER_RANGE))
     answers = stored(
         blocks.mapInArrow(_questions(ranges), "range int, block long, keys binary, seen binary")
-        .repartition(2 * ranges, "range").sortWithinPartitions("range")
+        .repartition(3 * ranges, "range").sortWithinPartitions("range")
         .mapInArrow(_answers(ranges), "block long, range int, counts binary, tokens long, "
                                       "types long, singles long"), "corpus-counts")
-    sums = {r["pairs"]: r for r in answers.groupBy((F.col("range") >= ranges).alias("pairs")).agg(
+    sums = {r["kind"]: r for r in answers.groupBy(F.expr(f"range div {ranges}").alias("kind")).agg(
         *(F.sum(c).alias(c) for c in ("tokens", "types", "singles"))).collect()}
-    tokens = sums[False]["tokens"] if sums else 0
-    types = sums[False]["types"] if sums else 0
-    # the share of tokens that occur once estimates the chance that the next one is new
-    new = lambda pairs: min(max(sums[pairs]["singles"], 0.5) / tokens, 1 - 1e-6) if tokens else 1.0
+    tokens = sums[0]["tokens"] if sums else 0
+    types = sums[0]["types"] if sums else 0
+
+    def new(kind: int) -> float:
+        """The share of tokens that occur once estimates the chance that the next one is new."""
+        seen = sums[kind]["tokens"] if kind in sums else 0
+        return min(max(sums[kind]["singles"], 0.5) / seen, 1 - 1e-6) if seen else 1.0
+
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        _score(ranges, tokens, types, new(False), new(True)),
+        _score(ranges, tokens, types, *map(new, range(3))),
         f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, "
         "score double")

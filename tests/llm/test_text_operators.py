@@ -200,15 +200,17 @@ def test_elias_fano_successors():
 
 def test_scores_follow_the_counts(documents, no_documents):
     rows = documents.withColumn("training", F.col("doc_id") % 4 != 1)
-    single, pairs, before = Counter(), Counter(), Counter()
+    single, pairs, triples = Counter(), Counter(), Counter()
     tokens = [[*words(t), None] for t in TEXTS]
     for i, t in enumerate(tokens):
         if i % 4 != 1:
             single.update(t)
             pairs.update(zip([None, *t], t))
+            triples.update(zip([None, *t], t, t[1:]))
     total = sum(single.values())
     new = sum(n == 1 for n in single.values()) / total
     new_pair = sum(n == 1 for n in pairs.values()) / total
+    new_triple = sum(n == 1 for n in triples.values()) / triples.total()
     for r in ngram_scores.score_texts(rows).collect():
         t = tokens[r.doc_id]
         assert (r.n_tokens, r.train_tokens) == (len(t), total)
@@ -216,10 +218,14 @@ def test_scores_follow_the_counts(documents, no_documents):
         base = sum(math.log10((single[w] + 0.5) / (total + 0.5 * (len(single) + 1))) for w in t)
         assert r.base_score == pytest.approx(base)
         score = 0.0
-        for a, b in zip([None, *t], t):
+        for i, (a, b) in enumerate(zip([None, *t], t)):
             alone = (1 - new) * single[b] / total if single[b] else new
             after = new_pair if single[a] else 1.0
-            score += math.log10(after * alone + (1 - new_pair) * pairs[a, b] / max(single[a], 1))
+            chance = after * alone + (1 - new_pair) * pairs[a, b] / max(single[a], 1)
+            two = (t[i - 2] if i > 1 else None, a)
+            if i and pairs[two]:
+                chance = new_triple * chance + (1 - new_triple) * triples[*two, b] / pairs[two]
+            score += math.log10(chance)
         assert r.score == pytest.approx(score, abs=len(t) * 2 * ngram_scores.STEP)
     assert ngram_scores.score_texts(no_documents.withColumn("training", F.lit(True))).count() == 0
 
