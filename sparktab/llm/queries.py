@@ -11,6 +11,7 @@ from sparktab.llm import (contamination, language, main_text, near_duplicates, n
                           ngram_scores, packing, piece_encoding, quality, sharding)
 from sparktab.llm.samples import fold
 from sparktab.sources.tables import table
+from sparktab.sources.workspace import run_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -29,9 +30,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shard of every document, which stays when its text changes."""
-    return sharding.place_on_shards(table(spark, data_dir, "documents").select("doc_id", "n_chars"),
-                                    "doc_id", SHARDS)
+    """All documents, written to the shard of each, which stays when its text changes."""
+    placed = sharding.place_on_shards(table(spark, data_dir, "documents"), "doc_id", SHARDS)
+    path = run_folder(spark, "document-shards")
+    sharding.write_shards(placed, path)
+    return spark.read.schema(placed.schema).parquet(path)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

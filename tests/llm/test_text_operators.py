@@ -15,7 +15,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from sparktab.llm import (contamination, language, main_text, near_duplicates, nearest_vectors,
-                          ngram_scores, packing, piece_encoding, quality, sharding)
+                          ngram_scores, packing, piece_encoding, quality, queries, sharding)
 from sparktab.llm.components import connected_components
 from sparktab.llm.elias_fano import EliasFano
 
@@ -306,6 +306,15 @@ def test_shards_are_even_and_stable(documents):
         sharding.lookup_table(names, 100)
 
 
+def test_whole_documents_are_written_to_their_shards(spark, sf_small):
+    docs = spark.read.parquet(f"{sf_small}/documents.parquet")
+    found = queries.document_shards(spark, sf_small)
+    assert found.columns == [*docs.columns, "shard"]
+    assert sorted(found.drop("shard").collect(), key=repr) == sorted(docs.collect(), key=repr)
+    assert all(f"/shard={r.shard}/" in r.file for r in found.select(
+        "shard", F.input_file_name().alias("file")).collect())
+
+
 PARAGRAPH = "A sentence of the article that is long enough to count as text, with more words. "
 
 
