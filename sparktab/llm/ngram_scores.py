@@ -58,12 +58,12 @@ def _level(parent: np.ndarray, child: np.ndarray, parents: int) -> tuple[EliasFa
     return EliasFano(starts, limit), EliasFano(starts[parent] + child, limit)
 
 
-def _find(pointers: EliasFano, successors: EliasFano, parent: np.ndarray, child: np.ndarray
+def _find(starts: np.ndarray, successors: EliasFano, parent: np.ndarray, child: np.ndarray
           ) -> tuple[np.ndarray, np.ndarray]:
     """The place of each child of a parent in its level, and whether it is there."""
-    start = pointers[parent]
-    inside = start + child < pointers[parent + 1]
-    place, found = successors.successor(np.where(inside, start + child, 0))
+    at = starts[parent] + child
+    inside = at < starts[parent + 1]
+    place, found = successors.successor(np.where(inside, at, 0))
     return place, found & inside
 
 
@@ -94,15 +94,19 @@ class NgramTrie:
     def score(self, context: np.ndarray, word: np.ndarray, starts: np.ndarray) -> np.ndarray:
         """log10 probability of each word of running text after its context. The words at
         ``starts`` begin a text and have no context before that one."""
-        place, found = _find(*self.pairs, context, word)
+        pointers, successors = self.pairs
+        begin = pointers[np.arange(pointers.n)]
+        place, found = _find(begin, successors, context, word)
         code = self.back_off[context].astype(np.int64) + self.word[word]
         code[found] = self.pair[place[found]]
         known = np.concatenate(([False], found[:-1]))   # the pair before the word
         known[starts] = False
         code[known] += self.pair_back_off
         at = np.flatnonzero(known & found)
-        first, _ = self.pairs[1].successor(self.pairs[0][context[at]])
-        deep, there = _find(*self.triples, place[at - 1], place[at] - first)
+        first, _ = successors.successor(begin[:-1])     # of the successors of each word
+        pointers, successors = self.triples
+        deep, there = _find(pointers[np.arange(pointers.n)], successors, place[at - 1],
+                            place[at] - first[context[at]])
         code[at[there]] = self.triple[deep[there]]
         return -STEP * code
 
@@ -157,10 +161,11 @@ def _questions(ranges: int):
                 words, ids, counts, training = _tokens(row)
                 _, pairs, later, triples = _contexts(ids, words, counts)
                 out = []
-                for kind, hashes, used, bits in ((0, words[ids], training, 64),
-                                                 (1, pairs, training, 8 * PAIR_BYTES),
-                                                 (2, triples, training[later], 8 * PAIR_BYTES)):
-                    keys, at = np.unique(hashes, return_inverse=True)
+                for kind, (keys, at), used, bits in (
+                        (0, (words, ids), training, 64),
+                        (1, np.unique(pairs, return_inverse=True), training, 8 * PAIR_BYTES),
+                        (2, np.unique(triples, return_inverse=True), training[later],
+                         8 * PAIR_BYTES)):
                     seen = np.bincount(at[used], minlength=len(keys)).astype(np.uint32)
                     part = ((keys >> np.uint64(bits - 32)) * np.uint64(ranges)) >> np.uint64(32)
                     cuts = np.searchsorted(part, np.arange(ranges + 1))
