@@ -16,11 +16,17 @@ from sparktab.llm.batches import stored
 from sparktab.sources.tables import table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+KEY = "row key"
 
 
-def _without(docs: DataFrame, doomed: DataFrame) -> DataFrame:
-    """``docs`` except those whose doc_id is in ``doomed``."""
-    return docs.join(doomed.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``docs`` written with a key of its own for each row, as ids can be missing or repeated, and
+    its texts with that key as their doc_id."""
+    # the low bits differ between partitions too, which filters over ids rely on
+    spread = F.pmod(F.xxhash64(F.spark_partition_id()), F.lit(1 << 24))
+    keyed = stored(docs.withColumn(KEY, F.monotonically_increasing_id().bitwiseXOR(spread)),
+                   "keyed-documents")
+    return keyed, keyed.select(F.col(KEY).alias("doc_id"), "text")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,15 +47,21 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of every group of near duplicates."""
-    groups = near_duplicates.near_duplicates(docs)
-    return _without(docs, groups.where("not kept"))
+    """One document of every group of near duplicates, that with the least doc_id."""
+    keyed, texts = _keyed(docs)
+    groups = near_duplicates.near_duplicates(texts).select(F.col("doc_id").alias(KEY), "component_id")
+    first = groups.join(keyed.select(KEY, "doc_id"), KEY).groupBy("component_id").agg(
+        F.min(F.struct(F.isnull("doc_id"), "doc_id", KEY)).alias("first"))
+    return keyed.join(first.select(F.col("first")[KEY].alias(KEY)), KEY, "left_semi").select(
+        docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without a passage of the benchmark."""
-    found = contamination.find_passages(docs, table(spark, data_dir, "benchmark"))
-    return _without(docs, found.where("n_hit > 0"))
+    keyed, texts = _keyed(docs)
+    found = contamination.find_passages(texts, table(spark, data_dir, "benchmark"))
+    hit = found.where("n_hit > 0").select(F.col("doc_id").alias(KEY))
+    return keyed.join(hit, KEY, "left_anti").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sparktab.llm import (contamination, language, main_text, near_duplicates, nearest_vectors,
                           ngram_scores, packing, piece_encoding, quality, queries, sharding)
 from sparktab.llm.components import connected_components
@@ -315,6 +316,19 @@ def test_whole_documents_are_written_to_their_shards(spark, sf_small):
         "shard", F.input_file_name().alias("file")).collect())
 
 
+def test_documents_without_an_id_of_their_own_are_judged_one_by_one(spark, scratch):
+    other, leaked = made_up(60), made_up(60)
+    rows = [(None, ORIGINAL), (5, ORIGINAL), (5, ORIGINAL), (7, other), (7, leaked), (None, leaked)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.keep_one_of_each_group(spark, docs, scratch)
+    assert sorted(left.collect()) == sorted([(5, ORIGINAL), (7, other), (7, leaked)])
+    spark.createDataFrame([("a", leaked)], "item_id string, text string").write.parquet(
+        f"{scratch}/benchmark.parquet")
+    left = corpus_pipeline.keep_uncontaminated(spark, docs, scratch)
+    assert sorted(left.where("doc_id is not null").collect()) == [
+        *[(5, ORIGINAL)] * 2, (7, other)] and left.count() == 4
+
+
 PARAGRAPH = "A sentence of the article that is long enough to count as text, with more words. "
 
 
