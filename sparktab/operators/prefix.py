@@ -1,18 +1,17 @@
 """Running aggregates per key that stay parallel when one key holds most of the rows.
 
-A window ``partitionBy(key).orderBy(x)`` puts every row of a key into one task. Here each
-key's rows are cut into value ranges at approximate quantiles of a numeric slicing column:
-running aggregates are taken inside each (key, range) slice, and the totals of the lower
-ranges are combined back in. The result is exact; the quantiles only decide how evenly the
-work spreads.
+A window ``partitionBy(key).orderBy(x)`` puts every row of a key into one task. Here all rows are
+sorted once by key and order into ranges of similar size, running aggregates are taken inside
+each range, and the totals of a key's earlier ranges are combined in. Only keys that reach over
+the border of a range have such totals, so their table has about one row per range.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SLICES = 1024
+from sparktab.sources.workspace import materialize
 
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner"
@@ -27,74 +26,53 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: list[str], how: str =
     return left.join(renamed, cond, how).drop(*[f"_k_{c}" for c in keys])
 
 
-def _with_slice(df: DataFrame, x: Column, bounds: Column, slices: int,
-                slice_col: str) -> DataFrame:
-    """Add the number of bounds strictly below ``x``: a binary search unrolled into log2
-    steps, one column per step so each step reads the previous one by name."""
-    df = df.withColumn(slice_col, F.lit(0))
-    step = slices // 2
-    while step >= 1:
-        cand = F.col(slice_col) + F.lit(step)
-        below = F.coalesce(F.try_element_at(bounds, cand) < x, F.lit(False))
-        df = df.withColumn(slice_col, F.when(below, cand).otherwise(F.col(slice_col)))
-        step //= 2
-    return df
-
-
-def range_slices(df: DataFrame, keys: list[str], by: str,
-                 slices: int = DEFAULT_SLICES, accuracy: int = 10000,
-                 slice_col: str = "_slice") -> DataFrame:
-    """Tag each row with its value range of numeric column ``by`` within its key.
-
-    The quantile sketch is a partial+final aggregate, so a hot key does not gather in one
-    task; the boundary table holds at most ``slices`` doubles per key, and equal values
-    always share a range.
-    """
-    if slices & (slices - 1):
-        raise ValueError("slices must be a power of two")
-    pcts = [i / slices for i in range(1, slices)]
-    bounds = df.groupBy(*keys).agg(
-        F.array_distinct(F.percentile_approx(F.col(by).cast("double"), pcts, accuracy))
-        .alias("_bounds"))
-    tagged = join_on_keys(df, bounds, keys, "left")
-    return _with_slice(tagged, F.col(by).cast("double"), F.col("_bounds"), slices,
-                       slice_col).drop("_bounds")
+def _bit_xor(a, b):
+    return F.coalesce(a, F.lit(0)).bitwiseXOR(F.coalesce(b, F.lit(0)))
 
 
 _COMBINE = {
     "sum": (F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))),
     "max": (F.max, lambda a, b: F.greatest(a, b)),
+    "xor": (F.bit_xor, _bit_xor),
 }
 
 
 def running_aggregates(df: DataFrame, keys: list[str], order: list[str],
                        aggs: dict[str, tuple[str, str]], inclusive: bool = False,
-                       slice_by: str | None = None, slices: int = DEFAULT_SLICES) -> DataFrame:
-    """Add, for each ``out: (fn, col)``, ``fn`` ('sum' or 'max') of ``col`` over the rows of
-    the same key ordered before this one by ``order`` (this row too when ``inclusive``).
+                       slices: int | None = None) -> DataFrame:
+    """Add, for each ``out: (fn, col)``, ``fn`` ('sum', 'max' or 'xor') of ``col`` over the rows
+    of the same key ordered before this one by ``order`` (this row too when ``inclusive``).
 
-    ``order`` must be unique within a key. Ranges are cut on ``slice_by`` (default: the first
-    order column), which must be numeric and must not decrease along ``order``. NULLs of the
-    order columns sort first. A running sum before the first row is 0; a running max is NULL.
+    ``order`` must be unique within a key. NULLs of the order columns sort first. A running sum
+    or xor before the first row is 0; a running max is NULL. The rows are sorted into ``slices``
+    ranges (default: the session's shuffle partitions, merged while they are small).
 
-    ``df`` is read three times, so callers pass a compact table that is already written.
+    The sorted rows are written once. Finding the ranges reads ``df`` a second time, so callers
+    pass a compact table that is cheap to read.
     """
     upto = 0 if inclusive else -1
-    slice_by = slice_by or order[0]
-    tagged = range_slices(df, keys, slice_by, slices)
-    inner = Window.partitionBy(*keys, "_slice") \
+    by = [F.col(c).asc_nulls_first() for c in [*keys, *order]]
+    ranged = df.repartitionByRange(*([slices] if slices else []), *by)
+    rows = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
+
+    inner = Window.partitionBy("_slice", *keys) \
         .orderBy(*[F.col(c).asc_nulls_first() for c in order]) \
         .rowsBetween(Window.unboundedPreceding, upto)
-    within = tagged.withColumns(
+    within = rows.withColumns(
         {f"_in_{out}": _COMBINE[fn][0](c).over(inner) for out, (fn, c) in aggs.items()})
-    totals = tagged.groupBy(*keys, "_slice").agg(
+
+    bordering = rows
+    if keys:        # only the first key of a range can have begun in an earlier one
+        first = rows.groupBy("_slice").agg(F.min(F.struct(*keys)).alias("_first"))
+        bordering = join_on_keys(rows, F.broadcast(first.select("_first.*").distinct()), keys)
+    totals = bordering.groupBy(*keys, "_slice").agg(
         *[_COMBINE[fn][0](c).alias(f"_tot_{out}") for out, (fn, c) in aggs.items()])
     before = Window.partitionBy(*keys).orderBy("_slice") \
         .rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_slice", *[
         _COMBINE[fn][0](f"_tot_{out}").over(before).alias(f"_off_{out}")
         for out, (fn, _c) in aggs.items()])
-    joined = join_on_keys(within, offsets, [*keys, "_slice"], "inner")
+    joined = join_on_keys(within, F.broadcast(offsets), [*keys, "_slice"], "left")
     return joined.withColumns(
         {out: _COMBINE[fn][1](F.col(f"_off_{out}"), F.col(f"_in_{out}"))
          for out, (fn, _c) in aggs.items()}
@@ -102,7 +80,7 @@ def running_aggregates(df: DataFrame, keys: list[str], order: list[str],
 
 
 def running_sums(df: DataFrame, keys: list[str], order_col: str, values: dict[str, str],
-                 inclusive: bool = False, slices: int = DEFAULT_SLICES) -> DataFrame:
+                 inclusive: bool = False) -> DataFrame:
     """Running sums of ``values`` (``out: col``) per key along unique ``order_col``."""
     return running_aggregates(df, keys, [order_col], {o: ("sum", c) for o, c in values.items()},
-                              inclusive=inclusive, slices=slices)
+                              inclusive=inclusive)

@@ -71,7 +71,7 @@ def versions_from_winners(winners: DataFrame) -> DataFrame:
     w = materialize(winners.withColumns({"_t": _sweep_time(), "_one": F.lit(1)}))
     seq = running_aggregates(w, ["model_name"], ["_t", "sweep_id"],
                              {"version": ("sum", "_one"), "_prev_max": ("max", "val_auc")},
-                             inclusive=False, slice_by="_t")
+                             inclusive=False)
     seq = seq.withColumns({
         "version": (F.col("version") + 1).cast("int"),
         "promoted": F.col("_prev_max").isNull() | (F.col("val_auc") > F.col("_prev_max"))})
@@ -89,7 +89,7 @@ def quality_trend(winners: DataFrame) -> DataFrame:
     w = materialize(winners.withColumns({"_t": _sweep_time(), "_one": F.lit(1)}))
     seq = running_aggregates(w, ["model_name"], ["_t", "sweep_id"],
                              {"_n_before": ("sum", "_one"), "_before": ("max", "val_auc")},
-                             inclusive=False, slice_by="_t")
+                             inclusive=False)
     return seq.select(
         "model_name", (F.col("_n_before") + 1).cast("int").alias("seq"), "sweep_id", "val_auc",
         F.greatest("_before", "val_auc").alias("best_so_far"),
