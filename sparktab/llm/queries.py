@@ -7,14 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparktab.llm import (contamination, language, main_text, near_duplicates, nearest_vectors,
-                          ngram_scores, packing, piece_encoding, quality, sharding)
+from sparktab.llm import (contamination, importance, language, main_text, near_duplicates,
+                          nearest_vectors, ngram_scores, packing, piece_encoding, quality, sharding,
+                          token_counts)
 from sparktab.llm.samples import fold
 from sparktab.sources.tables import table
 from sparktab.sources.workspace import run_folder
 
 PIECE_MODEL = "piece_bpe_32k.model"
 RANKS = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
+CONTEXT_TOKENS = 2048
 SHARDS = [f"shard-{i:03d}" for i in range(64)]
 
 
@@ -102,3 +105,16 @@ def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.concat_ws(",", "item_ids").cast("binary"), 256)
                         .alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their words resemble those of the benchmark."""
+    return importance.resample(_texts(spark, data_dir), table(spark, data_dir, "benchmark"))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+                          ) -> DataFrame:
+    """Length of every document in tokens, and whether it exceeds a context of 2048."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    counts = token_counts.count_tokens(_texts(spark, data_dir), f"{folder}/{WORD_TOKENIZER}")
+    return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
