@@ -26,6 +26,8 @@ def _parser() -> argparse.ArgumentParser:
     pre.add_argument("--train-out", required=True)
     pre.add_argument("--test-out", required=True)
     pre.add_argument("--label-col", default="Survived")
+    pre.add_argument("--test-labelled", action="store_true",
+                     help="keep the label of the scoring files, to test on them")
 
     tr = sub.add_parser("train", help="fit, compare, export and register candidates")
     tr.add_argument("--in", dest="in_path", required=True)
@@ -36,8 +38,8 @@ def _parser() -> argparse.ArgumentParser:
     tr.add_argument("--registry", help="versions table; omit to skip registration")
     tr.add_argument("--raw", action="store_true", help="input is raw passengers, not processed")
 
-    tr.add_argument("--partitions", type=int, default=8,
-                    help="partitions for the fits; the same number repeats a result")
+    tr.add_argument("--partitions", type=int,
+                    help="partitions for the fits (default: by the number of rows)")
 
     ev = sub.add_parser("evaluate", help="score with the exported model and record metrics")
     ev.add_argument("--in", dest="in_path", required=True)
@@ -71,7 +73,7 @@ def main(argv: list[str] | None = None) -> None:
 
     if args.stage == "preprocess":
         preprocess.prepare(spark, args.train_in, args.test_in, args.train_out, args.test_out,
-                           args.label_col)
+                           args.label_col, keep_score_label=args.test_labelled)
     elif args.stage == "train":
         runs = args.runs or os.path.join(os.path.dirname(args.export.rstrip("/")), "runs")
         board = training.train_sweep_job(spark, args.in_path, args.export, args.metrics,

@@ -9,6 +9,8 @@ gathered in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,3 +118,50 @@ def ks_of_values(counts: DataFrame) -> DataFrame:
     gap = F.abs(F.col("cum_b") / F.col("nb") - F.col("cum_n") / F.col("nn"))
     out = cum.join(totals, "feature").groupBy("feature").agg(F.max(gap).alias("statistic"))
     return out.withColumn("drifted", F.col("statistic") > F.lit(THRESHOLD))
+
+
+def profile(base: DataFrame, features) -> DataFrame:
+    """How often each value of a feature occurs in the base: all that drift from it needs. The
+    table has one row per distinct value and can be kept, and merged with those of other parts."""
+    return long_values(base, features).groupBy("feature", "value").agg(
+        F.count(F.lit(1)).alias("cb"))
+
+
+def merge_profiles(*profiles: DataFrame) -> DataFrame:
+    """The profile of all rows from those of disjoint parts, in any order."""
+    return reduce(DataFrame.unionByName, profiles).groupBy("feature", "value").agg(
+        F.sum("cb").alias("cb"))
+
+
+def drift_from_profile(base: DataFrame, new: DataFrame, features, by: tuple[str, ...],
+                       categorical=(), bins: int = 10) -> DataFrame:
+    """PSI and KS of every ``by`` group of ``new`` from the ``profile`` of the base: (by..., feature,
+    method, new_rows, statistic, drifted). Each group is compared at its own values only."""
+    counts = materialize(long_values(new, features, by).groupBy(*by, "feature", "value").agg(
+        F.count(F.lit(1)).alias("cn")))
+    ranges = base_ranges(base)
+    binned = lambda side, keys, n: bin_values(side, ranges, categorical, bins) \
+        .groupBy(*keys, "feature", "bin").agg(F.sum(n).alias(n))
+    shifted = psi_from_counts(binned(base, (), "cb"), binned(counts, by, "cn"), by)
+
+    # the base's share at and just below every value that some group has
+    places = materialize(base.select("feature", "value", "cb").unionByName(
+        counts.select("feature", "value", F.lit(0).alias("cb")).distinct())
+        .groupBy("feature", "value").agg(F.sum("cb").alias("cb")))
+    base_upto = running_aggregates(places, ["feature"], ["value"], {"b": ("sum", "cb")},
+                                   inclusive=True)
+    new_upto = running_aggregates(counts, [*by, "feature"], ["value"], {"n": ("sum", "cn")},
+                                  inclusive=True)
+    nb = base.groupBy("feature").agg(F.sum("cb").alias("nb"))
+    nn = counts.groupBy(*by, "feature").agg(F.sum("cn").alias("nn"))
+    # between two values of a group only the base's share moves, so the gap is widest at their ends
+    gap = F.greatest(
+        F.abs(F.col("b") / F.col("nb") - F.col("n") / F.col("nn")),
+        F.abs((F.col("b") - F.col("cb")) / F.col("nb") - (F.col("n") - F.col("cn")) / F.col("nn")))
+    apart = (new_upto.join(base_upto, ["feature", "value"]).join(F.broadcast(nb), "feature")
+             .join(nn, [*by, "feature"]).groupBy(*by, "feature")
+             .agg(F.max(gap).alias("statistic"), F.first("nn").alias("rows"))
+             .withColumn("drifted", F.col("statistic") > F.lit(THRESHOLD)))
+    parts = [df.select(*by, "feature", F.lit(method).alias("method"), F.col("rows").alias("new_rows"),
+                       "statistic", "drifted") for method, df in (("psi", shifted), ("ks", apart))]
+    return parts[0].unionByName(parts[1])

@@ -43,14 +43,17 @@ def split_fields(line: Column) -> Column:
 
 def file_lines(files: DataFrame, path: str = "path", content: str = "content") -> DataFrame:
     """One row per non-empty line after the header: path, line_number (header is 1), the
-    line's text without its line end, the line's fields and the file's header fields."""
+    line's text without its line end, the line's fields and the file's header fields, and what
+    else is known of the file."""
+    known = [c for c in files.columns if c not in (path, content)]
     text = F.regexp_replace(F.decode(F.col(content), "UTF-8"), "^﻿", "")
-    per_file = files.select(F.col(path).alias("path"),
+    per_file = files.select(*known, F.col(path).alias("path"),
                             F.split(text, "\n", -1).alias("_lines"))
     per_file = per_file.withColumn(
         "header", split_fields(F.regexp_replace(F.element_at("_lines", 1), "\r$", "")))
-    lines = per_file.select("path", "header", F.posexplode("_lines").alias("_pos", "_raw"))
-    lines = lines.select("path", "header", (F.col("_pos") + 1).cast("int").alias("line_number"),
+    lines = per_file.select(*known, "path", "header",
+                            F.posexplode("_lines").alias("_pos", "_raw"))
+    lines = lines.select(*known, "path", "header", (F.col("_pos") + 1).cast("int").alias("line_number"),
                          F.regexp_replace("_raw", "\r$", "").alias("line"))
     lines = lines.filter((F.col("line_number") > 1) & (F.col("line") != ""))
     # a large file arrives as one row; spread its lines over tasks before parsing them
@@ -81,10 +84,10 @@ def _typed(raw: Column, dtype: str) -> Column:
     return value.otherwise(raw.try_cast(dtype))
 
 
-def checked_lines(files: DataFrame, fields=PASSENGER_FIELDS) -> DataFrame:
+def checked_lines(files: DataFrame, fields=PASSENGER_FIELDS, **more: Column) -> DataFrame:
     """Every data line with its typed values and ``reason``: NULL (accepted), 'field_count'
-    or 'bad_number'. Lines are parsed once; callers that read the result more than once
-    should materialize it."""
+    or 'bad_number'. ``more`` adds columns over ``header`` and what is known of the file. Lines are
+    parsed once; callers that read the result more than once should materialize it."""
     lines = file_lines(files)
     raws = {n: _raw_field(n) for n, _ in fields}
     numbers = [_number_ok(raws[n], t) for n, t in fields if t != "string"]
@@ -94,7 +97,8 @@ def checked_lines(files: DataFrame, fields=PASSENGER_FIELDS) -> DataFrame:
     reason = (F.when(F.size("fields") != F.size("header"), F.lit("field_count"))
                .when(~all_ok, F.lit("bad_number")))
     return lines.select("path", "line_number", "line", reason.alias("reason"),
-                        *[_typed(raws[n], t).alias(n) for n, t in fields])
+                        *[_typed(raws[n], t).alias(n) for n, t in fields],
+                        *[c.alias(n) for n, c in more.items()])
 
 
 def accepted_rows(checked: DataFrame, fields=PASSENGER_FIELDS) -> DataFrame:

@@ -126,3 +126,36 @@ def roc_auc_binned(df: DataFrame, label: str | Column = "label",
     joined = join_on_keys(totals, binned, list(by), "left")
     return joined \
         .select(*by, "positives", "negatives", "auc")
+
+
+def best_thresholds(df: DataFrame, label: str | Column = "label",
+                    score: str | Column = "probability", by: tuple[str, ...] = ()) -> DataFrame:
+    """Per group the threshold with the highest F1 of class 1, that F1, and the F1 at 0.5.
+
+    Rows scored strictly above a threshold are predicted 1. Thresholds are 0 and every usable
+    score; the lowest wins among equals. All are NULL in a group without usable positives. Only
+    counts per distinct score are compared, with running counts from one range sort, so a group
+    that holds most of the rows is not gathered.
+    """
+    counts = materialize(score_counts(df, label, score, by))
+    at_most = running_sums(counts, list(by), "score", {"p_upto": "p", "n_upto": "n"}, inclusive=True)
+    totals = counts.groupBy(*by).agg(
+        F.sum("p").alias("all_p"), F.sum("n").alias("all_n"),
+        *[F.sum(F.when(F.col("score") <= t, F.col(c)).otherwise(0)).alias(f"{c}_{name}")
+          for name, t in (("zero", 0.0), ("half", 0.5)) for c in "pn"])
+
+    def f1_above(p: str, n: str) -> Column:
+        tp, fp = F.col("all_p") - F.col(p), F.col("all_n") - F.col(n)
+        return F.when(tp > 0, 2 * tp / (F.col("all_p") + tp + fp)).otherwise(0.0)
+
+    better = lambda f1, threshold: F.struct(f1.alias("f1"), (-threshold).alias("low"))
+    # a probability of 0 gives the same prediction as the threshold 0 itself
+    scored = join_on_keys(at_most.where("score > 0"), totals, list(by)).groupBy(*by).agg(
+        F.max(better(f1_above("p_upto", "n_upto"), F.col("score"))).alias("best"))
+    best = F.greatest(better(f1_above("p_zero", "n_zero"), F.lit(0.0)),
+                      F.coalesce("best", better(F.lit(-1.0), F.lit(0.0))))
+    joined = join_on_keys(totals, scored, list(by), "left") if by else totals.join(scored)
+    has = lambda c: F.when(F.col("all_p") > 0, c)
+    return joined.withColumn("best", best).select(
+        *by, has(F.abs(F.col("best.low"))).alias("threshold"), has(F.col("best.f1")).alias("best_f1"),
+        has(f1_above("p_half", "n_half")).alias("f1_at_half"))

@@ -36,13 +36,16 @@ def validate(df: DataFrame, body: str = "body", fields=FIELDS) -> DataFrame:
     nine typed values (meaningful only for valid rows)."""
     # Both parses run once per row, as the output of a generator: a filter on the outcome
     # can then not be pushed below them, where it would re-run the parses per reference.
-    # Written as the only element of a list, a body that is not exactly one object shows.
-    listed = F.concat(F.lit("["), F.col(body), F.lit("]"))
+    # Written into a list before a mark of its own, a body that is not exactly one object shows:
+    # anything after its object hides the mark or moves it, and no body holds its own digest.
+    mark = F.md5(F.col(body).cast("binary"))
+    listed = F.concat(F.lit("["), F.col(body), F.lit(',{"end":"'), mark, F.lit('"}]'))
     parsed = df.select("*", F.inline(F.array(F.struct(
         F.from_json(listed, "array<map<string,string>>", STRICT).alias("_maps"),
         F.from_json(listed, f"array<struct<{record_schema(fields)}>>", STRICT).alias("_records")))))
     as_map, typed = F.get("_maps", F.lit(0)), F.get("_records", F.lit(0))
-    is_object = (F.size("_maps") == 1) & as_map.isNotNull()
+    is_object = ((F.size("_maps") == 2) & as_map.isNotNull()
+                 & (F.get("_maps", F.lit(1)).getItem("end") == mark))
     missing = _any([~F.map_contains_key(as_map, f) | as_map.getItem(f).isNull() for f in fields])
     bad_int = [typed.getField(f).isNull() for f in fields if f in INT_FIELDS]
     # a JSON number is never NaN or infinite; those only come from quoted special strings

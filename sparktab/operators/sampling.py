@@ -1,13 +1,16 @@
-"""Train/validation splits: a keyed one that ignores layout, and the seeded random one."""
+"""Train/validation splits, by key or at random, and columns put in random order."""
 
 from __future__ import annotations
 
+import hashlib
 import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparktab.functions.encoding import keyed_hash_prefix
+from sparktab.operators.prefix import running_aggregates
+from sparktab.sources.workspace import materialize
 
 
 def hash_threshold(fraction: float, chars: int = 8) -> str:
@@ -48,3 +51,31 @@ def split(df: DataFrame, weights=(0.8, 0.2), seed: int = 42, key: str | None = N
     if key is not None:
         return keyed_split(df, key, weights[0] / sum(weights), seed, part_col)
     return random_split(df, weights, seed, part_col=part_col)
+
+
+def shuffled_columns(df: DataFrame, columns: tuple[str, ...], seed: int = 42) -> DataFrame:
+    """``df`` once per column, named by ``shuffled``, with that column's values in random order
+    among the rows, and once as it is, where ``shuffled`` is NULL.
+
+    The rows are numbered in two random orders. Row ``i`` of the first takes the value of row
+    ``i + shift`` of the second, with another shift for each column, so every value occurs as often
+    as before, and no order is made in one task. The orders follow from hashes of the rows' values:
+    the same rows and seed give the same result however the rows are laid out.
+    """
+    hashed = {f"_order{n}": F.xxhash64(F.lit(seed + n), *df.columns) for n in (0, 1)}
+    rows = materialize(df.withColumns({**hashed, "_one": F.lit(1)}))
+    total = rows.count()
+    for n in (0, 1):
+        # rows that are equal throughout may take each other's place
+        rows = running_aggregates(rows, [], [f"_order{n}", *df.columns], {f"_at{n}": ("sum", "_one")})
+    rows = materialize(rows)
+    shift = {c: int(hashlib.md5(f"{seed}:{c}".encode()).hexdigest(), 16) % max(total, 1)
+             for c in columns}
+    given = rows.select(F.inline(F.array(*[
+        F.struct(F.pmod(F.col("_at1") - shift[c], F.lit(max(total, 1))).alias("_at0"),
+                 F.lit(c).alias("shuffled"), F.col(c).cast("double").alias("_value"))
+        for c in columns])))
+    taken = rows.join(given, "_at0").select("shuffled", *[
+        F.when(F.col("shuffled") == c, F.col("_value").cast(df.schema[c].dataType))
+         .otherwise(F.col(c)).alias(c) if c in columns else F.col(c) for c in df.columns])
+    return taken.unionByName(rows.select(F.lit(None).cast("string").alias("shuffled"), *df.columns))

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktab.operators import drift
 from sparktab.operators.asof import DAY_MICROS
 from sparktab.operators.features import featurize
+from sparktab.operators.landing import accepted_rows, checked_lines
 from sparktab.operators.requests import valid_requests
 from sparktab.sources.tables import table
-from sparktab.spec import PASSENGERS
+from sparktab.sources.workspace import run_folder
+from sparktab.spec import PASSENGERS, FeatureSpec
 
 
 def _base(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,6 +54,25 @@ def serving_drift_ks(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("feature", "statistic", "drifted")
 
 
+def save_profile(base: DataFrame, path: str, features=PASSENGERS.features) -> None:
+    """Write the drift profile of featurized training rows."""
+    drift.profile(base, features).write.mode("overwrite").parquet(path)
+
+
+def check_files(files: DataFrame, profile: DataFrame, spec: FeatureSpec = PASSENGERS) -> DataFrame:
+    """Drift of every landed file's accepted rows from a saved profile, before the file is used."""
+    rows = accepted_rows(checked_lines(files))
+    featurized = featurize(rows, replace(spec, id_col="path"), keep_label=False)
+    return drift.drift_from_profile(profile, featurized, spec.features, ("path",), spec.categorical)
+
+
+def landed_file_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drift of every landed file from the saved profile of the training passengers."""
+    path = f"{run_folder(spark, 'drift-profile')}/passengers"
+    save_profile(_base(spark, data_dir), path)
+    return check_files(table(spark, data_dir, "raw_files"), spark.read.parquet(path))
+
+
 def utc_day(col: str) -> F.Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(F.col(col)) / F.lit(DAY_MICROS)).cast("int"))

@@ -35,13 +35,14 @@ def read_raw(spark: SparkSession, path: str, spec: FeatureSpec = PASSENGERS) ->
 
 
 def prepare(spark: SparkSession, train_in: str, score_in: str, train_out: str, score_out: str,
-            label_col: str = "Survived", spec: FeatureSpec = PASSENGERS) -> None:
+            label_col: str = "Survived", spec: FeatureSpec = PASSENGERS,
+            keep_score_label: bool = False) -> None:
     """The preprocessing job: featurize the training and scoring inputs with one recipe and
     overwrite two headed CSV folders, the training one with its label, the scoring one
-    without (scoring data never carries a label)."""
+    without, unless it is to be tested on (``keep_score_label``)."""
     spec = replace(spec, label_col=label_col)
     train = featurize(read_raw(spark, train_in, spec), spec, keep_label=True)
-    score = featurize(read_raw(spark, score_in, spec), spec, keep_label=False)
+    score = featurize(read_raw(spark, score_in, spec), spec, keep_label=keep_score_label)
     write_csv(train, train_out)
     write_csv(score, score_out)
 

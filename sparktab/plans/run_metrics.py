@@ -108,6 +108,34 @@ def run_evaluation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{out}/metrics", f"{out}/runs", f"{data_dir.rstrip('/')}/runs.parquet")
 
 
+def decision_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run the probability threshold with the best F1, and what 0.5 gives instead."""
+    return metrics.best_thresholds(table(spark, data_dir, "val_predictions"), "label",
+                                   F.get("probability", F.lit(1)), RUN)
+
+
+DECISION_THRESHOLDS_SQL = """
+WITH u AS (SELECT run_id, label, probability[2] AS p FROM val_predictions
+           WHERE label IN (0, 1) AND probability[2] IS NOT NULL AND NOT isnan(probability[2])),
+c AS (SELECT run_id, p, SUM(label) AS pos, SUM(1 - label) AS neg FROM u GROUP BY ALL
+      UNION ALL SELECT DISTINCT run_id, t, 0, 0 FROM u, (VALUES (0.0), (0.5)) AS v(t)),
+d AS (SELECT run_id, p, SUM(pos) AS pos, SUM(neg) AS neg FROM c GROUP BY ALL),
+above AS (SELECT run_id, p, SUM(pos) OVER w AS tp, SUM(neg) OVER w AS fp,
+                 SUM(pos) OVER (PARTITION BY run_id) AS positives FROM d
+          WINDOW w AS (PARTITION BY run_id ORDER BY p DESC ROWS BETWEEN UNBOUNDED PRECEDING
+                       AND CURRENT ROW EXCLUDE CURRENT ROW)),
+f AS (SELECT run_id, p, positives, p IN (SELECT 0.0 UNION SELECT u.p FROM u
+                                        WHERE u.run_id = above.run_id) AS offered,
+             CASE WHEN coalesce(tp, 0) = 0 THEN 0.0 ELSE 2 * tp / (positives + tp + fp) END AS f1
+      FROM above),
+best AS (SELECT run_id, arg_max(p, (f1, -p)) FILTER (offered) AS threshold,
+                max(f1) FILTER (offered) AS best_f1, max(f1) FILTER (p = 0.5) AS f1_at_half
+         FROM f WHERE positives > 0 GROUP BY run_id)
+SELECT r.run_id, threshold, best_f1, f1_at_half
+FROM (SELECT DISTINCT run_id FROM val_predictions) r LEFT JOIN best USING (run_id)
+"""
+
+
 def export_predictions(scored: DataFrame, id_col: str | None = "PassengerId") -> DataFrame:
     """The prediction export: id (when present), predicted class and probability text."""
     cols = [id_col] if id_col and id_col in scored.columns else []

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from sparktab.functions.encoding import class_label
 from sparktab.operators.asof import interval_lookup
 from sparktab.operators.requests import FIELDS, valid_requests
+from sparktab.operators.selection import newest_in_stage
 from sparktab.sources.tables import table
+from sparktab.sources.workspace import materialize
 
 
 def _stage_key(stage: str) -> Column:
@@ -67,6 +69,20 @@ def serving_periods(history: DataFrame, versions: DataFrame) -> DataFrame:
         F.timestamp_micros("end").alias("valid_to"), "version")
 
 
+WEIGHTS = ("intercept", *(f"w_{f}" for f in FIELDS))
+
+
+def class1_score(weights: str) -> Column:
+    """Log-odds of class 1: the features times the weights of an artifact, and its intercept."""
+    return sum((F.col(f) * F.col(f"{weights}.w_{f}") for f in FIELDS), F.col(f"{weights}.intercept"))
+
+
+def predicted(probability: Column) -> Column:
+    """The class answered for a class-1 probability; NULL without one."""
+    return F.when(probability.isNull(), None).when(
+        (probability > 0.5) & ~F.isnan(probability), 1).otherwise(0)
+
+
 def score_requests_with_registry(requests: DataFrame, versions: DataFrame, history: DataFrame,
                                  weights: DataFrame) -> DataFrame:
     """Every valid request with the version that served it and that version's answer.
@@ -75,20 +91,15 @@ def score_requests_with_registry(requests: DataFrame, versions: DataFrame, histo
     artifact has no weights.
     """
     source = versions.groupBy("model_name", "version").agg(F.first("source").alias("source"))
-    parts = ["intercept", *(f"w_{f}" for f in FIELDS)]
     known = source.join(weights, "source").select("model_name", "version",
-                                                  F.struct(*parts).alias("weights"))
+                                                  F.struct(*WEIGHTS).alias("weights"))
     served = serving_periods(history, versions) \
         .withColumn("model_name", F.split("stage_key", "\u0001")[0]) \
         .join(known, ["model_name", "version"], "left") \
         .select("stage_key", "valid_from", "valid_to", F.struct("version", "weights").alias("served"))
     asked = valid_requests(requests).withColumn("stage_key", _stage_key("model_stage"))
-    score = F.col("served.weights.intercept")
-    for f in FIELDS:
-        score = score + F.col(f) * F.col(f"served.weights.w_{f}")
-    probability = 1 / (1 + F.exp(-score))
-    prediction = F.when(probability.isNull(), None).when(
-        (probability > 0.5) & ~F.isnan(probability), 1).otherwise(0)
+    probability = 1 / (1 + F.exp(-class1_score("served.weights")))
+    prediction = predicted(probability)
     return interval_lookup(asked, "received_at", served, "stage_key", "served").select(
         "request_id", "received_at", "model_name", "model_stage",
         F.col("served.version").alias("version"), probability.alias("probability"),
@@ -102,6 +113,44 @@ def score_with_registry_models(spark: SparkSession, data_dir: str) -> DataFrame:
         "score_requests", "model_versions", "stage_history", "model_weights")))
 
 
+def compare_stages(requests: DataFrame, versions: DataFrame, weights: DataFrame) -> DataFrame:
+    """Per model with a Production and a Staging version: its valid requests, how many each version
+    predicts to be of class 1, and how many answers differ.
+
+    Each request is read once and answered by both. Requests are counted before the models are
+    joined, so a model that most of them name sends one row a task. A count that needs a version
+    without weights is NULL.
+    """
+    staged = newest_in_stage(versions).join(
+        weights.select("source", F.struct(*WEIGHTS).alias("weights")), "source", "left")
+    side = lambda stage: staged.where(F.col("_stage") == stage).select(
+        "model_name", F.col("version").alias(f"{stage}_version"), F.col("weights").alias(stage))
+    models = materialize(side("production").join(side("staging"), "model_name"))
+
+    # one row a registered model, which adaptive execution broadcasts while that is small
+    asked = valid_requests(requests).join(models, "model_name")
+    answers = {stage: predicted(1 / (1 + F.exp(-class1_score(stage))))
+               for stage in ("production", "staging")}
+    counts = asked.withColumns({f"_{stage}": answer for stage, answer in answers.items()}) \
+        .groupBy("model_name").agg(
+            F.count("*").alias("requests"),
+            *[F.sum(f"_{stage}").alias(f"{stage}_survived") for stage in answers],
+            F.count_if(F.col("_production") != F.col("_staging")).alias("changed"))
+    known = {stage: F.col(stage).isNotNull() for stage in answers}
+    count = lambda name, needs: F.when(needs, F.coalesce(name, F.lit(0))).alias(name)
+    return models.join(counts, "model_name", "left").select(
+        "model_name", "production_version", "staging_version",
+        F.coalesce("requests", F.lit(0)).alias("requests"),
+        *[count(f"{stage}_survived", has) for stage, has in known.items()],
+        count("changed", known["production"] & known["staging"]))
+
+
+def compare_staged_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers that would change if each model's Staging version took over from Production."""
+    return compare_stages(*(table(spark, data_dir, name) for name in (
+        "score_requests", "model_versions", "model_weights")))
+
+
 # Reference SQL (DuckDB dialect) over the valid requests; tests join it with them.
 SERVING_VERSION_SQL = """
 SELECT r.request_id, r.received_at, r.model_name, r.model_stage,

@@ -27,11 +27,11 @@ from sparktab.sources.artifacts import load_model, save_model, write_metrics
 from sparktab.sources.csv import write_csv
 from sparktab.sources.runlog import (RUN_KEY, RUNS_SCHEMA, VERSION_KEY, VERSIONS_SCHEMA,
                                      append_rows, conform, read_log, upsert)
-from sparktab.sources.workspace import run_folder
+from sparktab.sources.workspace import materialize, run_folder
 from sparktab.spec import PASSENGERS, FeatureSpec
 
 DEFAULT_MODEL = "passenger-survival"
-PARTITIONS = 8
+LEAST_PARTITIONS, ROWS_PER_PARTITION = 8, 250_000
 
 
 def labelled_parts(raw: DataFrame, spec: FeatureSpec = PASSENGERS, seed: int = 42,
@@ -44,10 +44,12 @@ def labelled_parts(raw: DataFrame, spec: FeatureSpec = PASSENGERS, seed: int = 4
     return keyed_split(rows, spec.id_col, train_fraction, seed)
 
 
-def laid_out(df: DataFrame, spec: FeatureSpec = PASSENGERS, partitions: int = PARTITIONS
+def laid_out(df: DataFrame, spec: FeatureSpec = PASSENGERS, partitions: int | None = None
              ) -> DataFrame:
-    """The rows in ``partitions`` partitions by id, sorted. Tree fits sample rows partition by
-    partition, so the same data and number give the same trees on any cluster."""
+    """The rows in ``partitions`` partitions by id, sorted; by default as many as their number
+    calls for. Tree fits sample rows partition by partition, so the same data give the same trees
+    on any cluster."""
+    partitions = partitions or max(LEAST_PARTITIONS, -(-df.count() // ROWS_PER_PARTITION))
     return df.repartition(partitions, spec.id_col).sortWithinPartitions(spec.id_col, *df.columns)
 
 
@@ -60,9 +62,12 @@ def validation_scores(model: PipelineModel, valid: DataFrame, spec: FeatureSpec
 
 
 def measure(scored: DataFrame) -> DataFrame:
-    """One row: exact AUC of the class-1 raw score and positive-class F1."""
-    auc = metrics.roc_auc(scored, "label", mdl.class1("rawPrediction"))
-    f1 = metrics.f1(scored, "label", "prediction")
+    """One row: exact AUC of the class-1 raw score and positive-class F1, from one pass."""
+    counts = materialize(metrics.score_counts(
+        scored, "label", mdl.class1("rawPrediction"),
+        more=tuple(metrics.confusion_columns(F.col("label"), F.col("prediction")))))
+    auc = metrics.roc_auc_of_counts(counts)
+    f1 = metrics.precision_recall_f1(counts.agg(*[F.sum(c).alias(c) for c in ("tp", "fp", "fn")]))
     return auc.crossJoin(f1).select(F.col("auc").alias("val_auc"), F.col("f1").alias("val_f1"))
 
 
@@ -160,7 +165,7 @@ def train_sweep_job(spark: SparkSession, input_path: str, export_path: str, metr
                     model_name: str, runs_path: str, registry_path: str | None = None,
                     artifacts_path: str | None = None, spec: FeatureSpec = PASSENGERS,
                     seed: int = 42, processed: bool = False,
-                    partitions: int = PARTITIONS) -> DataFrame:
+                    partitions: int | None = None) -> DataFrame:
     """The training job.
 
     Featurize the labelled input, split it by key, fit the scaler once on the training part,
@@ -170,8 +175,8 @@ def train_sweep_job(spark: SparkSession, input_path: str, export_path: str, metr
     its metrics are written to ``metrics_path`` as JSON. When ``registry_path`` is given the
     winner is registered and promoted through the gate. With ``processed`` the input is the
     preprocessing job's training output (headed CSV) instead of raw passengers. ``partitions``
-    splits the rows for the fits: raise it with the data, but keep it to repeat a result. Returns
-    the sweep's leaderboard.
+    splits the rows for the fits; by default it follows from their number. Returns the sweep's
+    leaderboard.
     """
     artifacts_path = artifacts_path or f"{runs_path.rstrip('/')}_artifacts"
     source = (read_processed if processed else read_raw)(spark, input_path, spec)

@@ -14,6 +14,8 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: Files count however old they are: by default those a week older than the newest are ignored.
+ANY_AGE = {"maxFileAge": "36500d"}
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -28,7 +30,7 @@ def stream_table(spark: SparkSession, path: str, max_files_per_trigger: int | No
     """Stream the Parquet table at ``path``: a folder of part files, or (for local files) a
     single file, whose folder is then watched for that file name only."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).options(**ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if _is_local_file(path):
@@ -66,6 +68,3 @@ def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-

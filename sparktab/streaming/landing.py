@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktab.plans.landing import ingest_files
-from sparktab.sources.streams import run_to_end
+from sparktab.sources.streams import ANY_AGE, run_to_end, stream_table
+from sparktab.sources.tables import table_path
+from sparktab.sources.workspace import run_folder
 
 LANDED_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -21,12 +23,17 @@ LANDED_SCHEMA = "path string, modificationTime timestamp, length bigint, content
 def ingest_landing_stream_job(spark: SparkSession, landing_path: str, output_path: str,
                               checkpoint_path: str, max_files_per_trigger: int | None = None
                               ) -> None:
-    """Parse every CSV file that landed under ``landing_path`` since the last run."""
-    reader = (spark.readStream.format("binaryFile").schema(LANDED_SCHEMA)
+    """Parse every CSV file that landed under ``landing_path`` since the last run, whatever its
+    age."""
+    reader = (spark.readStream.format("binaryFile").schema(LANDED_SCHEMA).options(**ANY_AGE)
                    .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing_path)
+    ingest_stream(reader.load(landing_path), output_path, checkpoint_path)
+
+
+def ingest_stream(files: DataFrame, output_path: str, checkpoint_path: str) -> None:
+    """Parse every file of a stream of (path, content) that came since the last run."""
     out = output_path.rstrip("/")
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
@@ -60,3 +67,10 @@ def landed_manifest(spark: SparkSession, output_path: str) -> DataFrame:
         .select("path", "size", "md5")
     copies = files.groupBy("md5").agg(F.count(F.lit(1)).alias("copies"))
     return files.join(copies, "md5").select("path", "size", "md5", "copies")
+
+
+def ingest_landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed passenger rows of the landed files, taken in as a stream."""
+    out = run_folder(spark, "landing-stream")
+    ingest_stream(stream_table(spark, table_path(data_dir, "raw_files")), out, f"{out}/checkpoint")
+    return landed_rows(spark, out)

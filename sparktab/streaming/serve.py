@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparktab.functions.encoding import class_label
+from sparktab.operators.features import featurize
 from sparktab.operators.requests import validate
 from sparktab.operators.selection import newest_in_stage
 from sparktab.plans.training import DEFAULT_MODEL, train_sweep_job
 from sparktab.sources.artifacts import load_model
 from sparktab.sources.runlog import VERSION_KEY, VERSIONS_SCHEMA, read_log
 from sparktab.sources.streams import run_to_end, stream_table
+from sparktab.sources.tables import table
 from sparktab.sources.workspace import run_folder
+from sparktab.spec import PASSENGERS, FeatureSpec
 
 ANSWER_SCHEMA = "request_id bigint, received_at timestamp, prediction int, prediction_label string"
 
@@ -89,3 +92,44 @@ def serve_request_stream(spark: SparkSession, data_dir: str) -> DataFrame:
               DEFAULT_MODEL, "Production", f"{out}/answers", f"{out}/quarantine",
               f"{out}/checkpoint")
     return answers(spark, f"{out}/answers")
+
+
+def passenger_requests(passengers: DataFrame, spec: FeatureSpec = PASSENGERS) -> DataFrame:
+    """A scoring request for every raw passenger row: an id of its own, the time, and the features
+    as JSON. JSON has no infinite numbers; they become text, which validation rejects."""
+    return featurize(passengers, spec, keep_label=False).select(
+        F.monotonically_increasing_id().alias("request_id"),
+        F.current_timestamp().alias("received_at"), spec.id_col, *spec.features,
+        F.to_json(F.struct(*spec.features)).alias("body"))
+
+
+def serve_and_compare(passengers: DataFrame, registry_path: str, model_name: str, stage: str,
+                      output_path: str) -> DataFrame:
+    """Serve raw passengers as a stream of requests and score the same rows in a batch.
+
+    One row a passenger row: the served class and text (NULL for a rejected request) and the class
+    from batch scoring. Requests, answers, rejects and stream state lie under ``output_path``; called
+    again after a stop, it goes on with the requests already written.
+    """
+    spark, out = passengers.sparkSession, output_path.rstrip("/")
+    passenger_requests(passengers).write.mode("ignore").parquet(f"{out}/requests")
+    serve_job(spark, f"{out}/requests", registry_path, model_name, stage, f"{out}/answers",
+              f"{out}/quarantine", f"{out}/checkpoint")
+    asked = spark.read.parquet(f"{out}/requests")
+    model = load_model(resolve_model(spark, registry_path, model_name, stage))
+    batch = model.transform(asked).select("request_id", PASSENGERS.id_col,
+                                          F.col("prediction").cast("int").alias("batch_prediction"))
+    served = answers(spark, f"{out}/answers").select(
+        "request_id", F.col("prediction").alias("served_prediction"), "prediction_label")
+    return batch.join(served, "request_id", "left").select(
+        PASSENGERS.id_col, "served_prediction", "prediction_label", "batch_prediction")
+
+
+def serve_new_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and register a model, then serve all new passengers and compare with the batch."""
+    out = run_folder(spark, "serving-passengers")
+    train_sweep_job(spark, f"{data_dir.rstrip('/')}/passengers.parquet", f"{out}/model_export",
+                    f"{out}/train_metrics", DEFAULT_MODEL, f"{out}/runs",
+                    registry_path=f"{out}/registry")
+    return serve_and_compare(table(spark, data_dir, "passengers_new"), f"{out}/registry",
+                             DEFAULT_MODEL, "Production", f"{out}/serving")

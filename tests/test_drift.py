@@ -2,9 +2,14 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from oracle import assert_same, count_reads
 from sparktab.operators import drift
+from sparktab.operators.features import featurize
+from sparktab.operators.landing import accepted_rows, checked_lines
 from sparktab.plans import drift as dp
+from sparktab.spec import PASSENGERS
 
 CASES = [
     (dp.detect_passenger_drift, dp.DETECT_DRIFT_SQL),
@@ -69,3 +74,23 @@ def test_ks_equals_largest_cdf_gap(spark, base_values, new_values):
     want = max(abs(sum(b <= p for b in base_values) / len(base_values)
                    - sum(n <= p for n in new_values) / len(new_values)) for p in points)
     assert drift.ks(base, new, ["x"]).first()["statistic"] == pytest.approx(want)
+
+
+def test_a_saved_profile_gives_the_drift_of_the_table(spark, odd_dir, scratch):
+    files = spark.read.parquet(f"{odd_dir}/raw_files.parquet")
+    base = dp._base(spark, odd_dir)
+    parts = [base.where("Age < 30 and Pclass < 3"), base.where("not (Age < 30 and Pclass < 3)")]
+    for n, part in enumerate(parts):
+        dp.save_profile(part, f"{scratch}/{n}")
+    merged = drift.merge_profiles(*[spark.read.parquet(f"{scratch}/{n}") for n in (1, 0)])
+    key = lambda r: (r["feature"], r["method"])
+    found = {(r["path"], *key(r)): r for r in dp.check_files(files, merged).collect()}
+    rows = accepted_rows(checked_lines(files)).persist()
+    sizes = {r["path"]: r["count"] for r in rows.groupBy("path").count().collect()}
+    assert len(found) == len(sizes) * 18
+    for path in sorted(sizes)[:3]:
+        new = featurize(rows.where(F.col("path") == path), PASSENGERS, keep_label=False)
+        for want in dp.detect_drift(base, new).collect():
+            got = found[path, *key(want)]
+            assert got["statistic"] == pytest.approx(want["statistic"], abs=1e-9)
+            assert (got["new_rows"], got["drifted"]) == (sizes[path], want["drifted"])

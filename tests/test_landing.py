@@ -155,3 +155,63 @@ def test_landing_stream_ingests_new_files_once(spark, odd_dir, tmp_path):
     manifest = ls.landed_manifest(spark, out).collect()
     assert len(manifest) == len(files)
     assert max(r["copies"] for r in manifest) == 2
+
+
+def test_landing_stream_takes_files_older_than_those_it_has(spark, tmp_path):
+    import os
+    import time
+
+    from sparktab.sources.streams import run_to_end, stream_table
+    from sparktab.streaming import landing as ls
+
+    folder, out, ck = tmp_path / "landing", str(tmp_path / "out"), str(tmp_path / "ck")
+    folder.mkdir()
+    month = 30 * 86_400
+
+    def land(name, age):
+        (folder / name).write_text(f"PassengerId,Name\n{len(name)},Ann\n")    # made up
+        os.utime(folder / name, (time.time() - age,) * 2)
+
+    land("new.csv", 0)
+    ls.ingest_landing_stream_job(spark, str(folder), out, ck)
+    land("older.csv", month)
+    land("newest.csv", 0)
+    ls.ingest_landing_stream_job(spark, str(folder), out, ck)
+    assert sorted(r["PassengerId"] for r in ls.landed_rows(spark, out).collect()) == [7, 9, 10]
+
+    # a stream of table files too
+    table, seen = str(tmp_path / "table"), []
+    for age in (0, month):
+        before = set(os.listdir(table)) if os.path.isdir(table) else set()
+        spark.range(age, age + 1).coalesce(1).write.mode("append").parquet(table)
+        for name in set(os.listdir(table)) - before:
+            os.utime(f"{table}/{name}", (time.time() - age,) * 2)
+        query = stream_table(spark, table).writeStream.foreachBatch(
+            lambda batch, _: seen.extend(r["id"] for r in batch.collect())).option(
+            "checkpointLocation", f"{ck}-table").trigger(availableNow=True).start()
+        run_to_end(query)
+    assert seen == [0, month]
+
+
+def test_stream_of_landed_rows_equals_the_batch(spark, odd_dir):
+    from sparktab.streaming import landing as ls
+
+    assert _spark_rows(ls.ingest_landing_stream(spark, odd_dir)) == \
+        _spark_rows(lp.ingest_landing_files(spark, odd_dir))
+
+
+def test_csv_files_of_one_folder_may_order_their_columns_differently(spark, tmp_path):
+    from sparktab.sources.csv import read_csv
+
+    # made-up passengers
+    (tmp_path / "a.csv").write_text("PassengerId,Pclass,Age\n1,3,22.5\n")
+    (tmp_path / "b.csv").write_text("Age,PassengerId,Pclass\n40,2,1\nold,3,2\n")
+    (tmp_path / "c.csv").write_text("PassengerId,Fare\n4,7.5\n")
+    types = {"PassengerId": "bigint", "Age": "double", "Fare": "double", "Name": "string"}
+    rows = read_csv(spark, str(tmp_path), types)
+    assert rows.columns == ["PassengerId", "Age", "Fare"]
+    assert sorted(map(tuple, rows.collect())) == [
+        (1, 22.5, None), (2, 40.0, None), (3, None, None), (4, None, 7.5)]
+    (tmp_path / "one").mkdir()
+    (tmp_path / "one" / "only header.csv").write_text("PassengerId,Age\n")
+    assert read_csv(spark, str(tmp_path / "one"), types).count() == 0

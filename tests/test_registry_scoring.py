@@ -39,3 +39,34 @@ def test_the_request_log_is_scanned_once(spark, sf_small):
     assert plan.toString().count("body#") and plan.toString().count("request_id#") > 0
     leaves = [plan.collectLeaves().apply(i).toString() for i in range(plan.collectLeaves().size())]
     assert sum("body#" in leaf for leaf in leaves) == 1
+
+
+def test_staged_versions_equal_scoring_each_request_twice(spark, odd_dir):
+    names = ("score_requests", "model_versions", "model_weights")
+    requests, versions, weights = (spark.read.parquet(f"{odd_dir}/{n}.parquet") for n in names)
+    # one model loses the weights of its Staging version
+    staged = {}
+    for v in sorted(versions.collect(), key=lambda v: (v.created_at, v.version)):
+        staged[v.model_name, v.current_stage.lower()] = v
+    lost = next(v.source for (m, s), v in sorted(staged.items())
+                if s == "staging" and (m, "production") in staged)
+    weights = weights.where(F.col("source") != lost)
+    known = {w.source: w for w in weights.collect()}
+    asked = valid_requests(requests).collect()
+
+    def survived(version, request):
+        w = known[version.source]
+        return w.intercept + sum(w[f"w_{f}"] * request[f] for f in scoring.FIELDS) > 0
+
+    want = set()
+    for model in {m for m, _ in staged}:
+        pair = [staged.get((model, s)) for s in ("production", "staging")]
+        if None in pair:
+            continue
+        mine = [r for r in asked if r.model_name == model]
+        said = [[survived(v, r) for r in mine] if v.source in known else None for v in pair]
+        want.add((model, pair[0].version, pair[1].version, len(mine),
+                  *[None if s is None else sum(s) for s in said],
+                  None if None in said else sum(a != b for a, b in zip(*said))))
+    found = scoring.compare_stages(requests, versions, weights)
+    assert {tuple(r) for r in found.collect()} == want and any(None in r for r in want)

@@ -48,6 +48,8 @@ def _with(**changes):
     (_with(IsAlone=True), "type"),
     ('{"Pclass":3,"Sex":1', "unparsable"),
     ("[" + json.dumps(GOOD) + "]", "unparsable"),
+    *[(json.dumps(GOOD) + end, "unparsable") for end in
+      ("]", "] trailing", "],[", "] x }", ",", ',{"end":"x"}', ',{"end":"x"}]', " {}")],
     ("", "unparsable"),
     (None, "unparsable"),
     ("null", "unparsable"),

@@ -68,4 +68,4 @@ def test_the_layout_for_fits_ignores_the_input_partitions(spark):
     placed = lambda df: [tuple(r) for r in training.laid_out(df).select(
         F.spark_partition_id(), "PassengerId", "x").collect()]
     assert placed(rows.repartition(3)) == placed(rows.repartition(7, "x"))
-    assert len({p[0] for p in placed(rows)}) == training.PARTITIONS
+    assert len({p[0] for p in placed(rows)}) == training.LEAST_PARTITIONS

@@ -1,6 +1,7 @@
 import pytest
 
 from oracle import assert_same, count_reads
+from sparktab.operators import metrics
 from sparktab.plans import run_metrics as rm
 
 CASES = [
@@ -12,6 +13,7 @@ CASES = [
     (rm.logged_vs_measured_auc, rm.LOGGED_VS_MEASURED_AUC_SQL),
     (rm.upsert_evaluation_runs, rm.UPSERT_EVALUATION_RUNS_SQL),
     (rm.run_calibration, rm.RUN_CALIBRATION_SQL),
+    (rm.decision_thresholds, rm.DECISION_THRESHOLDS_SQL),
 ]
 
 
@@ -39,3 +41,23 @@ def test_evaluation_summary_reads_predictions_once(spark, odd_dir):
     counted, reads = count_reads(preds, "label")
     rm.evaluation_summary(counted).collect()
     assert reads.value == preds.count()
+
+
+def test_thresholds_equal_a_trial_of_each(spark):
+    # made-up scores: ties, a score of 0, one above 1, unusable rows, groups without a class
+    rows = [("a", 1, 0.9), ("a", 0, 0.9), ("a", 1, 0.4), ("a", 0, 0.2), ("a", 1, 0.0), ("a", None, 0.3),
+            ("a", 2, 0.8), ("a", 1, float("nan")), ("b", 1, 0.5), ("b", 0, 0.5), ("b", 0, 0.6),
+            ("c", 0, 0.7), ("d", None, 0.1), ("e", 1, 0.0), ("f", 1, 0.7), ("f", 1, 0.8)]
+    df = spark.createDataFrame(rows, "g string, label int, probability double")
+    got = {r["g"]: tuple(r)[1:] for r in metrics.best_thresholds(df, by=("g",)).collect()}
+    for group in "abcdef":
+        usable = [(y, p) for g, y, p in rows if g == group and y in (0, 1) and p == p]
+
+        def f1(t):
+            tp, fp, fn = (sum((y, p > t) == case for y, p in usable)
+                          for case in ((1, True), (0, True), (1, False)))
+            return 2 * tp / (2 * tp + fp + fn) if tp else 0.0
+
+        best = max((f1(t), -t) for t in {0.0, *(p for _, p in usable)})
+        want = (-best[1], best[0], f1(0.5)) if any(y == 1 for y, _ in usable) else (None,) * 3
+        assert got[group] == pytest.approx(want)
