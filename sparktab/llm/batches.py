@@ -25,6 +25,12 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let go of the shuffle files that no table needs any more. Spark deletes them once the
+    driver's memory is cleaned up, which may otherwise be long after the disks are full."""
+    spark.sparkContext._jvm.System.gc()
+
+
 def schema_with(df: DataFrame, **types: str) -> StructType:
     """The schema of ``df`` with more columns at its end."""
     more = StructType.fromDDL(", ".join(f"`{n}` {t}" for n, t in types.items()))
@@ -97,17 +103,20 @@ def hash_words(table: WordTable, words: list[bytes]) -> np.ndarray:
 
 
 class IdFilter:
-    """A one-hash filter of fixed size over 64-bit values: may say yes wrongly, never no.
+    """A one-hash filter over 64-bit values: may say yes wrongly, never no.
 
-    It is built by an aggregate and holds ``2 ** bits`` bits however many values there are, so
-    it can be sent to every task; an exact join must follow.
+    It is built by an aggregate and has at least eight bits a value, but never more than
+    ``2 ** MOST_BITS`` (64 MB), so it can be sent to every task; an exact join must follow.
     """
 
+    LEAST_BITS, MOST_BITS = 24, 29
+
     def __init__(self, data: np.ndarray, bits: int):
         self.data, self.bits = data, bits
 
     @classmethod
-    def of(cls, df: DataFrame, column: str, bits: int = 24) -> IdFilter:
+    def of(cls, df: DataFrame, column: str) -> IdFilter:
+        bits = min(max(cls.LEAST_BITS, (8 * df.count()).bit_length()), cls.MOST_BITS)
         slot = F.expr(f"pmod({column}, {1 << bits}) + 1")  # parts count from 1 for slots from 1
         parts = (df.select(slot.alias("slot")).groupBy(F.bitmap_bucket_number("slot").alias("part"))
                  .agg(F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("bitmap")))

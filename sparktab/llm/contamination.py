@@ -9,7 +9,6 @@ ones remain.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Iterator
 
 import numpy as np
@@ -95,9 +94,8 @@ def _document_grams(wanted: IdFilter, short: list[int]):
                     rows += _grams(words, at, hashes[at], size, whole)
                 totals.append(len(words))
                 found.append(rows)
-            first = int.from_bytes(os.urandom(5), "little") << 22
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(first, first + len(totals))), batch.column("doc_id"),
+                [batch.column("row"), batch.column("doc_id"),
                  pa.array(totals, pa.int64()), pa.array(found, HITS)],
                 ["row", "doc_id", "n_words", "hits"])
     return run
@@ -127,7 +125,8 @@ def find_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
              .agg(F.collect_set("item_id").alias("item_ids"))
              .withColumnsRenamed({"before": "b", "here": "h", "after": "a"}))
     kind = documents.schema["doc_id"].dataType.simpleString()
-    docs = stored(documents.select("doc_id", "text").mapInArrow(
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    docs = stored(rows.mapInArrow(
         _document_grams(IdFilter.of(items, "gram"), short),
         f"row long, doc_id {kind}, n_words long, hits {HIT}"),
         "document-grams")

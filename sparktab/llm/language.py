@@ -26,7 +26,9 @@ SAMPLE_PER_LANGUAGE, WORDS_PER_LANGUAGE = 400, 40_000
 PASSES, RATE, SEQUENCE, BATCH = 4, 0.3, 32, 64
 BLOCK = 32
 UNKNOWN = "und"
-WORDS = re.compile(r"[^\W\d_]+").findall
+# signs that count as part of words but are no letters, such as fractions and raised digits
+NUMERALS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha())
+WORDS = re.compile(rf"[^\W_{NUMERALS}]+").findall
 
 
 def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -241,15 +243,17 @@ def fit_languages(labelled: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE)
 
 
 def detect_language(documents: DataFrame, model: Chain | None, column: str = "lang_pred",
-                    score: str = "lang_score") -> DataFrame:
-    """``documents`` with the language of most words of each ``text`` and the share of the
-    words' probability that it holds (0 to 1).
+                    score: str = "lang_score", known: str | None = None) -> DataFrame:
+    """``documents`` with the language of most words of each ``text``, the share of the
+    words' probability that it holds (0 to 1). With ``known``, that column gets the share of words
+    that are likelier of one language than of all others together.
 
     Columns of these names are replaced. A text that is null or has no letter, or any text when
     there is no model, is ``UNKNOWN`` with score 0.
     """
     held = documents.sparkSession.sparkContext.broadcast(model)
-    plain = documents.drop(column, score)
+    more = {column: "string", score: "double"} | ({known: "double"} if known else {})
+    plain = documents.drop(*more)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chain = held.value
@@ -258,16 +262,20 @@ def detect_language(documents: DataFrame, model: Chain | None, column: str = "la
         for batch in text_slices(batches, limit=2 << 20):
             found = [WORDS(t.decode().lower()) if chain else [] for t in utf8(batch.column("text"))]
             counts = np.array([len(w) for w in found])
-            best, share = np.full(len(found), len(names) - 1), np.zeros(len(found))
+            best, (share, sure) = np.full(len(found), len(names) - 1), np.zeros((2, len(found)))
             if counts.any():
                 chance = marginals(table([w for words in found for w in words]), counts,
                                    chain.steps)
                 some = np.flatnonzero(counts)
-                parts = np.add.reduceat(chance, (np.cumsum(counts) - counts)[some])
+                starts = (np.cumsum(counts) - counts)[some]
+                sure[some] = np.add.reduceat(chance.max(axis=1) > 0.5, starts, dtype=float)
+                sure[some] /= counts[some]
+                parts = np.add.reduceat(chance, starts)
                 parts /= counts[some, None]
                 best[some], share[some] = parts.argmax(axis=1), parts.max(axis=1)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(names[best], pa.string()),
-                 pa.array(np.minimum(share, 1.0))], [*batch.schema.names, column, score])
+            added = [pa.array(names[best], pa.string()), pa.array(np.minimum(share, 1.0)),
+                     pa.array(sure)][:len(more)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *added],
+                                             [*batch.schema.names, *more])
 
-    return plain.mapInArrow(run, schema_with(plain, **{column: "string", score: "double"}))
+    return plain.mapInArrow(run, schema_with(plain, **more))

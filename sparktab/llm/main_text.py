@@ -9,6 +9,7 @@ belong to the article too. Text that stands directly in an element counts as a c
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 from math import e, log
@@ -55,26 +56,28 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "br", "cite", "code"
 ENDS = {"p": None, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"},
         "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"}, "option": {"option"}}
 WHOLE = {"article", "main"}
-LINE = 500      # characters of markup
 
 
 class Node:
     """A block element with its blocks of text and child elements in page order, or, with
     ``text``, a block of text."""
 
-    __slots__ = ("name", "parent", "parts", "text", "skip", "named", "plain", "chars", "tags", "link_chars",
-                 "link_tags", "density")
+    __slots__ = ("name", "parent", "parts", "text", "skip", "named", "whole", "extra", "plain", "chars",
+                 "tags", "link_chars", "link_tags", "density")
 
     def __init__(self, name: str, parent: Node | None, skip: bool = False, named: str = ""):
         self.name, self.parent, self.parts, self.skip, self.named = name, parent, [], skip, named
+        # whether an article is around it, and the nearest element around it that is named extra
+        self.whole = name in WHOLE or parent is not None and parent.whole
+        self.extra = self if named == "extra" else parent and parent.extra
         self.text = ""
         self.chars = self.link_chars = self.link_tags = 0
         self.tags = 1
 
 
-def is_furniture(name: str, attributes: str, inside: set[str]) -> bool:
+def is_furniture(name: str, attributes: str, in_article: bool) -> bool:
     """Whether an element is hidden or furniture whatever it holds."""
-    return (name in FURNITURE or name == "header" and not inside & WHOLE
+    return (name in FURNITURE or name == "header" and not in_article
             or bool(attributes) and HIDDEN.search(attributes) is not None)
 
 
@@ -94,17 +97,13 @@ def named_as(name: str, attributes: str) -> str:
     return found
 
 
-def is_line(html: str) -> bool:
-    """Whether this can be a part of a line: short and without blocks and line breaks."""
-    return len(html) <= LINE and all(
-        not m[2] or m[2].lower() in INLINE - {"br"} for m in MARKUP.finditer(html))
-
-
 def parse(html: str) -> Node:
     """The block elements of a page; missing and stray end tags are tolerated."""
     root = node = Node("body", None)
     at, link, text = 0, 0, []
     tags = link_tags = link_chars = 0       # of the open block of text
+    opened: Counter[str] = Counter()        # elements around the node, by name
+    endless = set()                         # inline elements without a further end tag
 
     def block():
         nonlocal tags, link_tags, link_chars
@@ -146,49 +145,39 @@ def parse(html: str) -> Node:
                 link = not mark[1]
                 link_tags += link
             tags += not mark[1]
-            if mark[1] and node.name == name:
-                block()
-                node = node.parent
-            elif not mark[1] and mark[3] and name not in VOID and (
-                    (hidden := is_furniture(name, mark[3], WHOLE)) or named_as(name, mark[3])):
+            if not mark[1] and mark[3] and name not in VOID | endless and is_furniture(
+                    name, mark[3], True):
                 end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
-                if not end:
-                    continue
-                if hidden or name == "a" or is_line(html[at:end.start()]):
-                    # hidden or furniture inside a line: leave out up to its end
+                if end:         # hidden: leave out up to its end
                     at, link = end.end(), link and name != "a"
                 else:
-                    block()
-                    child = Node(name, node, node.skip, named_as(name, mark[3]))
-                    node.parts.append(child)
-                    node = child
+                    endless.add(name)
             continue
         block()
         if name in ("html", "body"):
             continue
         if mark[1]:
-            up = node
-            while up.parent and up.name != name:
-                up = up.parent
-            if up.parent:
-                node, link = up.parent, 0
+            if opened[name]:
+                link, closed = 0, None
+                while closed != name:
+                    closed, node = node.name, node.parent
+                    opened[closed] -= 1
             continue
         link = 0
         while node.parent and (node.name == "p" or name in ENDS and node.name in (ENDS[name] or ())):
+            opened[node.name] -= 1
             node = node.parent
         if name in VOID:
             node.tags += 1
             continue
-        above, up = set(), node
-        while up:
-            above.add(up.name)
-            if name == "h1" and up.named == "extra":     # the title of the page is in it
-                up.named = "furniture"
-            up = up.parent
-        child = Node(name, node, node.skip or is_furniture(name, mark[3], above),
-                     named_as(name, mark[3]))
-        node.parts.append(child)
-        node = child
+        if name == "h1":        # the title of the page: what it is in holds the article
+            while node.extra and node.extra.named == "extra":
+                node.extra.named = "furniture"
+                node.extra = node.extra.parent.extra
+        node = Node(name, node, node.skip or is_furniture(name, mark[3], node.whole),
+                    named_as(name, mark[3]))
+        node.parent.parts.append(node)
+        opened[name] += 1
     block()
     return root
 
@@ -201,23 +190,19 @@ def _drop_named(root: Node) -> None:
         nodes += [x for x in node.parts if not x.skip]
     if not any(n.named for n in nodes):
         return
-    for node in reversed(nodes):
-        node.plain = max(0, node.chars - node.link_chars) + sum(
-            x.plain for x in node.parts if not x.skip)
     for kind in ("extra", "furniture"):
+        for node in reversed(nodes):
+            node.plain = max(0, node.chars - node.link_chars) + sum(
+                x.plain for x in node.parts if not x.skip)
         gone, kept = [], [root]
         for node in kept:
             for x in node.parts:
                 if not x.skip:
                     goes = x.named == kind and (kind == "extra" or 2 * x.plain <= root.plain)
                     (gone if goes else kept).append(x)
-        if root.plain and sum(x.plain for x in gone) >= root.plain:
-            continue
-        for x in gone:
-            x.skip, up = True, x.parent
-            while up:
-                up.plain -= x.plain
-                up = up.parent
+        if not root.plain or sum(x.plain for x in gone) < root.plain:
+            for x in gone:
+                x.skip = True
 
 
 def _measure(root: Node) -> list[Node]:
@@ -264,15 +249,14 @@ def main_text(html: str) -> str:
     while node.parent:
         node = node.parent
         path.append(node)
-    whole = [n for n in path if n.name in WHOLE]
-    if whole:
-        return "\n\n".join(_blocks(whole[-1].parts))
     least = min(n.density for n in path)
-    chosen = best.parts
+    before, after = [], []      # of the chosen subtree, from the inside out
     for inner, outer in zip(path, path[1:]):
-        chosen = [part for x in outer.parts for part in
-                  (chosen if x is inner else [x] if x.density >= least else [])]
-    return "\n\n".join(_blocks(chosen))
+        at = next(i for i, x in enumerate(outer.parts) if x is inner)
+        dense = [x.density >= least for x in outer.parts]
+        before += [x for x, keep in zip(outer.parts[:at][::-1], dense[:at][::-1]) if keep]
+        after += [x for x, keep in zip(outer.parts[at + 1:], dense[at + 1:]) if keep]
+    return "\n\n".join(_blocks(before[::-1] + best.parts + after))
 
 
 def extract_main_text(pages: DataFrame, html: str = "html", column: str = "text") -> DataFrame:

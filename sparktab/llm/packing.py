@@ -9,6 +9,7 @@ no shuffle and a bounded amount of memory.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -24,6 +25,8 @@ LENGTH = 2048
 # how the vocabulary's makers cut text before merging bytes
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+LONG_SPACE = re.compile(r"\s{1000,10000}")
+
 
 class FreeRoom:
     """Open sequences by the room they have left; finds the least room that is large enough.
@@ -96,6 +99,19 @@ def pack(documents: list[np.ndarray], length: int, filler: int) -> Iterator[dict
                "lengths": np.concatenate(([0], ends)), "positions": positions.tobytes()}
 
 
+def parts(text: str) -> Iterator[str]:
+    """``text`` with very long white space apart from the rest, in pieces of bounded length: the
+    encoder fails on more. The parts joined are the text."""
+    at = 0
+    for space in LONG_SPACE.finditer(text):
+        if at < space.start():
+            yield text[at:space.start()]
+        yield space[0]
+        at = space.end()
+    if at < len(text):
+        yield text[at:]
+
+
 @lru_cache(maxsize=1)
 def _encoding(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines())
@@ -107,7 +123,12 @@ def byte_pair_ids(spark, ranks_file: str) -> tuple[Callable[[str], np.ndarray],
     """A function from text to byte-pair token ids with an end id, and that end id."""
     ranks = Path(ranks_file).read_bytes()
     held, end = spark.sparkContext.broadcast(ranks), len(ranks.splitlines())
-    return lambda text: np.append(_encoding(held.value).encode_to_numpy(text), end), end
+
+    def encode(text: str) -> np.ndarray:
+        encoding = _encoding(held.value)
+        return np.concatenate([*map(encoding.encode_to_numpy, parts(text)), [end]]).astype(np.uint32)
+
+    return encode, end
 
 
 def pack_documents(documents: DataFrame, encode: Callable[[str], np.ndarray], filler: int,

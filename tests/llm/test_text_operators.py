@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -352,6 +353,11 @@ PARAGRAPH = "A sentence of the article that is long enough to count as text, wit
     (f"<ul><li><a href=a>x</a></ul><div>{PARAGRAPH}<br><br>{PARAGRAPH}<blockquote><p>{PARAGRAPH}<p>{PARAGRAPH}"
      f"</blockquote>{PARAGRAPH}</div>", "\n\n".join(
          [(PARAGRAPH * 2).strip(), *[PARAGRAPH.strip()] * 3])),
+    # readers' comments beside an article, two articles, and a marked word inside a line
+    (f"<main><article><p>{PARAGRAPH * 3}</article><section><h2>Comments</h2><p>Hi there</section></main>",
+     (PARAGRAPH * 3).strip()),
+    (f"<article><p>{PARAGRAPH}a</article><article><p>{PARAGRAPH}b</article>", f"{PARAGRAPH}a\n\n{PARAGRAPH}b"),
+    (f"<p>{PARAGRAPH}<span class='search-hit'>{'word ' * 9}</span></p>", f"{PARAGRAPH}{'word ' * 9}".strip()),
 ])
 def test_main_text_of_made_up_pages(html, text):
     assert main_text.main_text(html) == text
@@ -362,3 +368,44 @@ def test_main_text_of_a_table_of_pages(spark):
                                   "page_id long, html string, text string")
     found = main_text.extract_main_text(pages)
     assert sorted(map(tuple, found.collect())) == [(1, ""), (2, "new")]
+
+
+def test_deep_pages_take_time_in_line_with_their_length():
+    for part in ("<div>", "<div>a", "<b hidden>", "</p></i></x>", "<ul><li>a", "<div class=ad>a"):
+        start = time.process_time()
+        main_text.main_text(part * 100_000 + "end")
+        assert time.process_time() - start < 30
+
+
+def test_white_space_of_any_length_is_packed(spark):
+    text = "a  b" + " " * 1_000_000 + "c\n" + "\n" * 5_000
+    encode, end = packing.byte_pair_ids(spark, f"{os.environ['TOKENIZER_DIR']}/{queries.RANKS}")
+    assert "".join(packing.parts(text)) == text and list(packing.parts("a  b\n")) == ["a  b\n"]
+    ids = encode(text)
+    held = packing._encoding(open(f"{os.environ['TOKENIZER_DIR']}/{queries.RANKS}", "rb").read())
+    assert ids[-1] == end and held.decode(ids[:-1].tolist()) == text
+    assert encode("").tolist() == [end]
+
+
+def test_languages_need_letters(spark, sf_small):
+    known = spark.read.parquet(f"{sf_small}/documents.parquet").select(
+        "doc_id", "text", F.col("lang").alias("language"))
+    model = language.fit_languages(known)
+    docs = spark.createDataFrame([("½ ② 12 _",), ("x²",)], "text string")
+    assert [r.lang_pred == "und" for r in language.detect_language(docs, model).collect()] == [True, False]
+
+
+def test_the_pipeline_keeps_texts_of_several_languages_and_all_columns(spark, sf_mid):
+    docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
+    # three even parts, each in another language, beside made-up signs of no known one
+    parts = [r.text for lang in ("de", "en", "fr", "es") for r in docs.where(
+        (F.col("lang") == lang) & (F.length("text") > 900)).orderBy("doc_id").limit(1).collect()][:3]
+    mixed = "\n".join(" ".join(p.split()[:60]) for p in parts)
+    odd = docs.limit(1).select(F.lit(-1).cast("long").alias("doc_id"), F.lit(mixed).alias("text"),
+                               "lang", "source", "n_chars")
+    rows = docs.unionByName(odd).withColumns({"quality_score": F.lit("q"), "found_lang": F.lit("f")})
+    left = corpus_pipeline.keep_known_language(spark, rows, sf_mid)
+    assert left.columns == rows.columns and left.where("doc_id = -1").count() == 1
+    assert left.where("found_lang != 'f'").count() == 0
+    left = corpus_pipeline.keep_good_quality(spark, rows, sf_mid)
+    assert left.columns == rows.columns and left.where("quality_score = 'q'").count() == left.count() > 0
