@@ -29,21 +29,37 @@ def _keyed(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return keyed, keyed.select(F.col(KEY).alias("doc_id"), "text")
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``docs`` has a column of that name."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts. It learns from the labelled ones."""
+    """Documents that the quality classifier accepts. It learns from the labelled ones.
+
+    Null and empty texts are judged like any other; repeated rows stay or go together.
+    """
+    score = _unused(docs, "quality_score")
     labels = table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     weights = quality.fit_quality(docs, labels)
-    scored = quality.score_quality(docs, weights, "quality_score")
-    return scored.where("quality_score >= 0.5").select(docs.columns)
+    scored = quality.score_quality(docs, weights, score)
+    return scored.where(F.col(score) >= 0.5).select(docs.columns)
 
 
 def keep_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose words are mostly of one of the corpus's languages; the language found
-    replaces a missing ``lang``."""
+    """Documents most of whose words fit one of the corpus's languages, be it always the same or
+    not; the language of most words replaces a missing ``lang``.
+
+    Texts that are null or have no letter go; repeated rows stay or go together.
+    """
     known = docs.select("doc_id", "text", F.col("lang").alias("language"))
-    found = language.detect_language(docs, language.fit_languages(known), "found", "found_score")
-    return (found.where((F.col("found") != language.UNKNOWN) & (F.col("found_score") >= 0.5))
-            .withColumn("lang", F.coalesce("lang", "found")).select(docs.columns))
+    name, score, fit = (_unused(docs, c) for c in ("found_lang", "found_score", "found_fit"))
+    found = language.detect_language(docs, language.fit_languages(known), name, score, fit)
+    return (found.where(F.col(fit) >= 0.5)
+            .withColumn("lang", F.coalesce("lang", name)).select(docs.columns))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -65,7 +81,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Piece ids of every document, packed, and the text they decode to."""
+    """Piece ids of every document, packed, and the text they decode to. A null text counts as
+    empty; repeated rows come back repeated."""
     model = f"{os.environ['TOKENIZER_DIR']}/{PIECE_MODEL}"
     return piece_encoding.encode_documents(docs, model)
 
