@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,13 +22,14 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet to the shared checkpoint folder and continue from the copy,
     so that several branches read it and lost executors cost no recomputation."""
     path = run_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def release_shuffles(spark: SparkSession) -> None:
     """Let go of the shuffle files that no table needs any more. Spark deletes them once the
     driver's memory is cleaned up, which may otherwise be long after the disks are full."""
+    gc.collect()
     spark.sparkContext._jvm.System.gc()
 
 

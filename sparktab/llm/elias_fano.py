@@ -58,6 +58,18 @@ class EliasFano:
             at += step * skip
         return np.where(k > 0, word * 64 + at + 1 - k, 0)
 
+    def _run_end(self, value: np.ndarray, bit: np.ndarray) -> np.ndarray:
+        """Values before the next zero from ``bit`` on, where ``value`` of them lie before it."""
+        word, value = bit >> 6, value.copy()
+        free = ~self.high[word] >> (bit & 63).astype(np.uint64)
+        ones = np.bitwise_count((free & -free) - np.uint64(1)).astype(np.int64)
+        ends = free != 0
+        value += np.where(ends, ones, 64 - (bit & 63))
+        left = np.flatnonzero(~ends)
+        if len(left):       # the run goes on in the next word
+            value[left] = self._run_end(value[left], (word[left] + 1) << 6)
+        return value
+
     def _low(self, i: np.ndarray) -> np.ndarray:
         bit = i * self.low_bits
         byte = bit >> 3
@@ -70,7 +82,8 @@ class EliasFano:
         """For each ``x`` the place of the first value that is not below it, and whether that
         value is ``x``."""
         high = x >> self.low_bits
-        low, last = self._after_zero(high), self._after_zero(high + 1)
+        low = self._after_zero(high)
+        last = self._run_end(low, low + high)
         end = last.copy()
         wanted = (x & ((1 << self.low_bits) - 1)).astype(np.uint64)
         while True:

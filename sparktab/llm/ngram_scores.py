@@ -15,11 +15,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from zstandard import compress, decompress
 
-from sparktab.llm.batches import (hash_words, stored, text_slices, utf8, whole_groups, word_hashes)
+from sparktab.llm.batches import (hash_words, release_shuffles, stored, text_slices, utf8,
+                                  whole_groups, word_hashes)
 from sparktab.llm.elias_fano import EliasFano, mapped
 
-BLOCKS_PER_RANGE = 4
+BLOCK_BYTES = 6 << 20
+BLOCKS_PER_RANGE = 1    # what a range holds is summed at once in one task
 STEP = 1 / 2048         # of a quantised log10 probability
 END = b" "              # no word, as words have no white space
 PAIR_BYTES, ID_BYTES = 6, 3
@@ -91,12 +94,14 @@ class NgramTrie:
         self.word, self.back_off, self.pair, self.triple = map(code, (word, back_off, pair, triple))
         self.pair_back_off = round(-pair_back_off / STEP)
 
-    def score(self, context: np.ndarray, word: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def score(self, context: np.ndarray, word: np.ndarray, starts: np.ndarray, first: np.ndarray,
+              which: np.ndarray) -> np.ndarray:
         """log10 probability of each word of running text after its context. The words at
-        ``starts`` begin a text and have no context before that one."""
+        ``starts`` begin a text and have no context before that one. ``first`` and ``which`` are
+        the places of the distinct pairs of context and word, and the pair of each word."""
         pointers, successors = self.pairs
         begin = pointers[np.arange(pointers.n)]
-        place, found = _find(begin, successors, context, word)
+        place, found = (x[which] for x in _find(begin, successors, context[first], word[first]))
         code = self.back_off[context].astype(np.int64) + self.word[word]
         code[found] = self.pair[place[found]]
         known = np.concatenate(([False], found[:-1]))   # the pair before the word
@@ -130,7 +135,7 @@ def _contexts(ids: np.ndarray, words: np.ndarray, counts: np.ndarray) -> tuple[n
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     table = word_hashes()
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, limit=BLOCK_BYTES):
         texts = [[*t.lower().split(), END] for t in utf8(batch.column("text"))]
         counts = np.array([len(t) for t in texts])
         words, ids = np.unique(hash_words(table, [w for t in texts for w in t]),
@@ -153,7 +158,8 @@ def _tokens(row: dict) -> tuple[np.ndarray, ...]:
 
 def _questions(ranges: int):
     """Split the distinct words (range numbers from 0), word pairs (from ``ranges``) and triples
-    (from twice that) of every block by hash, with their training counts in the block."""
+    (from twice that) of every block by hash, with their training counts in the block. Empty parts
+    are left out, so there are never more parts than words, pairs and triples."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
@@ -170,8 +176,9 @@ def _questions(ranges: int):
                     part = ((keys >> np.uint64(bits - 32)) * np.uint64(ranges)) >> np.uint64(32)
                     cuts = np.searchsorted(part, np.arange(ranges + 1))
                     size = bits // 8
-                    out += [(kind * ranges + k, row["block"], _steps(keys[a:b], size),
-                             seen[a:b].tobytes()) for k, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+                    out += [(kind * ranges + k, row["block"], compress(_steps(keys[a:b], size)),
+                             compress(seen[a:b].tobytes()))
+                            for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int64(), pa.binary(),
                                                                 pa.binary()))],
@@ -186,11 +193,11 @@ def _answers(ranges: int):
             numbers = table["range"].to_numpy()
             for number in np.unique(numbers):
                 rows = table.filter(pa.array(numbers == number))
-                held = rows["keys"].to_pylist()
+                held = [decompress(k) for k in rows["keys"].to_pylist()]
                 size = PAIR_BYTES if number >= ranges else 8
                 keys, place = np.unique(
                     np.concatenate([_from_steps(k, size) for k in held]), return_inverse=True)
-                seen = np.frombuffer(b"".join(rows["seen"].to_pylist()), np.uint32)
+                seen = np.frombuffer(b"".join(map(decompress, rows["seen"].to_pylist())), np.uint32)
                 total = np.bincount(place, seen, len(keys)).astype(np.uint32)
                 cuts = np.cumsum([len(k) // size for k in held])[:-1]
                 first = np.arange(len(held)) == 0
@@ -216,8 +223,8 @@ def _score(ranges: int, tokens: int, types: int, new_word: float, new_pair: floa
         context, key, later, triple_key = _contexts(ids, words, counts)
 
         single = np.where(known > 0, (1 - new_word) * known / max(tokens, 1), new_word)
-        _, first, which = np.unique(key, return_index=True, return_inverse=True)
-        order = np.flatnonzero(together)
+        _, distinct, which = np.unique(key, return_index=True, return_inverse=True)
+        first, order = distinct, np.flatnonzero(together)
         order = order[np.argsort(context[first[order]] * len(words) + ids[first[order]])]
         place = np.zeros(len(first), np.int64)      # of each known pair in the trie
         place[order] = np.arange(len(order))
@@ -241,7 +248,7 @@ def _score(ranges: int, tokens: int, types: int, new_word: float, new_pair: floa
         return pa.table([blocks["doc_id"].combine_chunks().flatten(), pa.array(counts),
                          pa.array(total((known > 0)[ids].astype(np.int64))),
                          pa.array(np.full(len(counts), tokens)), pa.array(total(base[ids])),
-                         pa.array(total(trie.score(context, ids, starts)))],
+                         pa.array(total(trie.score(context, ids, starts, distinct, which)))],
                         ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
     return run
 
@@ -269,6 +276,7 @@ def score_texts(documents: DataFrame) -> DataFrame:
         .repartition(3 * ranges, "range").sortWithinPartitions("range")
         .mapInArrow(_answers(ranges), "block long, range int, counts binary, tokens long, "
                                       "types long, singles long"), "corpus-counts")
+    release_shuffles(documents.sparkSession)    # the questions are answered
     sums = {r["kind"]: r for r in answers.groupBy(F.expr(f"range div {ranges}").alias("kind")).agg(
         *(F.sum(c).alias(c) for c in ("tokens", "types", "singles"))).collect()}
     tokens = sums[0]["tokens"] if sums else 0
