@@ -126,7 +126,11 @@ def byte_pair_ids(spark, ranks_file: str) -> tuple[Callable[[str], np.ndarray],
 
     def encode(text: str) -> np.ndarray:
         encoding = _encoding(held.value)
-        return np.concatenate([*map(encoding.encode_to_numpy, parts(text)), [end]]).astype(np.uint32)
+        try:
+            return np.append(encoding.encode_to_numpy(text), end)
+        except ValueError:      # white space too long for the encoder
+            ids = [*map(encoding.encode_to_numpy, parts(text)), [end]]
+            return np.concatenate(ids).astype(np.uint32)
 
     return encode, end
 
