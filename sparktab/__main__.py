@@ -59,6 +59,9 @@ def _parser() -> argparse.ArgumentParser:
     se.add_argument("--out", required=True)
     se.add_argument("--quarantine", required=True)
     se.add_argument("--checkpoint", required=True)
+
+    co = sub.add_parser("compact", help="store each run of a run log once; prints what may be removed")
+    co.add_argument("--runs", required=True)
     return p
 
 
@@ -67,6 +70,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"sparktab-{args.stage}") \
         .config("spark.sql.session.timeZone", "UTC").getOrCreate()
     from sparktab.plans import preprocess, training
+    from sparktab.sources import runlog
     from sparktab.streaming import serve
 
     spec = replace(PASSENGERS, label_col=getattr(args, "label_col", PASSENGERS.label_col))
@@ -84,6 +88,8 @@ def main(argv: list[str] | None = None) -> None:
     elif args.stage == "serve":
         serve.serve_job(spark, args.in_path, args.registry, args.model_name, args.model_stage,
                         args.out, args.quarantine, args.checkpoint)
+    elif args.stage == "compact":
+        print(*runlog.compact_log(spark, args.runs, runlog.RUNS_SCHEMA, runlog.RUN_KEY), sep="\n")
     else:
         record = training.evaluate_job(spark, args.in_path, args.model_dir, args.out,
                                        args.predictions, args.runs, spec=spec,

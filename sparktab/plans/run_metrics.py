@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from sparktab.functions.encoding import clean_metric, probability_text
 from sparktab.operators import metrics
 from sparktab.sources.csv import write_csv
-from sparktab.sources.runlog import RUN_KEY, RUNS_SCHEMA, append_rows, read_log, upsert
+from sparktab.sources.runlog import (RUN_KEY, RUNS_SCHEMA, append_rows, compact_log, read_log,
+                                     upsert)
 from sparktab.sources.tables import table
 from sparktab.sources.workspace import materialize, run_folder
 
@@ -194,21 +195,20 @@ MERGED_COLUMNS = ("run_id", "model_name", "run_name", "status", "val_auc", "val_
 def merge_evaluations(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Runs with new evaluation records take the re-measured test metrics; runs unknown to
     the log become finished evaluation runs; all other runs keep their logged values."""
-    cur = current.dropDuplicates(["run_id"])
+    cur = current.dropDuplicates(["run_id"]).withColumn("_logged", F.lit(True))
     upd = updates.select("run_id", F.lit(True).alias("_upd"),
                          F.col("test_auc").alias("_auc"), F.col("test_f1").alias("_f1"),
                          F.col("n_predictions").alias("_n"))
     j = cur.join(upd, "run_id", "full_outer")
-    new = F.col("_upd") & F.col("run_name").isNull() & F.col("model_name").isNull() \
-        & F.col("status").isNull()
+    new = F.col("_logged").isNull()
     upd_flag = F.coalesce(F.col("_upd"), F.lit(False))
     return j.withColumns({
-        "run_name": F.when(upd_flag & new, F.lit("EVALUATE_ON_TEST_DATA")).otherwise(F.col("run_name")),
-        "status": F.when(upd_flag & new, F.lit("FINISHED")).otherwise(F.col("status")),
+        "run_name": F.when(new, F.lit("EVALUATE_ON_TEST_DATA")).otherwise(F.col("run_name")),
+        "status": F.when(new, F.lit("FINISHED")).otherwise(F.col("status")),
         "test_auc": F.when(upd_flag, F.col("_auc")).otherwise(F.col("test_auc")),
         "test_f1": F.when(upd_flag, F.col("_f1")).otherwise(F.col("test_f1")),
         "n_predictions": F.when(upd_flag, F.col("_n")).otherwise(F.col("n_predictions")),
-    }).drop("_upd", "_auc", "_f1", "_n")
+    }).drop("_logged", "_upd", "_auc", "_f1", "_n")
 
 
 def upsert_evaluations_job(spark: SparkSession, runs_path: str, predictions_path: str) -> DataFrame:
@@ -218,12 +218,27 @@ def upsert_evaluations_job(spark: SparkSession, runs_path: str, predictions_path
     return upsert(spark, runs_path, updates, "run_id", RUNS_SCHEMA, RUN_KEY, merge_evaluations)
 
 
-def upsert_evaluation_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run log after merging re-measured evaluation metrics into a stored copy of it."""
+def _merged_log(spark: SparkSession, data_dir: str) -> str:
+    """A stored copy of the run log with re-measured evaluation metrics merged into it."""
     path = f"{run_folder(spark, 'run-log')}/runs"
     append_rows(table(spark, data_dir, "runs"), path, RUNS_SCHEMA)
     upsert_evaluations_job(spark, path, f"{data_dir.rstrip('/')}/val_predictions.parquet")
-    return read_log(spark, path, RUNS_SCHEMA, RUN_KEY).select(*MERGED_COLUMNS)
+    return path
+
+
+def upsert_evaluation_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The run log after merging re-measured evaluation metrics into a stored copy of it."""
+    return read_log(spark, _merged_log(spark, data_dir), RUNS_SCHEMA, RUN_KEY).select(*MERGED_COLUMNS)
+
+
+def compact_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged run log as read after its compaction, with one stored record per run."""
+    path = _merged_log(spark, data_dir)
+    for part in compact_log(spark, path, RUNS_SCHEMA, RUN_KEY):
+        # this run wrote the whole log, in a folder of its own, and nothing else reads it yet
+        outdated = spark._jvm.org.apache.hadoop.fs.Path(part)
+        outdated.getFileSystem(spark._jsc.hadoopConfiguration()).delete(outdated, True)
+    return read_log(spark, path, RUNS_SCHEMA, RUN_KEY)
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what the
@@ -311,3 +326,11 @@ SELECT COALESCE(cur.run_id, upd.run_id) AS run_id, cur.model_name,
          AS n_predictions
 FROM cur FULL OUTER JOIN upd ON cur.run_id = upd.run_id
 """
+
+COMPACT_RUN_LOG_SQL = """
+WITH merged AS (""" + UPSERT_EVALUATION_RUNS_SQL + """),
+logged AS (SELECT DISTINCT ON (run_id) * FROM runs)
+SELECT m.run_id, m.model_name, m.run_name, algorithm, sweep_id, candidate_order, m.status,
+       start_time, end_time, m.val_auc, m.val_f1, m.test_auc, m.test_f1, m.n_predictions, model_path
+FROM merged m LEFT JOIN logged USING (run_id)
+"""

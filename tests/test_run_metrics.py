@@ -14,6 +14,7 @@ CASES = [
     (rm.upsert_evaluation_runs, rm.UPSERT_EVALUATION_RUNS_SQL),
     (rm.run_calibration, rm.RUN_CALIBRATION_SQL),
     (rm.decision_thresholds, rm.DECISION_THRESHOLDS_SQL),
+    (rm.compact_run_log, rm.COMPACT_RUN_LOG_SQL),
 ]
 
 
