@@ -8,12 +8,12 @@ agreement. Whatever may reach the wanted similarity is settled on the full shing
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparktab.llm.batches import (IdFilter, hash_words, stored, text_slices, utf8, whole_groups,
@@ -90,10 +90,11 @@ def estimated_similarity(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 class Forest:
-    """Union-find over the rows of one piece of work; keeps the links that joined two trees."""
+    """Union-find over the rows of one piece of work; keeps the links that joined two trees.
+    The root of a tree is its first row."""
 
-    def __init__(self, n: int):
-        self.parent, self.links = np.arange(n), []
+    def __init__(self, parent: np.ndarray):
+        self.parent, self.links = parent, []
 
     def roots(self) -> np.ndarray:
         while True:
@@ -142,83 +143,132 @@ def _features(k: int):
 
 
 def _alike(least: float):
-    """Links between signatures of one group that may reach the similarity ``least``; only
-    those that join two trees are returned, so a group gives fewer links than it has rows."""
+    """Links between signatures of one task that may reach the similarity ``least``; only
+    those that join two trees are returned, so a task gives fewer links than it has rows."""
     # five standard deviations below the wanted similarity
     floor = least - 5 * np.sqrt(0.25 / HASHES) * 0.9
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "task"):
-            task = table["task"].to_numpy()
-            ids = table["doc_id"].to_numpy()
+            task, known = table["task"].to_numpy(), table["known"].to_numpy()
             rows = table["signature"].combine_chunks()
             signs = rows.flatten().to_numpy().view(np.uint64).reshape(-1, SIGNATURE)
-            forest, lag = Forest(len(ids)), 1
-            at = np.arange(len(ids))
+            here = np.arange(len(task))
+            first = np.maximum.accumulate(
+                np.where(np.concatenate(([True], task[1:] != task[:-1])), here, 0))
+            forest = Forest(np.where(known, first, here))
+
+            def meet(left: np.ndarray, right: np.ndarray) -> None:
+                roots = forest.roots()
+                new = np.flatnonzero(roots[left] != roots[right])
+                new = new[estimated_similarity(signs[left[new]], signs[right[new]]) >= floor]
+                forest.join(left[new], right[new])
+
+            meet(first, here)
+            apart = forest.roots() != first
+            at, lag = here[np.isin(first, first[apart]) & (first != here)], 1
             while True:
-                at = at[at + lag < len(ids)]
+                at = at[at + lag < len(task)]
                 at = at[task[at] == task[at + lag]]
                 if not len(at):
                     break
-                roots = forest.roots()
-                new = at[roots[at] != roots[at + lag]]
-                new = new[estimated_similarity(signs[new], signs[new + lag]) >= floor]
-                forest.join(new, new + lag)
+                meet(at, at + lag)
                 lag += 1
-            yield _links(ids, forest)
+            yield _found(table, np.array(forest.links, np.int64).reshape(-1, 2),
+                         forest.roots() != first)
     return run
 
 
-def _links(ids: np.ndarray, forest: Forest) -> pa.RecordBatch:
-    pairs = np.array(forest.links, np.int64).reshape(-1, 2)
-    return pa.RecordBatch.from_arrays([pa.array(ids[pairs[:, 0]]), pa.array(ids[pairs[:, 1]])],
-                                      ["a", "b"])
-
-
-def link_sets(sets: list[np.ndarray], percent: int) -> Forest:
-    """Links between sets with 100 * |intersection| >= percent * |union|, by counting for each
-    set how many of its shingles every later set of the group holds."""
-    forest = Forest(len(sets))
+def _found(rows: pa.Table, links: np.ndarray, apart: np.ndarray) -> pa.RecordBatch:
+    """Links between ``rows``, and the rows ``apart`` from their representative that have yet to
+    meet other blocks of their group, with that group and no partner."""
+    ids = rows["doc_id"].to_numpy()
+    rest = rows.select(["doc_id", "split_group"]).filter(pa.array(apart))
+    rest = rest.filter(rest["split_group"].is_valid())
+    n = rest.num_rows
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.concatenate((ids[links[:, 0]], rest["doc_id"].to_numpy()))),
+         pa.concat_arrays([pa.array(ids[links[:, 1]], pa.int64()), pa.nulls(n, pa.int64())]),
+         pa.concat_arrays([pa.nulls(len(links), pa.int64()), *rest["split_group"].chunks])],
+        ["a", "b", "split_group"])
+
+
+def link_sets(sets: list[np.ndarray], known: np.ndarray, percent: int
+              ) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links between sets with 100 * |intersection| >= percent * |union|, as many as it takes to
+    reach each set that can be reached, and the tree of each set, named by its first set.
+
+    ``known`` sets, the first among them, are linked already. One set at a time meets all
+    others. Members of the first set's tree take their turns while that gains further members;
+    every set outside it takes one. Shingles that many sets hold are counted by one product
+    with a table of their owners, the others by going through their few owners.
+    """
     sizes = np.array([len(s) for s in sets])
-    order = np.argsort(flat := np.concatenate(sets), kind="stable")
+    flat = np.concatenate(sets)
+    order = np.argsort(flat, kind="stable")
     ranked = flat[order]
     owner = np.repeat(np.arange(len(sets)), sizes)[order]
-    last = np.searchsorted(ranked, ranked, side="right")
-    place = np.empty(len(flat), np.int64)
-    place[order] = np.arange(len(flat))
-    start = 0
-    for i, n in enumerate(sizes.tolist()):
-        mine = place[start:start + n]
-        start += n
-        more = last[mine] - mine - 1
-        shared = np.zeros(len(sets), np.int64)
-        mine, more = mine[more > 0], more[more > 0]
-        ends = np.cumsum(more)
-        low = 0
-        while low < len(mine):      # in pieces, as common shingles have many owners
-            done = ends[low - 1] if low else 0
-            high = max(low + 1, int(np.searchsorted(ends, done + 4_000_000)))
-            lengths = more[low:high]
-            steps = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-            shared += np.bincount(owner[np.repeat(mine[low:high] + 1, lengths) + steps],
-                                  minlength=len(sets))
-            low = high
-        hit = np.flatnonzero((shared > 0) & (100 * shared >= percent * (n + sizes - shared)))
-        if len(hit):
-            forest.join(np.full(len(hit), i), hit)
-    return forest
+    fresh = np.concatenate(([True], ranked[1:] != ranked[:-1]))
+    begins = np.flatnonzero(fresh)
+    run = np.empty(len(flat), np.int64)
+    run[order] = np.cumsum(fresh) - 1
+    lengths = np.diff(np.append(begins, len(flat)))
+    common = lengths > max(len(sets) / 16, 8)    # so the table has 16 cells a shingle at most
+    holds = np.zeros((len(sets), common.sum()), np.float32)
+    column = np.cumsum(common) - 1
+    held = common[run]
+    holds[np.repeat(np.arange(len(sets)), sizes)[held], column[run[held]]] = 1
+    starts = np.cumsum(sizes) - sizes
+    tree = np.where(known, 0, np.arange(len(sets)))
+    waiting = np.ones(len(sets), bool)
+    links, gained = [], True
+    while waiting.sum() > 1 and (waiting & (tree != 0)).any():
+        inside = waiting & (tree == 0)
+        i = int(np.argmax(inside if gained and inside.any() else waiting & (tree != 0)))
+        waiting[i] = False
+        mine = run[starts[i]:starts[i] + sizes[i]]
+        rare = mine[~common[mine]]
+        shared = (_owners(owner, begins[rare], lengths[rare], len(sets))
+                  + (holds @ holds[i]).astype(np.int64))
+        hit = np.flatnonzero((shared > 0) & (100 * shared >= percent * (sizes[i] + sizes - shared)))
+        trees, at = np.unique(tree[hit], return_index=True)
+        other = trees != tree[i]
+        links += [(i, int(j)) for j in hit[at[other]]]
+        gained = bool(other.any()) and trees[0] == 0
+        if other.any():
+            tree[np.isin(tree, trees)] = trees[0]
+    return links, tree
+
+
+def _owners(owner: np.ndarray, begins: np.ndarray, lengths: np.ndarray, n: int) -> np.ndarray:
+    """How often each of ``n`` owners stands in the given runs of ``owner``."""
+    counts = np.zeros(n, np.int64)
+    ends = np.cumsum(lengths)
+    low = 0
+    while low < len(begins):      # in pieces, as common shingles have many owners
+        done = ends[low - 1] if low else 0
+        high = max(low + 1, int(np.searchsorted(ends, done + 4_000_000)))
+        some = lengths[low:high]
+        steps = np.arange(some.sum()) - np.repeat(np.cumsum(some) - some, some)
+        counts += np.bincount(owner[np.repeat(begins[low:high], some) + steps], minlength=n)
+        low = high
+    return counts
 
 
 def _confirmed(percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "task"):
-            task, ids = table["task"].to_numpy(), table["doc_id"].to_numpy()
+            task, known = table["task"].to_numpy(), table["known"].to_numpy()
             held = table["shingles"].to_pylist()
             cuts = np.flatnonzero(np.concatenate(([True], task[1:] != task[:-1], [True])))
-            for a, b in zip(cuts[:-1], cuts[1:]):
+            links, apart = [], np.zeros(len(task), bool)
+            for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist()):
                 if b - a > 1:
                     sets = [np.frombuffer(x, np.uint64) for x in held[a:b]]
-                    yield _links(ids[a:b], link_sets(sets, percent))
+                    found, tree = link_sets(sets, known[a:b], percent)
+                    links += [(a + i, a + j) for i, j in found]
+                    apart[a:b] = tree != 0
+            yield _found(table, np.array(links, np.int64).reshape(-1, 2), apart)
     return run
 
 
@@ -238,19 +288,47 @@ def _shingles_of(k: int, wanted: IdFilter):
     return run
 
 
-def in_tasks(rows: DataFrame, group: str, weight, limit: int) -> DataFrame:
-    """Rows with the ``task`` that compares them: one per group, or, where a group weighs more
-    than ``limit``, one for every two of its blocks, so that each pair of rows still meets."""
-    blocks = (rows.groupBy(group).agg(F.ceil(F.sum(weight) / limit).cast("int").alias("blocks"),
-                                      F.count("*").alias("members"))
-              .where("members > 1").drop("members"))
-    mine = F.expr("cast(pmod(xxhash64(doc_id, 7), blocks) as int)")
-    other = F.expr("explode(sequence(0, blocks - 1))")
-    return (rows.join(blocks, group).withColumn("mine", mine).withColumn("other", other)
-            .where("blocks = 1 or mine != other")
-            .withColumn("task", F.xxhash64(group, F.least("mine", "other"),
-                                           F.greatest("mine", "other")))
-            .drop(group, "blocks", "mine", "other"))
+def links_in_groups(rows: DataFrame, group: str, weight: Column, limit: int, compare: Callable
+                    ) -> DataFrame:
+    """Links (a, b) that ``compare`` finds between ``rows(doc_id, group, ...)`` of one group.
+
+    A group that weighs more than ``limit`` is cut into blocks, and its representative, the least
+    doc_id, joins each of them. Rows of a block that are linked with it, directly or not, need no
+    further links to each other; only the rows apart from it meet the other blocks. So a
+    large group of alike rows takes work in line with its size, and no link is lost.
+    """
+    def compared(placed: DataFrame, split_group: Column) -> DataFrame:
+        return (placed.withColumn("task", F.xxhash64(group, "at"))
+                .withColumn("split_group", split_group)
+                .drop(group, "blocks", "first", "mine", "at", "parts", "part")
+                .repartition("task").sortWithinPartitions("task", F.desc("known"))
+                .mapInArrow(compare, "a long, b long, split_group long"))
+
+    pieces = F.ceil(F.sum(weight) / limit).cast("int")
+    sizes = (rows.groupBy(group).agg(pieces.alias("blocks"), F.min("doc_id").alias("first"),
+                                     F.count("*").alias("members"))
+             .where("members > 1").drop("members"))
+    placed = rows.join(sizes, group).withColumn(
+        "mine", F.expr("cast(pmod(xxhash64(doc_id, 7), blocks) as int)"))
+    met = stored(compared(
+        placed.withColumn("known", F.expr("doc_id = first"))
+        .withColumn("at", F.expr("explode(if(known, sequence(0, blocks - 1), array(mine)))")),
+        F.expr(f"if(blocks > 1, `{group}`, null)")), "links-in-blocks")
+
+    rest = met.where("b is null").select(F.col("split_group").alias(group), F.col("a").alias("doc_id"),
+                                         F.lit(False).alias("known"))
+    again = (placed.where("blocks > 1").join(rest, [group, "doc_id"], "left")
+             .withColumn("known", F.coalesce("known", F.lit(True))))
+    parts = again.where("not known").groupBy(group).agg(pieces.alias("parts"))
+    # every block stays where it is, once for each part of the rest; the rest visits other blocks
+    again = (again.join(parts, group)
+             .withColumn("part", F.expr("cast(pmod(xxhash64(doc_id, 11), parts) as int)"))
+             .withColumn("at", F.explode(F.expr(
+                 "concat(transform(sequence(0, parts - 1), p -> struct(mine as block, p as part)),"
+                 " transform(filter(sequence(0, blocks - 1), b -> b != mine and not known),"
+                 " b -> struct(b as block, part as part)))"))))
+    return met.where("b is not null").select("a", "b").union(
+        compared(again, F.lit(None).cast("long")).select("a", "b"))
 
 
 def near_duplicates(documents: DataFrame, similarity_percent: int = 75, words: int = WORDS
@@ -275,18 +353,15 @@ def near_duplicates(documents: DataFrame, similarity_percent: int = 75, words: i
     shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
     members = stored(banded.join(shared, "band", "left_semi")
                      .join(first.select("doc_id", "signature"), "doc_id"), "shared-bands")
-    tasks = in_tasks(members, "band", F.lit(1), GROUP_ROWS // 2)
-    maybe = (tasks.repartition("task").sortWithinPartitions("task")
-             .mapInArrow(_alike(similarity_percent / 100), "a long, b long"))
+    maybe = links_in_groups(members, "band", F.lit(1), GROUP_ROWS // 2,
+                            _alike(similarity_percent / 100))
     groups = connected_components(maybe).withColumnsRenamed({"id": "doc_id", "component": "group"})
     groups = stored(groups, "candidate-groups")
     sets = (docs.where("doc_id is not null").mapInArrow(_shingles_of(words, IdFilter.of(groups, "doc_id")),
                             "doc_id long, shingles binary")
             .join(groups, "doc_id").dropDuplicates(["doc_id"]))
-    tasks = in_tasks(stored(sets, "candidate-sets"), "group", F.length("shingles") / 8,
-                     GROUP_SHINGLES // 2)
-    links = (tasks.repartition("task").sortWithinPartitions("task")
-             .mapInArrow(_confirmed(similarity_percent), "a long, b long"))
+    links = links_in_groups(stored(sets, "candidate-sets"), "group", F.length("shingles") / 8,
+                            GROUP_SHINGLES // 2, _confirmed(similarity_percent))
     linked = connected_components(links).withColumnsRenamed({"id": "class_id"})
     of_class = classes.join(linked, "class_id", "left").select(
         "set_key", F.coalesce("component", "class_id").alias("component_id"))

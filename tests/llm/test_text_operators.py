@@ -11,6 +11,7 @@ import time
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -92,6 +93,51 @@ def test_a_group_over_the_limit_of_a_task_is_compared_in_blocks(documents, monke
     assert sorted(near_duplicates.near_duplicates(documents).collect()) == sorted(whole)
 
 
+@pytest.mark.parametrize("known", [1, 4])
+def test_linked_sets_reach_all_that_any_pair_reaches(known):
+    draw = np.random.default_rng(3)
+    base = np.arange(40, dtype=np.uint64)
+    for _ in range(60):
+        sets = [base] * known + [np.unique(np.concatenate(
+            (draw.choice(base, draw.integers(1, 40), replace=False),
+             draw.integers(40, 60, draw.integers(0, 12), dtype=np.uint64))))
+            for _ in range(draw.integers(1, 25))]
+        tree = list(range(len(sets)))
+        for i, a in enumerate(sets):
+            for j, b in enumerate(sets[:i]):
+                both = len(np.intersect1d(a, b))
+                if 100 * both >= 75 * (len(a) + len(b) - both):
+                    old, new = max(tree[i], tree[j]), min(tree[i], tree[j])
+                    tree = [new if t == old else t for t in tree]
+        links, found = near_duplicates.link_sets(sets, np.arange(len(sets)) < known, 75)
+        assert found.tolist() == tree
+        assert len(links) == len(sets) - known + 1 - len(set(tree))
+
+
+def test_rows_linked_with_their_representative_meet_no_other_block(spark):
+    met = spark.sparkContext.accumulator(0)
+
+    def compare(batches):
+        """Links all rows of a task but every hundredth with the representative."""
+        for batch in batches:
+            met.add(batch.num_rows)
+            for row in batch.to_pylist():
+                apart = row["doc_id"] % 100 == 7
+                yield pa.RecordBatch.from_pylist(
+                    [{"a": row["doc_id"], "b": None if apart else 0,
+                      "split_group": row["split_group"] if apart else None}],
+                    pa.schema([("a", pa.int64()), ("b", pa.int64()), ("split_group", pa.int64())]))
+
+    def rows_met(n):
+        met.value = 0
+        rows = spark.range(n).select(F.col("id").alias("doc_id"), F.lit(1).cast("long").alias("group"))
+        near_duplicates.links_in_groups(rows, "group", F.lit(1), 100, compare).collect()
+        return met.value
+
+    # each block once with the representative, once more with the rest; the rest in all blocks
+    assert rows_met(1000) == 1000 + 9 + 1000 + 10 * 9
+
+
 def test_passages_equal_a_search_for_every_window(spark, documents, no_documents):
     def parts(text):
         lower = "".join(chr(ord(c) + 32) if "A" <= c <= "Z" else c for c in text or "")
