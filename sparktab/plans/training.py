@@ -31,7 +31,7 @@ from sparktab.sources.workspace import materialize, run_folder
 from sparktab.spec import PASSENGERS, FeatureSpec
 
 DEFAULT_MODEL = "passenger-survival"
-LEAST_PARTITIONS, ROWS_PER_PARTITION = 8, 250_000
+LEAST_PARTITIONS, ROWS_PER_PARTITION = 8, 100_000
 
 
 def labelled_parts(raw: DataFrame, spec: FeatureSpec = PASSENGERS, seed: int = 42,
@@ -48,9 +48,11 @@ def laid_out(df: DataFrame, spec: FeatureSpec = PASSENGERS, partitions: int | No
              ) -> DataFrame:
     """The rows in ``partitions`` partitions by id, sorted; by default as many as their number
     calls for. Tree fits sample rows partition by partition, so the same data give the same trees
-    on any cluster."""
+    on any cluster. Rows with similar features lie together: they take the same way through a
+    tree, whose nodes are then still in the processor's cache."""
     partitions = partitions or max(LEAST_PARTITIONS, -(-df.count() // ROWS_PER_PARTITION))
-    return df.repartition(partitions, spec.id_col).sortWithinPartitions(spec.id_col, *df.columns)
+    features = [c for c in spec.features if c in df.columns]
+    return df.repartition(partitions, spec.id_col).sortWithinPartitions(*features, *df.columns)
 
 
 def validation_scores(model: PipelineModel, valid: DataFrame, spec: FeatureSpec = PASSENGERS

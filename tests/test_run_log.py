@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparktab.plans import registry, run_metrics, training
 from sparktab.sources.runlog import (RUN_KEY, RUNS_SCHEMA, VERSIONS_SCHEMA, append_rows,
                                      read_log, read_or_empty)
+from sparktab.spec import PASSENGERS
 
 
 def runs(spark, ids, **columns):
@@ -69,3 +70,14 @@ def test_the_layout_for_fits_ignores_the_input_partitions(spark):
         F.spark_partition_id(), "PassengerId", "x").collect()]
     assert placed(rows.repartition(3)) == placed(rows.repartition(7, "x"))
     assert len({p[0] for p in placed(rows)}) == training.LEAST_PARTITIONS
+
+
+def test_large_training_data_fill_every_core_with_similar_rows_together(spark):
+    rows = spark.range(1_000_000).select(
+        F.col("id").alias(PASSENGERS.id_col),
+        *[F.pmod(F.xxhash64("id"), F.lit(n)).alias(f) for n, f in enumerate(PASSENGERS.features, 2)])
+    placed = training.laid_out(rows)
+    assert placed.rdd.getNumPartitions() == 10
+    first = [tuple(r) for r in placed.where(F.spark_partition_id() == 0)
+             .select(*PASSENGERS.features).limit(2000).collect()]
+    assert first == sorted(first)
