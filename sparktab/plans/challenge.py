@@ -7,48 +7,94 @@ is better. Here the challenger and every Production version score the same held-
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from sparktab.operators.metrics import roc_auc_of_counts
 from sparktab.operators.requests import FIELDS
 from sparktab.operators.selection import newest_in_stage
 from sparktab.plans import training
 from sparktab.plans.preprocess import read_raw
-from sparktab.plans.scoring import WEIGHTS, class1_score
+from sparktab.plans.scoring import WEIGHTS
 from sparktab.sources.runlog import (RUN_KEY, RUNS_SCHEMA, VERSION_KEY, VERSIONS_SCHEMA,
                                      append_rows, conform, read_log, upsert)
 from sparktab.sources.tables import table, table_path
 from sparktab.sources.workspace import materialize, run_folder
 
-SLICES = 64
+ROWS_PER_BLOCK = 1_000_000
+LEAST_TASKS = 32
+
+
+def _scores(rows: pd.DataFrame, models: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per model the usable log-odds of ``rows`` in ascending order and their ``times``, added up in
+    the order of ``class1_score``."""
+    features = [rows[f].to_numpy("float64") for f in FIELDS]
+    times = rows["times"].to_numpy()
+    for intercept, *weights in models[list(WEIGHTS)].astype("float64").itertuples(index=False):
+        score = np.full(len(rows), intercept)
+        with np.errstate(all="ignore"):     # an infinite fare gives an infinite or no score
+            for feature, weight in zip(features, weights):
+                score += feature * weight
+        order = np.argsort(score)
+        order = order[:len(score) - np.isnan(score).sum()]      # NaN sorts last
+        yield score[order], times[order]
+
+
+def _compare(models: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
+    """Per model how many pairs of a positive and a negative row it ranks rightly, ties half, and
+    the usable rows of both classes."""
+    found = []
+    sides = (_scores(rows[rows["label"] == label], models) for label in (1, 0))
+    for name, (high, p), (low, n) in zip(models["model_name"], *sides):
+        upto = np.concatenate([[0], np.cumsum(n)])
+        below, through = (upto[np.searchsorted(low, high, side)] for side in ("left", "right"))
+        found.append((name, float((p * (below + through)).sum()) / 2, int(p.sum()), int(n.sum())))
+    return pd.DataFrame(found, columns=["model_name", "wins", "p", "n"])
 
 
 def production_aucs(versions: DataFrame, weights: DataFrame, held_out: DataFrame) -> DataFrame:
     """Per registered model its newest Production version, that version's AUC on ``held_out``, and
     the number of its next version.
 
-    ``held_out`` has the features and a 0/1 ``label``. Equal rows are counted first and scored once.
-    The rows lie in slices by their features, and each slice meets every model, so the scores of one
-    model are computed in many tasks. The AUC is NULL without a version, weights or one of the classes.
+    ``held_out`` has the features and a 0/1 ``label``. The AUC is NULL without a version, weights or
+    one of the classes. Equal rows are counted first and scored once. The rows lie in blocks by their
+    features; each block's positives meet each block's negatives, and a task ranks one such pair
+    with a share of the models. So scores, one for each row and model, never leave their task.
     """
     newest = newest_in_stage(versions, "Production")
-    models = newest.join(weights, "source").select(
-        "model_name", F.struct(*WEIGHTS).alias("weights"),
-        F.explode(F.sequence(F.lit(0), F.lit(SLICES - 1))).alias("slice"))
-    rows = held_out.groupBy(*FIELDS).agg(
-        F.count_if(F.col("label") == 1).alias("p"), F.count_if(F.col("label") == 0).alias("n")) \
-        .withColumn("slice", F.pmod(F.hash(*FIELDS), F.lit(SLICES)))
-    scores = rows.join(models, "slice").select("model_name", "p", "n",
-                                               class1_score("weights").alias("score"))
-    counts = scores.where(F.col("score").isNotNull() & ~F.isnan("score")) \
-        .groupBy("model_name", "score").agg(F.sum("p").alias("p"), F.sum("n").alias("n"))
-    auc = roc_auc_of_counts(materialize(counts), ("model_name",))
+    models = materialize(newest.join(weights, "source").dropDuplicates(["model_name"])
+                         .select("model_name", *WEIGHTS))
+    rows = materialize(held_out.where("label IN (0, 1)").groupBy("label", *FIELDS)
+                       .agg(F.count("*").alias("times")))
+    blocks = max(1, -(-rows.count() // ROWS_PER_BLOCK))
+    shares = max(1, min(models.count(), -(-LEAST_TASKS // blocks ** 2)))
+    each = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    place = lambda n, *by: F.pmod(F.xxhash64(*by), F.lit(n)).cast("int")
+
+    blocked = rows.withColumns({"own": place(blocks, *FIELDS), "other": each(blocks)})
+    positive = F.col("label") == 1
+    met = blocked.select(
+        "label", "times", *FIELDS, F.when(positive, F.col("own")).otherwise(F.col("other")).alias("ups"),
+        F.when(positive, F.col("other")).otherwise(F.col("own")).alias("downs"),
+        each(shares).alias("share"))
+    asked = models.withColumn("share", place(shares, "model_name")) \
+        .withColumn("ups", each(blocks)).withColumn("downs", each(blocks))
+    pair = ("ups", "downs", "share")
+    ranked = asked.groupBy(*pair).cogroup(met.groupBy(*pair)).applyInPandas(
+        _compare, "model_name string, wins double, p long, n long")
+    # every block met each block of the other class, so both counts hold each row `blocks` times
+    totals = ranked.groupBy("model_name").agg(
+        F.sum("wins").alias("wins"), *[(F.sum(c) / blocks).alias(c) for c in "pn"])
+    auc = totals.select("model_name", F.when((F.col("p") > 0) & (F.col("n") > 0),
+                                             F.col("wins") / (F.col("p") * F.col("n")))
+                        .alias("production_auc"))
     return versions.groupBy("model_name").agg((F.max("version") + 1).alias("new_version")) \
         .join(newest.select("model_name", F.col("version").alias("production_version")),
               "model_name", "left") \
-        .join(auc.select("model_name", F.col("auc").alias("production_auc")), "model_name", "left")
+        .join(auc, "model_name", "left")
 
 
 def register_challenger(spark: SparkSession, registry_path: str, incumbents: DataFrame,

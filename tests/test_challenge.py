@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Row
 
 from sparktab.operators.requests import FIELDS
+from sparktab.plans import challenge
 from sparktab.plans.challenge import production_aucs, register_challenger
 from sparktab.plans.training import labelled_parts
 from sparktab.sources.runlog import VERSION_KEY, VERSIONS_SCHEMA, append_rows, read_log
@@ -45,6 +46,31 @@ def test_aucs_match_brute_force(spark, odd_dir):
     assert {r.production_auc for r in one_class.collect()} == {None}
 
 
+def test_scores_of_all_models_are_not_written(spark, monkeypatch):
+    written = []
+    keep = challenge.materialize
+    monkeypatch.setattr(challenge, "materialize", lambda df: written.append(keep(df)) or written[-1])
+    monkeypatch.setattr(challenge, "ROWS_PER_BLOCK", 70, raising=False)
+    held_out = spark.range(300).selectExpr(
+        "int(id % 7 % 2) AS label", "double(id % 150) AS Age",
+        *[f"double(id % {n}) AS {f}" for n, f in enumerate(FIELDS, 2) if f != "Age"])
+    names = [f"m{n}" for n in range(20)]
+    versions = spark.createDataFrame([(m, 1, m, "Production") for m in names],
+                                     "model_name string, version int, source string, "
+                                     "current_stage string").selectExpr("*", "now() AS created_at", "source AS run_id")
+    weights = spark.createDataFrame(
+        [(m, 0.5, *[float((n * k) % 5 - 2) for k in range(1, len(FIELDS) + 1)])
+         for n, m in enumerate(names)], ["source", *challenge.WEIGHTS])
+    rows, by_name = held_out.collect(), {w.source: w for w in weights.collect()}
+    found = {r.model_name: r.production_auc
+             for r in production_aucs(versions, weights, held_out).collect()}
+    for m in names:
+        w = by_name[m]
+        assert found[m] == pytest.approx(area([(r.label, w.intercept + sum(
+            r[f] * w[f"w_{f}"] for f in FIELDS)) for r in rows]), abs=1e-12)
+    assert max(df.count() for df in written) <= len(rows)
+
+
 @pytest.mark.parametrize("auc, promoted", [(0.8, {"beaten", "empty"}), (None, set())])
 def test_only_a_greater_auc_is_promoted(spark, tmp_path, auc, promoted):
     registry = str(tmp_path / "registry")
