@@ -26,9 +26,16 @@ SAMPLE_PER_LANGUAGE, WORDS_PER_LANGUAGE = 400, 40_000
 PASSES, RATE, SEQUENCE, BATCH = 4, 0.3, 32, 64
 BLOCK = 32
 UNKNOWN = "und"
-# signs that count as part of words but are no letters, such as fractions and raised digits
-NUMERALS = "".join(c for c in map(chr, range(0x110000)) if c.isalnum() and not c.isalpha())
-WORDS = re.compile(rf"[^\W_{NUMERALS}]+").findall
+WORDS = re.compile(r"[^\W\d_]+").findall
+
+
+def runs_of_letters(text: str) -> list[str]:
+    """The words of a text. The pattern lets through a few signs that are no letters, such as
+    fractions and raised digits; a pattern that lists them all takes many times as long."""
+    found = WORDS(text)
+    if all(map(str.isalpha, found)):
+        return found
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
 
 
 def features(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -177,7 +184,7 @@ def spliced_runs(texts: list[str], labels: list[int], draw: np.random.Generator
     runs, room = [], dict.fromkeys(labels, WORDS_PER_LANGUAGE)
     for i in draw.permutation(len(texts)):
         for line in texts[i].split("\n"):
-            words = WORDS(line.lower())
+            words = runs_of_letters(line.lower())
             while words and room[labels[i]] > 0:
                 n = int(draw.integers(4, 25))
                 runs.append((words[:n], labels[i]))
@@ -260,7 +267,8 @@ def detect_language(documents: DataFrame, model: Chain | None, column: str = "la
         names = np.array([*(chain.languages if chain else []), UNKNOWN], object)
         table = ScoreTable(chain.weights) if chain else None
         for batch in text_slices(batches, limit=2 << 20):
-            found = [WORDS(t.decode().lower()) if chain else [] for t in utf8(batch.column("text"))]
+            found = [runs_of_letters(t.decode().lower()) if chain else []
+                     for t in utf8(batch.column("text"))]
             counts = np.array([len(w) for w in found])
             best, (share, sure) = np.full(len(found), len(names) - 1), np.zeros((2, len(found)))
             if counts.any():

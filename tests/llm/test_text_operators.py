@@ -441,6 +441,20 @@ def test_languages_need_letters(spark, sf_small):
     assert [r.lang_pred == "und" for r in language.detect_language(docs, model).collect()] == [True, False]
 
 
+def test_words_are_runs_of_letters_found_in_little_time():
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    letters = "".join(c if c.isalpha() else " " for c in every).split()
+    assert language.runs_of_letters(every) == letters
+    assert language.runs_of_letters("x²y ½ z_9a") == ["x", "y", "z", "a"]
+    text = "naïve words, " * 100_000
+    took = []
+    for find in (language.runs_of_letters, lambda t: [c.isalpha() for c in t]):
+        start = time.process_time()
+        find(text)
+        took.append(time.process_time() - start)
+    assert took[0] < 8 * took[1]        # against looking at every sign by itself
+
+
 def test_the_pipeline_keeps_texts_of_several_languages_and_all_columns(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
     # three even parts, each in another language, beside made-up signs of no known one
