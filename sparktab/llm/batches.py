@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import gc
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -26,11 +26,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let go of the shuffle files that no table needs any more. Spark deletes them once the
-    driver's memory is cleaned up, which may otherwise be long after the disks are full."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+@contextmanager
+def shuffles_deleted(spark: SparkSession) -> Iterator[None]:
+    """Delete the shuffle files of each table that is written inside as soon as it is written.
+    Spark otherwise keeps them until its driver happens to clean up its memory, which may be long
+    after the disks are full."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting) if before is None else spark.conf.set(setting, before)
 
 
 def schema_with(df: DataFrame, **types: str) -> StructType:

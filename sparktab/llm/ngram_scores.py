@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from zstandard import compress, decompress
 
-from sparktab.llm.batches import (hash_words, release_shuffles, stored, text_slices, utf8,
+from sparktab.llm.batches import (hash_words, shuffles_deleted, stored, text_slices, utf8,
                                   whole_groups, word_hashes)
 from sparktab.llm.elias_fano import EliasFano, mapped
 
@@ -25,31 +25,29 @@ BLOCK_BYTES = 6 << 20
 BLOCKS_PER_RANGE = 1    # what a range holds is summed at once in one task
 STEP = 1 / 2048         # of a quantised log10 probability
 END = b" "              # no word, as words have no white space
-PAIR_BYTES, ID_BYTES = 6, 3
+PAIR_BYTES, ID_BYTES, COUNT_BYTES = 6, 3, 4
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _short(values: np.ndarray, size: int) -> bytes:
-    return values.astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :size].tobytes()
+def _packed(values: np.ndarray, size: int) -> bytes:
+    """The ``size`` low bytes of whole numbers, all first bytes before all second ones: the last
+    bytes are mostly zero, which compresses well."""
+    return compress(values.astype(np.uint64).view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes())
 
 
-def _long(data: bytes, size: int) -> np.ndarray:
-    wide = np.zeros((len(data) // size, 8), np.uint8)
-    wide[:, :size] = np.frombuffer(data, np.uint8).reshape(-1, size)
+def _unpacked(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(decompress(data), np.uint8).reshape(size, -1)
+    wide = np.zeros((planes.shape[1], 8), np.uint8)
+    wide[:, :size] = planes.T
     return wide.view(np.uint64).ravel()
 
 
 def _steps(rising: np.ndarray, size: int) -> bytes:
-    """Rising values as steps, all first bytes before all second ones: the last bytes are mostly
-    zero, which compresses well."""
-    steps = np.diff(rising, prepend=np.uint64(0))
-    return steps.view(np.uint8).reshape(-1, 8)[:, :size].T.tobytes()
+    return _packed(np.diff(rising, prepend=np.uint64(0)), size)
 
 
 def _from_steps(data: bytes, size: int) -> np.ndarray:
-    wide = np.zeros((len(data) // size, 8), np.uint8)
-    wide[:, :size] = np.frombuffer(data, np.uint8).reshape(size, -1).T
-    return np.cumsum(wide.view(np.uint64).ravel(), dtype=np.uint64)
+    return np.cumsum(_unpacked(data, size), dtype=np.uint64)
 
 
 def _level(parent: np.ndarray, child: np.ndarray, parents: int) -> tuple[EliasFano, EliasFano]:
@@ -145,14 +143,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [pa.array([int.from_bytes(os.urandom(8), "little") >> 1]),
              whole(batch.column("doc_id")), whole(batch.column("training")),
-             whole(pa.array(counts)), one(_short(ids, ID_BYTES)), one(words.tobytes())],
+             whole(pa.array(counts)), one(_packed(ids, ID_BYTES)), one(_steps(words, 8))],
             ["block", "doc_id", "training", "n_tokens", "ids", "words"])
 
 
 def _tokens(row: dict) -> tuple[np.ndarray, ...]:
     """Word hashes, token ids, tokens of each text, and which tokens are for training."""
     counts = np.array(row["n_tokens"])
-    return (np.frombuffer(row["words"], np.uint64), _long(row["ids"], ID_BYTES).astype(np.int64),
+    return (_from_steps(row["words"], 8), _unpacked(row["ids"], ID_BYTES).astype(np.int64),
             counts, np.repeat(np.array(row["training"], bool), counts))
 
 
@@ -172,12 +170,12 @@ def _questions(ranges: int):
                         (1, np.unique(pairs, return_inverse=True), training, 8 * PAIR_BYTES),
                         (2, np.unique(triples, return_inverse=True), training[later],
                          8 * PAIR_BYTES)):
-                    seen = np.bincount(at[used], minlength=len(keys)).astype(np.uint32)
+                    seen = np.bincount(at[used], minlength=len(keys))
                     part = ((keys >> np.uint64(bits - 32)) * np.uint64(ranges)) >> np.uint64(32)
                     cuts = np.searchsorted(part, np.arange(ranges + 1))
                     size = bits // 8
-                    out += [(kind * ranges + k, row["block"], compress(_steps(keys[a:b], size)),
-                             compress(seen[a:b].tobytes()))
+                    out += [(kind * ranges + k, row["block"], _steps(keys[a:b], size),
+                             _packed(seen[a:b], COUNT_BYTES))
                             for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out), (pa.int32(), pa.int64(), pa.binary(),
@@ -193,17 +191,17 @@ def _answers(ranges: int):
             numbers = table["range"].to_numpy()
             for number in np.unique(numbers):
                 rows = table.filter(pa.array(numbers == number))
-                held = [decompress(k) for k in rows["keys"].to_pylist()]
                 size = PAIR_BYTES if number >= ranges else 8
-                keys, place = np.unique(
-                    np.concatenate([_from_steps(k, size) for k in held]), return_inverse=True)
-                seen = np.frombuffer(b"".join(map(decompress, rows["seen"].to_pylist())), np.uint32)
+                held = [_from_steps(k, size) for k in rows["keys"].to_pylist()]
+                keys, place = np.unique(np.concatenate(held), return_inverse=True)
+                seen = np.concatenate([_unpacked(n, COUNT_BYTES) for n in rows["seen"].to_pylist()])
                 total = np.bincount(place, seen, len(keys)).astype(np.uint32)
-                cuts = np.cumsum([len(k) // size for k in held])[:-1]
+                cuts = np.cumsum([len(k) for k in held])[:-1]
                 first = np.arange(len(held)) == 0
                 yield pa.RecordBatch.from_arrays(
                     [rows["block"].combine_chunks(), pa.array([int(number)] * len(held), pa.int32()),
-                     pa.array([x.tobytes() for x in np.split(total[place], cuts)], pa.binary()),
+                     pa.array([_packed(x, COUNT_BYTES) for x in np.split(total[place], cuts)],
+                              pa.binary()),
                      *(pa.array(first * int(n)) for n in (total.sum(dtype=np.int64),
                                                           (total > 0).sum(), (total == 1).sum()))],
                     ["block", "range", "counts", "tokens", "types", "singles"])
@@ -217,8 +215,9 @@ def _score(ranges: int, tokens: int, types: int, new_word: float, new_pair: floa
         words, ids, counts, _ = _tokens(row)
         answers = answers.sort_by("range")
         cuts = np.searchsorted(answers["range"].to_numpy(), np.arange(4) * ranges)
-        held = answers["counts"].to_pylist()
-        known, together, thrice = (np.frombuffer(b"".join(held[a:b]), np.uint32).astype(np.int64)
+        held = [_unpacked(n, COUNT_BYTES).astype(np.uint32) for n in answers["counts"].to_pylist()]
+        none = [np.zeros(0, np.uint32)]     # texts of one token have no triples
+        known, together, thrice = (np.concatenate(none + held[a:b]).astype(np.int64)
                                    for a, b in zip(cuts, cuts[1:]))
         context, key, later, triple_key = _contexts(ids, words, counts)
 
@@ -271,12 +270,12 @@ def score_texts(documents: DataFrame) -> DataFrame:
         _blocks, f"block long, doc_id array<{kind}>, training array<boolean>, "
                  "n_tokens array<long>, ids binary, words binary"), "text-blocks")
     ranges = max(8, -(-blocks.count() // BLOCKS_PER_RANGE))
-    answers = stored(
-        blocks.mapInArrow(_questions(ranges), "range int, block long, keys binary, seen binary")
-        .repartition(3 * ranges, "range").sortWithinPartitions("range")
-        .mapInArrow(_answers(ranges), "block long, range int, counts binary, tokens long, "
-                                      "types long, singles long"), "corpus-counts")
-    release_shuffles(documents.sparkSession)    # the questions are answered
+    with shuffles_deleted(documents.sparkSession):      # once the questions are answered
+        answers = stored(
+            blocks.mapInArrow(_questions(ranges), "range int, block long, keys binary, seen binary")
+            .repartition(3 * ranges, "range").sortWithinPartitions("range")
+            .mapInArrow(_answers(ranges), "block long, range int, counts binary, tokens long, "
+                                          "types long, singles long"), "corpus-counts")
     sums = {r["kind"]: r for r in answers.groupBy(F.expr(f"range div {ranges}").alias("kind")).agg(
         *(F.sum(c).alias(c) for c in ("tokens", "types", "singles"))).collect()}
     tokens = sums[0]["tokens"] if sums else 0

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from sparktab.llm import (contamination, language, main_text, near_duplicates, nearest_vectors,
                           ngram_scores, packing, piece_encoding, quality, queries, sharding)
+from sparktab.llm.batches import shuffles_deleted, stored
 from sparktab.llm.components import connected_components
 from sparktab.llm.elias_fano import EliasFano
 
@@ -455,6 +456,16 @@ def test_words_are_runs_of_letters_found_in_little_time():
     assert took[0] < 8 * took[1]        # against looking at every sign by itself
 
 
+def test_shuffle_files_go_once_a_table_is_written(spark):
+    tracker = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    rows = spark.range(1000).repartition(5, "id")       # still held, so not left to the clean-up
+    held = tracker.shuffleStatuses().size()
+    with shuffles_deleted(spark):
+        assert stored(rows, "rows").count() == 1000
+    assert tracker.shuffleStatuses().size() <= held
+    assert stored(rows, "rows").count() == 1000         # still readable
+
+
 def test_the_pipeline_keeps_texts_of_several_languages_and_all_columns(spark, sf_mid):
     docs = spark.read.parquet(f"{sf_mid}/documents.parquet")
     # three even parts, each in another language, beside made-up signs of no known one
