@@ -79,7 +79,11 @@ def fit_single(spark: SparkSession, data_dir: str, estimator, spec: FeatureSpec
     ``model_dir`` is given, the model is saved there and the reloaded copy does the scoring."""
     rows = labelled_parts(spark.read.parquet(f"{data_dir.rstrip('/')}/passengers.parquet"), spec)
     train = laid_out(rows.filter(F.col("part") == "train"), spec)
-    model = mdl.fit(train, spec.features, estimator)
+    train.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = mdl.fit(train, spec.features, estimator)
+    finally:
+        train.unpersist()
     if model_dir:
         save_model(model, model_dir)
         model = load_model(model_dir)
@@ -147,17 +151,20 @@ def sweep(train: DataFrame, valid: DataFrame, candidates, spec: FeatureSpec = PA
     """Fit each ``(name, estimator)`` on ``train`` (sharing one fitted scaler) and measure it
     on ``valid``: one dict per candidate with algorithm, order, times, val_auc, val_f1 and
     the fitted model under ``_model``. Independent candidates are fitted concurrently, so
-    small fits share the cluster instead of queueing."""
+    small fits share the cluster instead of queueing; trees share the rows joined for them."""
     scaler = scaler or mdl.fit_scaler(mdl.assembler(spec.features).transform(train))
 
     def fit_and_measure(order: int, name: str, estimator) -> dict:
         start = _now()
-        model = mdl.fit(train, spec.features, estimator, scaler)
+        for_trees = joined.result() if mdl.grows_trees(estimator) else None
+        model = mdl.fit(train, spec.features, estimator, scaler, for_trees=for_trees)
         m = measure(mdl.score(model, valid)).first()
         return dict(algorithm=name, candidate_order=order, start_time=start, end_time=_now(),
                     val_auc=m["val_auc"], val_f1=m["val_f1"], _model=model)
 
-    with ThreadPoolExecutor(max_workers=max(1, len(candidates))) as pool:
+    with ThreadPoolExecutor(max_workers=len(candidates) + 1) as pool:
+        if any(mdl.grows_trees(estimator) for _, estimator in candidates):
+            joined = pool.submit(mdl.tree_rows, train, spec.features, scaler)
         futures = [pool.submit(fit_and_measure, order, name, est)
                    for order, (name, est) in enumerate(candidates, start=1)]
         return [f.result() for f in futures]
