@@ -75,7 +75,11 @@ def tune_job(spark: SparkSession, input_path: str, export_path: str, runs_path:
         train, choices = parts.where("part = 'train'"), settings(seed)
         aucs = cross_validate(train, choices, spec)
         best = max(range(len(choices)), key=lambda i: (-1.0 if aucs[i] is None else aucs[i], -i))
-        save_model(mdl.fit(laid_out(train, spec), spec.features, choices[best][2]), export_path)
+        whole = laid_out(train, spec).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            save_model(mdl.fit(whole, spec.features, choices[best][2]), export_path)
+        finally:
+            whole.unpersist()
         final = measure(mdl.score(load_model(export_path), parts.where("part = 'validation'")))
         val_auc = final.first()["val_auc"]
     finally:
