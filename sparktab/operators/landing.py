@@ -88,13 +88,17 @@ def checked_lines(files: DataFrame, fields=PASSENGER_FIELDS, **more: Column) ->
     """Every data line with its typed values and ``reason``: NULL (accepted), 'field_count'
     or 'bad_number'. ``more`` adds columns over ``header`` and what is known of the file. Lines are
     parsed once; callers that read the result more than once should materialize it."""
-    lines = file_lines(files)
-    raws = {n: _raw_field(n) for n, _ in fields}
+    # As the output of a generator, a line is cut and its fields are found once: a filter on the
+    # outcome can then not be pushed below, where it would repeat that for every use of a field.
+    lines = file_lines(files).select("*", F.inline(F.array(F.struct(
+        (F.size("fields") == F.size("header")).alias("_whole"),
+        *[_raw_field(n).alias(f"_raw_{n}") for n, _ in fields]))))
+    raws = {n: F.col(f"_raw_{n}") for n, _ in fields}
     numbers = [_number_ok(raws[n], t) for n, t in fields if t != "string"]
     all_ok = numbers[0]
     for c in numbers[1:]:
         all_ok = all_ok & c
-    reason = (F.when(F.size("fields") != F.size("header"), F.lit("field_count"))
+    reason = (F.when(~F.col("_whole"), F.lit("field_count"))
                .when(~all_ok, F.lit("bad_number")))
     return lines.select("path", "line_number", "line", reason.alias("reason"),
                         *[_typed(raws[n], t).alias(n) for n, t in fields],

@@ -84,6 +84,17 @@ def test_landing_matches_line_by_line_parse(spark, odd_dir):
     assert _spark_rows(landing.rejected_lines(checked)) == _norm(want_bad)
 
 
+def test_a_filter_on_accepted_lines_does_not_cut_them_again(spark):
+    # a made-up landed file
+    files = spark.createDataFrame([("a.csv", bytearray(b"PassengerId,Age\n1,22\n2,old\n"))],
+                                  "path string, content binary")
+    rows = landing.accepted_rows(landing.checked_lines(files))
+    assert [(r["PassengerId"], r["Age"]) for r in rows.collect()] == [(1, 22.0)]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    # three patterns cut the header, three the lines
+    assert plan.count("regexp_extract_all") == 6
+
+
 def test_manifest_matches_reference_sql(spark, odd_dir):
     assert_same(lp.file_manifest(spark, odd_dir), lp.FILE_MANIFEST_SQL, odd_dir)
 
